@@ -78,24 +78,24 @@ def deletion_cascade(spark: SparkSession, folder: str) -> DataFrame:
 def order_milestones(spark: SparkSession, folder: str) -> DataFrame:
     from feedmart.functions.clock import utc_wall
     r = _resolver(spark, folder)
-    return r.order_rollup.select(
+    return r.order_settlement.select(
         "order_id", utc_wall("first_capture_at").alias("first_capture_at"),
         utc_wall("first_fulfilled_at").alias("first_fulfilled_at"),
         utc_wall("first_cancelled_at").alias("first_cancelled_at"))
 
 
 def order_status(spark: SparkSession, folder: str) -> DataFrame:
-    return _resolver(spark, folder).order_facts.select("order_id", "captured_eur", "refunded_eur", "status")
+    return _resolver(spark, folder).order_status.select("order_id", "captured_eur", "refunded_eur", "status")
 
 
 # -- models ----------------------------------------------------------------
 def _model(fn):
+    import inspect
+    takes_guest = "guest_id" in inspect.signature(fn).parameters
+
     def job(spark: SparkSession, folder: str) -> DataFrame:
         s, guest = _staging(spark, folder)
-        try:
-            return fn(s, guest)
-        except TypeError:
-            return fn(s)
+        return fn(s, guest_id=guest) if takes_guest else fn(s)
     job.__name__ = fn.__name__
     job.__doc__ = fn.__doc__
     return job
@@ -134,3 +134,157 @@ mart_promo_performance = _model(M.mart_promo_performance)
 mart_refund_rate = _model(M.mart_refund_rate)
 mart_fx_exposure = _model(M.mart_fx_exposure)
 mart_shipping_lead_times = _model(M.mart_shipping_lead_times)
+
+shipping_lead_time_percentiles = _model(I.shipping_lead_time_percentiles)
+distinct_buyers_by_day_approx = _model(I.distinct_buyers_by_day_approx)
+
+
+# -- operational snapshot and legacy extract -------------------------------
+def op_customers(spark: SparkSession, folder: str) -> DataFrame:
+    from feedmart.plans.snapshot import op_customers as build
+    return build(_resolver(spark, folder))
+
+
+def op_orders(spark: SparkSession, folder: str) -> DataFrame:
+    from feedmart.plans.snapshot import op_orders as build
+    return build(_resolver(spark, folder))
+
+
+def op_shipments(spark: SparkSession, folder: str) -> DataFrame:
+    from feedmart.plans.snapshot import op_shipments as build
+    return build(_resolver(spark, folder))
+
+
+def extract_customers(spark: SparkSession, folder: str) -> DataFrame:
+    from feedmart.plans import snapshot
+    r = _resolver(spark, folder)
+    return snapshot.extract_customers(snapshot.op_customers(r), spark, r.policy.guest_id)
+
+
+def extract_orders(spark: SparkSession, folder: str) -> DataFrame:
+    from feedmart.plans import snapshot
+    r = _resolver(spark, folder)
+    return snapshot.extract_orders(snapshot.op_orders(r), snapshot.op_customers(r), r.policy.guest_id)
+
+
+def extract_shipments(spark: SparkSession, folder: str) -> DataFrame:
+    from feedmart.plans import snapshot
+    return snapshot.extract_shipments(snapshot.op_shipments(_resolver(spark, folder)))
+
+
+# -- history ---------------------------------------------------------------
+def order_status_replay(spark: SparkSession, folder: str) -> DataFrame:
+    from feedmart.plans.history import order_status_replay as build
+    return build(_resolver(spark, folder))
+
+
+def status_distribution_by_cutoff(spark: SparkSession, folder: str, days: int = 28) -> DataFrame:
+    from feedmart.plans.history import status_distribution_by_cutoff as build
+    return build(_resolver(spark, folder), days)
+
+
+# -- audits ----------------------------------------------------------------
+def _audit(name):
+    def job(spark: SparkSession, folder: str) -> DataFrame:
+        from feedmart.plans.audits import AUDITS
+        return AUDITS[name](_resolver(spark, folder))
+    job.__name__ = name
+    return job
+
+
+audit_multi_refund = _audit("audit_multi_refund")
+audit_version_at_cutoff = _audit("audit_version_at_cutoff")
+audit_restore_at_cutoff = _audit("audit_restore_at_cutoff")
+audit_deleted_group_root = _audit("audit_deleted_group_root")
+audit_guest_email_case = _audit("audit_guest_email_case")
+audit_holiday_payment = _audit("audit_holiday_payment")
+audit_before_fixing = _audit("audit_before_fixing")
+audit_deleted_account_cancelled = _audit("audit_deleted_account_cancelled")
+audit_tail_promo_removal = _audit("audit_tail_promo_removal")
+audit_tail_shipment_cancel = _audit("audit_tail_shipment_cancel")
+audit_line_straddles_fixing = _audit("audit_line_straddles_fixing")
+audit_capture_on_cancelled = _audit("audit_capture_on_cancelled")
+audit_refund_fx_drift = _audit("audit_refund_fx_drift")
+audit_deletion_isolation = _audit("audit_deletion_isolation")
+audit_guest_matches_deleted = _audit("audit_guest_matches_deleted")
+audit_shadowed_promo = _audit("audit_shadowed_promo")
+audit_tail_fulfilment = _audit("audit_tail_fulfilment")
+audit_negative_line = _audit("audit_negative_line")
+audit_promo_below_threshold = _audit("audit_promo_below_threshold")
+audit_fulfilled_yet_cancelled = _audit("audit_fulfilled_yet_cancelled")
+audit_refund_over_cancel = _audit("audit_refund_over_cancel")
+audit_promo_seq_tie = _audit("audit_promo_seq_tie")
+
+
+def edge_case_audit_summary(spark: SparkSession, folder: str) -> DataFrame:
+    from feedmart.plans.audits import audit_summary
+    return audit_summary(_resolver(spark, folder))
+
+
+# -- feed checks -----------------------------------------------------------
+def feed_fingerprint(spark: SparkSession, folder: str) -> DataFrame:
+    from feedmart.plans.feed_checks import feed_fingerprint as build
+    return build(spark, folder)
+
+
+def feed_contract_audit(spark: SparkSession, folder: str) -> DataFrame:
+    from feedmart.plans.feed_checks import feed_contract_audit as build
+    return build(spark, folder)
+
+
+# -- builds that write -----------------------------------------------------
+def _out(spark: SparkSession, folder: str, job: str, out: str | None) -> str:
+    """The output folder: the given one, else one per job and input under the shared checkpoint folder."""
+    if out:
+        return out
+    import hashlib
+    from feedmart.sources.sinks import work_folder
+    return work_folder(spark, job, hashlib.sha1(folder.encode()).hexdigest()[:16])
+
+
+def build_marts_from_feed(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
+    from feedmart.plans import builds
+    return builds.build_marts_from_feed(load_feed(spark, folder), _out(spark, folder, "build_marts_from_feed", out))
+
+
+def rebuild_operational_snapshot(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
+    from feedmart.plans import builds
+    return builds.rebuild_operational_snapshot(
+        load_feed(spark, folder), _out(spark, folder, "rebuild_operational_snapshot", out))
+
+
+def build_marts_via_snapshot(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
+    from feedmart.plans import builds
+    return builds.build_marts_via_snapshot(
+        load_feed(spark, folder), _out(spark, folder, "build_marts_via_snapshot", out))
+
+
+def derivation_parity_report(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
+    from feedmart.plans import builds
+    return builds.derivation_parity_report(
+        load_feed(spark, folder), _out(spark, folder, "derivation_parity", out))
+
+
+def derivation_row_diff(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
+    from feedmart.plans import builds
+    return builds.derivation_row_diff(load_feed(spark, folder), _out(spark, folder, "derivation_parity", out))
+
+
+def rule_impact(spark: SparkSession, folder: str) -> DataFrame:
+    from feedmart.plans import builds
+    return builds.rule_impact(load_feed(spark, folder))
+
+
+def order_state_upsert(spark: SparkSession, folder: str, table: str | None = None) -> DataFrame:
+    from feedmart.plans.upsert import order_state_upsert as build
+    return build(load_feed(spark, folder), _out(spark, folder, "order_state_upsert", table))
+
+
+def feed_stream_order_status(spark: SparkSession, folder: str, work: str | None = None) -> DataFrame:
+    from feedmart.streaming.jobs import feed_stream_order_status as build
+    return build(spark, folder, _out(spark, folder, "feed_stream_order_status", work))
+
+
+def feed_stream_line_revenue_by_day(spark: SparkSession, folder: str, work: str | None = None) -> DataFrame:
+    from feedmart.streaming.jobs import feed_stream_line_revenue_by_day as build
+    return build(spark, folder, _out(spark, folder, "feed_stream_line_revenue_by_day", work))

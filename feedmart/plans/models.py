@@ -215,3 +215,24 @@ def shipping_by_customer(s: Staging) -> DataFrame:
 def segment_of(s: Staging) -> DataFrame:
     """customer_id -> segment label ('UNKNOWN' when NULL)."""
     return s.customers.select("customer_id", _label("segment").alias("segment"))
+
+
+def shipping_lead_time_percentiles(s: Staging, accuracy: int = 10_000) -> DataFrame:
+    """Approximate 50th, 90th and 99th percentile of lead hours per segment (shipped orders).
+
+    ``percentile_approx`` keeps a bounded sketch per group and merges sketches
+    across partitions; its rank error is at most n / ``accuracy``.
+    """
+    lead = shipping_lead_time_by_order(s).where(F.col("is_shipped"))
+    labelled = lead.join(segment_of(s), "customer_id", "left").select(
+        F.coalesce("segment", F.lit(UNKNOWN)).alias("segment"), "lead_time_hours")
+    q = F.percentile_approx("lead_time_hours", [0.5, 0.9, 0.99], accuracy)
+    return labelled.groupBy("segment").agg(F.count(F.lit(1)).alias("shipped_count"), q.alias("__q")).select(
+        "segment", "shipped_count", *[F.col("__q")[i].cast(MONEY).alias(n)
+                                      for i, n in enumerate(("p50_hours", "p90_hours", "p99_hours"))])
+
+
+def distinct_buyers_by_day_approx(s: Staging, rsd: float = 0.01) -> DataFrame:
+    """Approximate distinct customers per local order day (HyperLogLog++, guest id counted once)."""
+    return (s.orders.groupBy(F.col("placed_at").cast("date").alias("day"))
+            .agg(F.approx_count_distinct("customer_id", rsd).cast("double").alias("approx_buyers")))

@@ -175,44 +175,52 @@ class FeedResolver:
         return identity.attribute_orders(self.visible_orders, self.merge_map, self.canonical, self.policy.guest_id)
 
     @cached_property
-    def order_rollup(self) -> DataFrame:
-        """Visible orders with total, settlement sums and milestones (raw account kept)."""
+    def order_settlement(self) -> DataFrame:
+        """Visible orders with settlement sums, milestones and latest state (raw account kept)."""
         pay = ops.payment_rollup(self.payments_all)
         life = ops.lifecycle_rollup(self.lifecycle_visible)
-        totals = ops.line_totals(self.order_lines)
-        out = (self.visible_orders.join(totals, "order_id", "left")
-               .join(pay, "order_id", "left").join(life, "order_id", "left"))
+        out = self.visible_orders.join(pay, "order_id", "left").join(life, "order_id", "left")
         zero = ops.zero_money()
         return out.select(
             "order_id", "customer_id", "guest_email", "committed_at",
-            F.coalesce("lines_eur", zero).alias("total_eur"),
             F.coalesce("captured_eur", zero).alias("captured_eur"),
             F.coalesce("refunded_eur", zero).alias("refunded_eur"),
             "first_capture_at", "first_fulfilled_at", "first_cancelled_at", "latest_state")
 
+    @cached_property
+    def order_totals(self) -> DataFrame:
+        """Visible orders with their total (0.00 without lines)."""
+        totals = ops.line_totals(self.order_lines)
+        return (self.visible_orders.select("order_id").join(totals, "order_id", "left")
+                .select("order_id", F.coalesce("lines_eur", ops.zero_money()).alias("total_eur")))
+
     @cached_property
     def deletions(self) -> DataFrame:
         return ops.deletion_events(self.feed["customer_status_events"], self.T)
 
     @cached_property
     def cascade(self) -> DataFrame:
-        return ops.deletion_cascade(self.order_rollup, self.deletions)
+        return ops.deletion_cascade(self.order_settlement, self.deletions)
+
+    @cached_property
+    def order_status(self) -> DataFrame:
+        """Visible orders with settlement, status and the raw account."""
+        out = self.order_settlement.join(self.cascade.select("order_id", "cascade_at"), "order_id", "left")
+        cancelled = F.col("first_cancelled_at").isNotNull() | F.col("cascade_at").isNotNull()
+        status = ops.order_status(F.col("captured_eur"), F.col("refunded_eur"), cancelled, F.col("latest_state"))
+        return out.select("*", status.alias("status"))
 
     @cached_property
     def winning_promo(self) -> DataFrame:
-        return ops.winning_promo(self.promo_applications, self.order_rollup,
+        return ops.winning_promo(self.promo_applications, self.order_totals,
                                  self.policy.threshold_prefix, self.policy.threshold_minimum)
 
     @cached_property
     def order_facts(self) -> DataFrame:
         """Visible orders with raw account, total, settlement, status and promo."""
-        out = (self.order_rollup
-               .join(self.cascade.select("order_id", "cascade_at"), "order_id", "left")
-               .join(self.winning_promo.select("order_id", F.col("promo_code").alias("promo_id")),
-                     "order_id", "left"))
-        cancelled = F.col("first_cancelled_at").isNotNull() | F.col("cascade_at").isNotNull()
-        status = ops.order_status(F.col("captured_eur"), F.col("refunded_eur"), cancelled, F.col("latest_state"))
-        return out.select("*", status.alias("status"))
+        return (self.order_status.join(self.order_totals, "order_id", "left")
+                .join(self.winning_promo.select("order_id", F.col("promo_code").alias("promo_id")),
+                      "order_id", "left"))
 
     @cached_property
     def orders(self) -> DataFrame:

@@ -27,6 +27,10 @@ class Policy:
     threshold_minimum: Decimal = Decimal("40.00")
     # Customer id of unmatched guest checkouts.
     guest_id: int = 0
+    # Operating days without an FX fixing besides weekends (ISO dates), which
+    # the holiday-payment audit looks for.
+    fx_holidays: tuple[str, ...] = (
+        "2025-04-18", "2025-04-21", "2025-05-01", "2025-12-25", "2025-12-26", "2026-01-01")
 
     def with_changes(self, **changes) -> "Policy":
         return replace(self, **changes)
