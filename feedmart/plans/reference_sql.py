@@ -295,6 +295,234 @@ FROM (
   LEFT JOIN stg_shipments s ON o.order_id = s.order_id)
 GROUP BY segment"""
 
+ORDERS_ENRICHED_SQL = STAGING_CTES + """
+SELECT o.order_id, o.customer_id, c.segment, c.region, o.placed_at, o.total_eur, o.status, o.promo_id
+FROM stg_orders o LEFT JOIN stg_customers c ON o.customer_id = c.customer_id"""
+
+ORDERS_BY_SEGMENT_SQL = STAGING_CTES + """
+SELECT coalesce(c.segment, 'UNKNOWN') AS segment, o.order_id, o.total_eur
+FROM stg_orders o LEFT JOIN stg_customers c ON o.customer_id = c.customer_id"""
+
+CUSTOMER_SPEND_BY_SEGMENT_REGION_SQL = STAGING_CTES + """
+SELECT segment, region, count(DISTINCT customer_id) AS customer_count,
+       CAST(sum(spend) AS DECIMAL(18,2)) AS segment_spend_eur
+FROM (SELECT c.customer_id, c.segment, c.region, coalesce(sum(o.total_eur), 0) AS spend
+      FROM stg_customers c LEFT JOIN stg_orders o ON o.customer_id = c.customer_id
+      WHERE c.customer_id <> 0 GROUP BY c.customer_id, c.segment, c.region)
+GROUP BY segment, region"""
+
+GUEST_ORDER_CLASSIFICATION_SQL = STAGING_CTES + """
+SELECT o.order_id, o.customer_id, o.customer_id = 0 AS is_unmatched_guest,
+       o.customer_id > 0 AND NOT EXISTS (SELECT 1 FROM stg_customers c WHERE c.customer_id = o.customer_id)
+         AS is_guest_attributed,
+       o.total_eur
+FROM stg_orders o"""
+
+ORDER_LIFECYCLE_SUMMARY_SQL = STAGING_CTES + """
+SELECT order_id, state, changed_at FROM (
+  SELECT e.order_id, e.state, e.committed_at AT TIME ZONE 'Europe/Berlin' AS changed_at,
+         row_number() OVER (PARTITION BY e.order_id
+                            ORDER BY e.committed_at AT TIME ZONE 'Europe/Berlin' DESC, e.event_id DESC) AS rn
+  FROM life_vis e) WHERE rn = 1"""
+
+LINE_NET_BY_DAY_SQL = STAGING_CTES + """
+SELECT o.day, CAST(sum(l.net_eur) AS DECIMAL(18,2)) AS net_revenue_eur, count(DISTINCT o.order_id) AS order_count
+FROM stg_order_lines l JOIN orders_day o ON l.order_id = o.order_id GROUP BY o.day"""
+
+ORDER_LINE_SKU_SUMMARY_SQL = STAGING_CTES + """
+SELECT l.order_id, l.sku, sum(l.quantity) AS sku_quantity, CAST(sum(l.net_eur) AS DECIMAL(18,2)) AS sku_net_eur
+FROM stg_order_lines l JOIN stg_orders o ON l.order_id = o.order_id GROUP BY l.order_id, l.sku"""
+
+ORDER_LINE_DISCOUNTS_SQL = STAGING_CTES + f"""
+SELECT order_line_id, order_id, sku, quantity, unit_price_minor, discount_minor,
+       CASE WHEN CAST(unit_price_minor AS HUGEINT) * quantity = 0 THEN CAST(0 AS DECIMAL(18,4))
+            ELSE CAST(CAST(sign(CAST(unit_price_minor AS HUGEINT) * quantity)
+                           * {_half_even("CAST(discount_minor AS HUGEINT) * 10000", "abs(CAST(unit_price_minor AS HUGEINT) * quantity)")}
+                           AS DECIMAL(20,0)) * 0.0001 AS DECIMAL(18,4)) END AS discount_rate
+FROM stg_order_lines"""
+
+PRODUCT_CATEGORY_SUMMARY_SQL = STAGING_CTES + """
+SELECT p.category, sum(l.quantity) AS category_units, CAST(sum(l.net_eur) AS DECIMAL(18,2)) AS category_revenue_eur
+FROM stg_order_lines l JOIN products p ON l.sku = p.sku GROUP BY p.category"""
+
+PRODUCT_DAILY_SALES_SQL = STAGING_CTES + """
+SELECT o.day, l.sku, p.category, sum(l.quantity) AS daily_units, CAST(sum(l.net_eur) AS DECIMAL(18,2)) AS daily_revenue_eur
+FROM stg_order_lines l JOIN orders_day o ON l.order_id = o.order_id LEFT JOIN products p ON l.sku = p.sku
+GROUP BY o.day, l.sku, p.category"""
+
+ORDER_PAYMENT_FLOWS_SQL = STAGING_CTES + """
+SELECT p.payment_id, p.order_id, o.day, p.currency, p.kind, p.amount_eur
+FROM stg_payments p JOIN orders_day o ON p.order_id = o.order_id"""
+
+FX_EXPOSURE_BY_DAY_SQL = STAGING_CTES + """
+SELECT o.day, p.currency, p.kind, CAST(sum(p.amount_eur) AS DECIMAL(18,2)) AS exposure_eur
+FROM stg_payments p JOIN orders_day o ON p.order_id = o.order_id GROUP BY o.day, p.currency, p.kind"""
+
+CURRENCY_DAILY_EXPOSURE_SQL = STAGING_CTES + """
+SELECT o.day, p.currency, CAST(sum(p.amount_eur) AS DECIMAL(18,2)) AS total_exposure_eur
+FROM stg_payments p JOIN orders_day o ON p.order_id = o.order_id GROUP BY o.day, p.currency"""
+
+ORDER_SETTLEMENT_TIMING_SQL = STAGING_CTES + """
+SELECT o.order_id, o.placed_at, min(o.day) AS first_capture_day, CAST(max(p.amount_eur) AS DECIMAL(18,2)) AS max_capture_amount
+FROM stg_payments p JOIN orders_day o ON p.order_id = o.order_id
+WHERE p.kind = 'capture' GROUP BY o.order_id, o.placed_at"""
+
+COHORT_RETENTION_BY_MONTH_SQL = STAGING_CTES + """
+SELECT f.cohort_month,
+       CAST(date_diff('month', f.cohort_month, CAST(date_trunc('month', o.placed_at) AS DATE)) AS INTEGER) AS months_since,
+       count(DISTINCT o.customer_id) AS active_customers, count(DISTINCT o.order_id) AS order_count,
+       CAST(sum(o.total_eur) AS DECIMAL(18,2)) AS spend_eur
+FROM stg_orders o JOIN (
+  SELECT customer_id, CAST(date_trunc('month', placed_at) AS DATE) AS cohort_month FROM (
+    SELECT customer_id, placed_at, row_number() OVER (PARTITION BY customer_id ORDER BY placed_at, order_id) AS rn
+    FROM stg_orders WHERE customer_id <> 0) WHERE rn = 1) f ON o.customer_id = f.customer_id
+GROUP BY 1, 2"""
+
+STG_ORDER_LIFECYCLE_SQL = STAGING_CTES + """
+SELECT event_id, order_id, state, committed_at AT TIME ZONE 'Europe/Berlin' AS changed_at FROM life_vis"""
+
+ORDER_MILESTONES_SQL = STAGING_CTES + """
+SELECT o.order_id, p.fc AT TIME ZONE 'UTC' AS first_capture_at, l.ff AT TIME ZONE 'UTC' AS first_fulfilled_at,
+       (SELECT min(e.committed_at) FROM life_vis e WHERE e.order_id = o.order_id AND e.state = 'cancelled')
+         AT TIME ZONE 'UTC' AS first_cancelled_at
+FROM vis_orders o LEFT JOIN pay_agg p ON o.order_id = p.order_id LEFT JOIN life_agg l ON o.order_id = l.order_id"""
+
+FX_RATE_CALENDAR_SQL = STAGING_CTES + """
+, days AS (SELECT CAST(d AS DATE) AS fx_date
+           FROM range((SELECT min(rate_date) FROM fx_daily), (SELECT max(rate_date) FROM fx_daily) + INTERVAL 1 DAY,
+                      INTERVAL 1 DAY) t(d)),
+grid AS (SELECT c.code AS currency, d.fx_date FROM currencies c CROSS JOIN days d)
+SELECT g.currency, g.fx_date,
+       CASE WHEN g.currency = 'EUR' THEN NULL ELSE f.rate_date END AS rate_date,
+       CASE WHEN g.currency = 'EUR' THEN CAST(1 AS DECIMAL(12,6)) ELSE f.rate_to_eur END AS rate_to_eur
+FROM grid g ASOF LEFT JOIN fx f ON g.currency = f.currency AND g.fx_date >= f.rate_date"""
+
+OP_CUSTOMERS_SQL = STAGING_CTES + """
+SELECT customer_id AS id, email, segment, region, deleted_at AT TIME ZONE 'Europe/Berlin' AS deleted_at,
+       CAST(NULL AS VARCHAR) AS last_login_ip FROM acct"""
+
+OP_ORDERS_SQL = STAGING_CTES + """
+SELECT o.order_id AS id, o.raw_customer_id AS customer_id, o.guest_email, CAST(NULL AS VARCHAR) AS channel,
+       o.committed_at AT TIME ZONE 'Europe/Berlin' AS placed_at, o.total_eur, o.status, w.promo_code AS promo_id
+FROM order_core o LEFT JOIN promo_win w ON o.order_id = w.order_id"""
+
+OP_SHIPMENTS_SQL = STAGING_CTES + """
+SELECT s.shipment_id AS id, s.order_id, s.shipped_at AT TIME ZONE 'Europe/Berlin' AS shipped_at,
+       CASE WHEN s.cancelled_at < meta.t THEN s.cancelled_at AT TIME ZONE 'Europe/Berlin' END AS cancelled_at
+FROM shipments s, meta WHERE s.committed_at < meta.t"""
+
+EXTRACT_CUSTOMERS_SQL = STAGING_CTES + """
+SELECT customer_id AS id, email, segment, region, last_login_ip FROM stg_customers"""
+
+EXTRACT_ORDERS_SQL = STAGING_CTES + """
+SELECT order_id AS id, customer_id, channel, placed_at, total_eur, status, promo_id FROM stg_orders"""
+
+EXTRACT_SHIPMENTS_SQL = STAGING_CTES + "SELECT * FROM stg_shipments"
+
+AUDIT_MULTI_REFUND_SQL = """
+SELECT order_id, count(*) AS refund_count FROM payment_events
+WHERE kind = 'refund' AND currency <> 'EUR' GROUP BY order_id HAVING count(*) >= 2"""
+
+AUDIT_VERSION_AT_CUTOFF_SQL = """
+SELECT v.customer_id, v.email, v.segment, v.region FROM customer_versions v, extract_meta m
+WHERE v.valid_from = m.as_of_utc"""
+
+AUDIT_RESTORE_AT_CUTOFF_SQL = """
+SELECT e.customer_id FROM customer_status_events e, extract_meta m
+WHERE e.event_type = 'restored' AND e.committed_at = m.as_of_utc"""
+
+AUDIT_DELETED_GROUP_ROOT_SQL = STAGING_CTES + """
+SELECT lower(email) AS email_key, min(customer_id) AS lowest_id FROM acct GROUP BY 1
+HAVING count(*) FILTER (WHERE deleted_at IS NULL) > 0
+   AND min(customer_id) IN (SELECT customer_id FROM acct WHERE deleted_at IS NOT NULL)"""
+
+AUDIT_GUEST_EMAIL_CASE_SQL = """
+SELECT o.order_id, v.customer_id, o.guest_email, v.email FROM shop_orders o
+JOIN customer_versions v ON lower(o.guest_email) = lower(v.email)
+WHERE o.customer_id IS NULL AND o.guest_email <> v.email"""
+
+AUDIT_HOLIDAY_PAYMENT_SQL = """
+SELECT payment_id, CAST(committed_at AT TIME ZONE 'Europe/Berlin' AS DATE) AS local_date FROM payment_events
+WHERE currency <> 'EUR' AND CAST(committed_at AT TIME ZONE 'Europe/Berlin' AS DATE) IN
+  (DATE '2025-04-18', DATE '2025-04-21', DATE '2025-05-01', DATE '2025-12-25', DATE '2025-12-26', DATE '2026-01-01')"""
+
+AUDIT_BEFORE_FIXING_SQL = """
+SELECT payment_id FROM payment_events
+WHERE currency <> 'EUR' AND hour(committed_at AT TIME ZONE 'Europe/Berlin') < 16"""
+
+AUDIT_DELETED_ACCOUNT_CANCELLED_SQL = STAGING_CTES + """
+SELECT o.order_id, o.raw_customer_id AS customer_id FROM order_core o
+JOIN acct a ON o.raw_customer_id = a.customer_id
+WHERE o.status = 'cancelled' AND a.deleted_at IS NOT NULL"""
+
+AUDIT_TAIL_PROMO_REMOVAL_SQL = """
+SELECT a.order_id, a.seq, a.promo_code FROM order_promo_applications a, extract_meta m
+WHERE a.removed_at >= m.as_of_utc"""
+
+AUDIT_TAIL_SHIPMENT_CANCEL_SQL = """
+SELECT s.shipment_id, s.order_id FROM shipments s, extract_meta m WHERE s.cancelled_at >= m.as_of_utc"""
+
+AUDIT_LINE_STRADDLES_FIXING_SQL = """
+SELECT l.order_line_id, l.order_id FROM order_lines l JOIN shop_orders o ON l.order_id = o.order_id
+WHERE hour(o.committed_at AT TIME ZONE 'Europe/Berlin') < 16
+  AND hour(l.committed_at AT TIME ZONE 'Europe/Berlin') >= 16"""
+
+AUDIT_CAPTURE_ON_CANCELLED_SQL = STAGING_CTES + """
+SELECT o.order_id, p.payment_id FROM order_core o
+JOIN acct a ON o.raw_customer_id = a.customer_id
+JOIN stg_payments p ON p.order_id = o.order_id
+WHERE o.status = 'cancelled' AND a.deleted_at IS NOT NULL AND p.kind = 'capture'"""
+
+AUDIT_REFUND_FX_DRIFT_SQL = STAGING_CTES + """
+SELECT o.order_id, x.captured_minor, x.refunded_minor FROM order_core o JOIN (
+  SELECT order_id, CAST(coalesce(sum(amount_minor) FILTER (WHERE kind = 'capture'), 0) AS BIGINT) AS captured_minor,
+         CAST(coalesce(sum(amount_minor) FILTER (WHERE kind = 'refund'), 0) AS BIGINT) AS refunded_minor
+  FROM stg_payments WHERE currency <> 'EUR' GROUP BY order_id) x ON o.order_id = x.order_id
+WHERE o.status = 'partially_refunded' AND x.refunded_minor >= x.captured_minor AND x.captured_minor > 0"""
+
+AUDIT_DELETION_ISOLATION_SQL = STAGING_CTES + """
+SELECT o.order_id, b.customer_id AS active_customer_id FROM order_core o
+JOIN acct c ON o.raw_customer_id = c.customer_id
+JOIN acct b ON lower(b.email) = lower(c.email)
+WHERE o.status = 'cancelled' AND c.deleted_at IS NOT NULL AND b.deleted_at IS NULL"""
+
+AUDIT_GUEST_MATCHES_DELETED_SQL = STAGING_CTES + """
+SELECT o.order_id FROM order_core o WHERE o.raw_customer_id IS NULL
+  AND EXISTS (SELECT 1 FROM acct a WHERE a.deleted_at IS NOT NULL AND lower(a.email) = lower(o.guest_email))"""
+
+AUDIT_SHADOWED_PROMO_SQL = """
+SELECT a.order_id, a.promo_code FROM order_promo_applications a, extract_meta m
+WHERE a.seq = 1 AND a.removed_at >= m.as_of_utc
+  AND EXISTS (SELECT 1 FROM order_promo_applications b WHERE b.order_id = a.order_id AND b.seq = 2
+              AND b.removed_at IS NULL)"""
+
+AUDIT_TAIL_FULFILMENT_SQL = STAGING_CTES + """
+SELECT o.order_id FROM order_core o WHERE o.status = 'cancelled' AND EXISTS (
+  SELECT 1 FROM order_lifecycle_events e WHERE e.order_id = o.order_id AND e.state = 'fulfilled'
+    AND e.committed_at >= (SELECT t FROM meta))"""
+
+AUDIT_NEGATIVE_LINE_SQL = STAGING_CTES + """
+SELECT order_line_id, net_eur FROM stg_order_lines WHERE net_eur < 0"""
+
+AUDIT_PROMO_BELOW_THRESHOLD_SQL = STAGING_CTES + """
+SELECT o.order_id, a.seq, a.promo_code FROM order_core o
+LEFT JOIN promo_win w ON o.order_id = w.order_id
+JOIN order_promo_applications a ON a.order_id = o.order_id
+WHERE o.total_eur < 40.00 AND w.order_id IS NULL AND starts_with(a.promo_code, 'PROMO-SAVE')"""
+
+AUDIT_FULFILLED_YET_CANCELLED_SQL = STAGING_CTES + """
+SELECT o.order_id, e.event_id FROM order_core o JOIN life_vis e ON e.order_id = o.order_id
+WHERE o.status = 'cancelled' AND e.state = 'fulfilled'"""
+
+AUDIT_REFUND_OVER_CANCEL_SQL = STAGING_CTES + """
+SELECT o.order_id, e.event_id FROM order_core o JOIN life_vis e ON e.order_id = o.order_id
+WHERE o.status = 'partially_refunded' AND e.state = 'cancelled'"""
+
+AUDIT_PROMO_SEQ_TIE_SQL = """
+SELECT a.order_id, a.seq, count(*) AS application_count FROM order_promo_applications a, extract_meta m
+WHERE a.applied_at < m.as_of_utc AND (a.removed_at IS NULL OR a.removed_at >= m.as_of_utc)
+GROUP BY a.order_id, a.seq HAVING count(*) >= 2"""
+
 # Query name -> reference SQL.
 REFERENCE_SQL: dict[str, str] = {
     "stg_customers": STG_CUSTOMERS_SQL,
@@ -324,4 +552,50 @@ REFERENCE_SQL: dict[str, str] = {
     "mart_fx_exposure": MART_FX_EXPOSURE_SQL,
     "mart_shipping_lead_times": MART_SHIPPING_LEAD_TIMES_SQL,
     "shipping_lead_time_by_order": SHIPPING_LEAD_TIME_BY_ORDER_SQL,
+    "orders_enriched": ORDERS_ENRICHED_SQL,
+    "orders_by_segment": ORDERS_BY_SEGMENT_SQL,
+    "customer_spend_by_segment_region": CUSTOMER_SPEND_BY_SEGMENT_REGION_SQL,
+    "guest_order_classification": GUEST_ORDER_CLASSIFICATION_SQL,
+    "order_lifecycle_summary": ORDER_LIFECYCLE_SUMMARY_SQL,
+    "line_net_by_day": LINE_NET_BY_DAY_SQL,
+    "order_line_sku_summary": ORDER_LINE_SKU_SUMMARY_SQL,
+    "order_line_discounts": ORDER_LINE_DISCOUNTS_SQL,
+    "product_category_summary": PRODUCT_CATEGORY_SUMMARY_SQL,
+    "product_daily_sales": PRODUCT_DAILY_SALES_SQL,
+    "order_payment_flows": ORDER_PAYMENT_FLOWS_SQL,
+    "fx_exposure_by_day": FX_EXPOSURE_BY_DAY_SQL,
+    "currency_daily_exposure": CURRENCY_DAILY_EXPOSURE_SQL,
+    "order_settlement_timing": ORDER_SETTLEMENT_TIMING_SQL,
+    "cohort_retention_by_month": COHORT_RETENTION_BY_MONTH_SQL,
+    "stg_order_lifecycle": STG_ORDER_LIFECYCLE_SQL,
+    "order_milestones": ORDER_MILESTONES_SQL,
+    "fx_rate_calendar": FX_RATE_CALENDAR_SQL,
+    "op_customers": OP_CUSTOMERS_SQL,
+    "op_orders": OP_ORDERS_SQL,
+    "op_shipments": OP_SHIPMENTS_SQL,
+    "extract_customers": EXTRACT_CUSTOMERS_SQL,
+    "extract_orders": EXTRACT_ORDERS_SQL,
+    "extract_shipments": EXTRACT_SHIPMENTS_SQL,
+    "audit_multi_refund": AUDIT_MULTI_REFUND_SQL,
+    "audit_version_at_cutoff": AUDIT_VERSION_AT_CUTOFF_SQL,
+    "audit_restore_at_cutoff": AUDIT_RESTORE_AT_CUTOFF_SQL,
+    "audit_deleted_group_root": AUDIT_DELETED_GROUP_ROOT_SQL,
+    "audit_guest_email_case": AUDIT_GUEST_EMAIL_CASE_SQL,
+    "audit_holiday_payment": AUDIT_HOLIDAY_PAYMENT_SQL,
+    "audit_before_fixing": AUDIT_BEFORE_FIXING_SQL,
+    "audit_deleted_account_cancelled": AUDIT_DELETED_ACCOUNT_CANCELLED_SQL,
+    "audit_tail_promo_removal": AUDIT_TAIL_PROMO_REMOVAL_SQL,
+    "audit_tail_shipment_cancel": AUDIT_TAIL_SHIPMENT_CANCEL_SQL,
+    "audit_line_straddles_fixing": AUDIT_LINE_STRADDLES_FIXING_SQL,
+    "audit_capture_on_cancelled": AUDIT_CAPTURE_ON_CANCELLED_SQL,
+    "audit_refund_fx_drift": AUDIT_REFUND_FX_DRIFT_SQL,
+    "audit_deletion_isolation": AUDIT_DELETION_ISOLATION_SQL,
+    "audit_guest_matches_deleted": AUDIT_GUEST_MATCHES_DELETED_SQL,
+    "audit_shadowed_promo": AUDIT_SHADOWED_PROMO_SQL,
+    "audit_tail_fulfilment": AUDIT_TAIL_FULFILMENT_SQL,
+    "audit_negative_line": AUDIT_NEGATIVE_LINE_SQL,
+    "audit_promo_below_threshold": AUDIT_PROMO_BELOW_THRESHOLD_SQL,
+    "audit_fulfilled_yet_cancelled": AUDIT_FULFILLED_YET_CANCELLED_SQL,
+    "audit_refund_over_cancel": AUDIT_REFUND_OVER_CANCEL_SQL,
+    "audit_promo_seq_tie": AUDIT_PROMO_SEQ_TIE_SQL,
 }
