@@ -232,7 +232,15 @@ def shipping_lead_time_percentiles(s: Staging, accuracy: int = 10_000) -> DataFr
                                       for i, n in enumerate(("p50_hours", "p90_hours", "p99_hours"))])
 
 
-def distinct_buyers_by_day_approx(s: Staging, rsd: float = 0.01) -> DataFrame:
-    """Approximate distinct customers per local order day (HyperLogLog++, guest id counted once)."""
+def distinct_buyers_by_day_approx(s: Staging, lg_config_k: int = 14) -> DataFrame:
+    """Approximate distinct customers per local order day (guest id counted once).
+
+    Uses the DataSketches HLL sketch: a fixed-size, mergeable summary per day
+    (2^lg_config_k buckets, about 0.8% standard error at 14). Small days stay
+    in the sketch's sparse coupon mode, which is practically exact, so the
+    relative error stays small on quiet days too. Sketches combine partially
+    before the shuffle, so no (day, customer) pair list is ever shuffled.
+    """
+    sketch = F.hll_sketch_agg("customer_id", lg_config_k)
     return (s.orders.groupBy(F.col("placed_at").cast("date").alias("day"))
-            .agg(F.approx_count_distinct("customer_id", rsd).cast("double").alias("approx_buyers")))
+            .agg(F.hll_sketch_estimate(sketch).cast("double").alias("approx_buyers")))
