@@ -16,7 +16,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from feedmart.operators.sizing import broadcast_if_small
+from feedmart.operators.sizing import DEFAULT_BROADCAST_ROWS, broadcast_if_small
 from feedmart.sources.schemas import RATE
 
 
@@ -121,9 +121,23 @@ class RateLookup:
 
 
 def rate_lookup(fx_daily: DataFrame, currencies: DataFrame, base_currency: str) -> RateLookup:
-    bounds = fx_bounds(fx_daily)
+    """Exponents and filled rates, each broadcast only after its size is known.
+
+    The fixing range, the number of fixed currencies and the number of
+    currency codes come from one small job over the two reference tables.
+    """
+    stats = (fx_daily.agg(F.min("rate_date").alias("lo"), F.max("rate_date").alias("hi"),
+                          F.countDistinct("currency").alias("n"), F.lit(None).cast("bigint").alias("codes"))
+             .unionByName(currencies.agg(F.lit(None).cast("date").alias("lo"), F.lit(None).cast("date").alias("hi"),
+                                         F.lit(None).cast("bigint").alias("n"),
+                                         F.count(F.lit(1)).alias("codes"))).collect())
+    fx_row = next(r for r in stats if r["codes"] is None)
+    codes = next(r["codes"] for r in stats if r["codes"] is not None)
+    bounds = FxBounds(fx_row["lo"], fx_row["hi"], int(fx_row["n"]))
     rates = filled_rates(fx_daily, bounds, base_currency).select("currency", "fx_date", "rate_to_eur")
-    # The filled table has at most (fixed currencies) x (days of history) rows.
-    rates = broadcast_if_small(rates, known_rows=bounds.currencies * bounds.days)
+    # The filled table has at most (fixed currencies) x (days of history) rows;
+    # it is kept once per lookup so every fact table reuses it.
+    known = bounds.currencies * bounds.days
+    rates = broadcast_if_small(rates.persist() if known <= DEFAULT_BROADCAST_ROWS else rates, known_rows=known)
     cur = currencies.where(F.col("code").isNotNull()).select("code", "exponent")
-    return RateLookup(broadcast_if_small(cur), rates, bounds, base_currency)
+    return RateLookup(broadcast_if_small(cur, known_rows=int(codes)), rates, bounds, base_currency)

@@ -62,28 +62,32 @@ def deletion_events(status_events: DataFrame, T: Column) -> DataFrame:
             .select("customer_id", F.col("committed_at").alias("deleted_at")))
 
 
-def deletion_cascade(orders: DataFrame, deletions: DataFrame) -> DataFrame:
-    """Orders cancelled because their placing account was deleted.
-
-    ``orders``: order_id, customer_id (raw, placing account), committed_at,
-    first_capture_at, first_fulfilled_at. A deletion cancels the order when it
-    falls strictly after placement and strictly before the first capture and
-    the first fulfilment, where these exist. A later restore does not undo it.
+def first_deletion_after_placement(orders: DataFrame, deletions: DataFrame) -> DataFrame:
+    """Per registered order, the earliest deletion of its placing account after placement.
 
+    ``orders``: order_id, customer_id (raw, placing account), committed_at.
     Deletions are first reduced to one list per account, so the join on the
-    account emits one row per order. Only the earliest deletion after
-    placement needs testing: if it is not before both milestones, no later
-    one is. Columns: order_id, customer_id, cascade_at (that deletion).
+    account emits one row per order whatever the number of deletions.
+    Columns: order_id, customer_id, deleted_after (NULL-free; orders without one are absent).
     """
     per_account = deletions.groupBy("customer_id").agg(F.collect_list("deleted_at").alias("__dels"))
-    registered = orders.where(F.col("customer_id").isNotNull())
-    joined = registered.join(per_account, "customer_id", "inner")
+    registered = orders.where(F.col("customer_id").isNotNull()).select("order_id", "customer_id", "committed_at")
     after = F.array_min(F.filter("__dels", lambda d: d > F.col("committed_at")))
-    bound = F.least("first_capture_at", "first_fulfilled_at")
-    return (joined.withColumn("cascade_at", after)
-            .where(F.col("cascade_at").isNotNull()
-                   & (bound.isNull() | (F.col("cascade_at") < bound)))
-            .select("order_id", "customer_id", "cascade_at"))
+    return (registered.join(per_account, "customer_id", "inner")
+            .select("order_id", "customer_id", after.alias("deleted_after"))
+            .where(F.col("deleted_after").isNotNull()))
+
+
+def cascades(deleted_after: Column, first_capture_at: Column, first_fulfilled_at: Column) -> Column:
+    """Whether an order is cancelled by its account's deletion.
+
+    The deletion must fall strictly after placement (``deleted_after`` is the
+    earliest such one) and strictly before the first capture and the first
+    fulfilment, where these exist. Testing the earliest deletion suffices: if
+    it is not before both milestones, no later one is. A restore does not undo it.
+    """
+    bound = F.least(first_capture_at, first_fulfilled_at)
+    return deleted_after.isNotNull() & (bound.isNull() | (deleted_after < bound))
 
 
 def order_status(captured: Column, refunded: Column, cancelled: Column, latest_state: Column) -> Column:
@@ -99,20 +103,31 @@ def order_status(captured: Column, refunded: Column, cancelled: Column, latest_s
             .otherwise("pending"))
 
 
+def promo_candidates(promos: DataFrame, prefix: str) -> DataFrame:
+    """Per order, the best in-force application overall and the best without a threshold code.
+
+    ``promos``: order_id, seq, promo_code, applied_at (local), removed_at (NULL
+    while in force at the cutoff). "Best" is the lowest seq, then the earliest
+    local applied_at, then the smallest code. Threshold codes start with
+    ``prefix`` (case-sensitive). Columns: order_id, best_any, best_plain (structs).
+    """
+    key = F.struct("seq", "applied_at", "promo_code")
+    plain = ~F.col("promo_code").startswith(prefix)
+    return (promos.where(F.col("removed_at").isNull()).groupBy("order_id")
+            .agg(F.min(key).alias("best_any"), F.min(F.when(plain, key)).alias("best_plain")))
+
+
+def winning_promo_of(total_eur: Column, best_any: Column, best_plain: Column, minimum: Decimal) -> Column:
+    """The winner given the order total: threshold codes only count from ``minimum`` up."""
+    return F.when(total_eur >= F.lit(minimum).cast(MONEY), best_any).otherwise(best_plain)
+
+
 def winning_promo(promos: DataFrame, totals: DataFrame, prefix: str, minimum: Decimal) -> DataFrame:
-    """The promo that applies to each order.
-
-    ``promos``: order_id, seq, promo_code, applied_at (local), removed_at
-    (NULL while in force at the cutoff). ``totals``: order_id, total_eur for
-    the visible orders. Codes starting with ``prefix`` (case-sensitive) need a
-    total of at least ``minimum``. The winner has the lowest seq, then the
-    earliest local applied_at, then the smallest code.
-    Columns: order_id, promo_code, seq.
+    """The promo that applies to each order with a candidate: order_id, promo_code, seq.
+
+    ``totals``: order_id, total_eur of the visible orders.
     """
-    cand = (promos.where(F.col("removed_at").isNull())
-            .join(totals.select("order_id", "total_eur"), "order_id", "inner")
-            .where(~(F.col("promo_code").startswith(prefix)
-                     & (F.col("total_eur") < F.lit(minimum).cast(MONEY)))))
-    best = cand.groupBy("order_id").agg(
-        F.min(F.struct("seq", "applied_at", "promo_code")).alias("__w"))
-    return best.select("order_id", F.col("__w.promo_code").alias("promo_code"), F.col("__w.seq").alias("seq"))
+    cand = promo_candidates(promos, prefix).join(totals.select("order_id", "total_eur"), "order_id", "inner")
+    w = winning_promo_of(F.col("total_eur"), F.col("best_any"), F.col("best_plain"), minimum)
+    return (cand.select("order_id", w.alias("__w")).where(F.col("__w").isNotNull())
+            .select("order_id", F.col("__w.promo_code").alias("promo_code"), F.col("__w.seq").alias("seq")))

@@ -175,40 +175,54 @@ class FeedResolver:
         return identity.attribute_orders(self.visible_orders, self.merge_map, self.canonical, self.policy.guest_id)
 
     @cached_property
-    def order_settlement(self) -> DataFrame:
-        """Visible orders with settlement sums, milestones and latest state (raw account kept)."""
+    def deletions(self) -> DataFrame:
+        return ops.deletion_events(self.feed["customer_status_events"], self.T)
+
+    @cached_property
+    def order_rollup(self) -> DataFrame:
+        """Visible orders joined to every order-grain child, each reduced to one row per order first.
+
+        Payments, lifecycle events, lines, promos and the account's first
+        deletion after placement are aggregated per ``order_id`` and then left
+        joined; the joins share one partitioning and add no further exchange.
+        """
         pay = ops.payment_rollup(self.payments_all)
         life = ops.lifecycle_rollup(self.lifecycle_visible)
-        out = self.visible_orders.join(pay, "order_id", "left").join(life, "order_id", "left")
+        dels = ops.first_deletion_after_placement(self.visible_orders, self.deletions).drop("customer_id")
+        out = (self.visible_orders.join(pay, "order_id", "left").join(life, "order_id", "left")
+               .join(dels, "order_id", "left"))
         zero = ops.zero_money()
+        captured = F.coalesce("captured_eur", zero)
+        refunded = F.coalesce("refunded_eur", zero)
+        cascade = ops.cascades(F.col("deleted_after"), F.col("first_capture_at"), F.col("first_fulfilled_at"))
+        cancelled = F.col("first_cancelled_at").isNotNull() | cascade
         return out.select(
             "order_id", "customer_id", "guest_email", "committed_at",
-            F.coalesce("captured_eur", zero).alias("captured_eur"),
-            F.coalesce("refunded_eur", zero).alias("refunded_eur"),
-            "first_capture_at", "first_fulfilled_at", "first_cancelled_at", "latest_state")
+            captured.alias("captured_eur"), refunded.alias("refunded_eur"),
+            "first_capture_at", "first_fulfilled_at", "first_cancelled_at", "latest_state",
+            F.when(cascade, F.col("deleted_after")).alias("cascade_at"),
+            ops.order_status(captured, refunded, cancelled, F.col("latest_state")).alias("status"))
 
     @cached_property
-    def order_totals(self) -> DataFrame:
-        """Visible orders with their total (0.00 without lines)."""
-        totals = ops.line_totals(self.order_lines)
-        return (self.visible_orders.select("order_id").join(totals, "order_id", "left")
-                .select("order_id", F.coalesce("lines_eur", ops.zero_money()).alias("total_eur")))
+    def order_settlement(self) -> DataFrame:
+        """Alias of the rollup without totals: settlement, milestones, cascade and status."""
+        return self.order_rollup
 
     @cached_property
-    def deletions(self) -> DataFrame:
-        return ops.deletion_events(self.feed["customer_status_events"], self.T)
+    def order_status(self) -> DataFrame:
+        return self.order_rollup
 
     @cached_property
     def cascade(self) -> DataFrame:
-        return ops.deletion_cascade(self.order_settlement, self.deletions)
+        """Orders cancelled by their placing account's deletion: order_id, customer_id, cascade_at."""
+        return self.order_rollup.where(F.col("cascade_at").isNotNull()).select("order_id", "customer_id", "cascade_at")
 
     @cached_property
-    def order_status(self) -> DataFrame:
-        """Visible orders with settlement, status and the raw account."""
-        out = self.order_settlement.join(self.cascade.select("order_id", "cascade_at"), "order_id", "left")
-        cancelled = F.col("first_cancelled_at").isNotNull() | F.col("cascade_at").isNotNull()
-        status = ops.order_status(F.col("captured_eur"), F.col("refunded_eur"), cancelled, F.col("latest_state"))
-        return out.select("*", status.alias("status"))
+    def order_totals(self) -> DataFrame:
+        """Visible orders with their total (0.00 without lines)."""
+        totals = ops.line_totals(self.order_lines)
+        return (self.visible_orders.select("order_id").join(totals, "order_id", "left")
+                .select("order_id", F.coalesce("lines_eur", ops.zero_money()).alias("total_eur")))
 
     @cached_property
     def winning_promo(self) -> DataFrame:
@@ -217,10 +231,14 @@ class FeedResolver:
 
     @cached_property
     def order_facts(self) -> DataFrame:
-        """Visible orders with raw account, total, settlement, status and promo."""
-        return (self.order_status.join(self.order_totals, "order_id", "left")
-                .join(self.winning_promo.select("order_id", F.col("promo_code").alias("promo_id")),
-                      "order_id", "left"))
+        """Visible orders with raw account, total, settlement, status and promo, in one order-grain join."""
+        totals = ops.line_totals(self.order_lines)
+        promos = ops.promo_candidates(self.promo_applications, self.policy.threshold_prefix)
+        out = (self.order_rollup.join(totals, "order_id", "left").join(promos, "order_id", "left")
+               .withColumn("total_eur", F.coalesce("lines_eur", ops.zero_money())))
+        w = ops.winning_promo_of(F.col("total_eur"), F.col("best_any"), F.col("best_plain"),
+                                 self.policy.threshold_minimum)
+        return out.withColumn("promo_id", w.promo_code).drop("lines_eur", "best_any", "best_plain")
 
     @cached_property
     def orders(self) -> DataFrame:

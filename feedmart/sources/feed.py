@@ -36,13 +36,18 @@ def conform(df: DataFrame, schema: T.StructType) -> DataFrame:
 
 
 def read_table(spark: SparkSession, folder: str, name: str, schema: T.StructType) -> DataFrame:
-    """Read ``<folder>/<name>.parquet`` (a file or a directory of files)."""
+    """Read ``<folder>/<name>.parquet`` (a file or a directory of files) with its declared schema.
+
+    Giving the schema skips footer inference on the driver; Parquet's type
+    widening covers files written with narrower physical types. A column the
+    files lack reads as NULL, which the not-null audit of the feed reports.
+    A missing table is an error.
+    """
     path = f"{folder.rstrip('/')}/{name}.parquet"
     try:
-        raw = spark.read.parquet(path)
+        return spark.read.schema(schema).parquet(path)
     except AnalysisException as exc:
         raise FileNotFoundError(f"table {name!r} not found at {path}") from exc
-    return conform(raw, schema)
 
 
 def cutoff_micros(extract_meta: DataFrame) -> int:
@@ -83,16 +88,43 @@ class Feed:
         return replace(self, policy=policy)
 
 
+class LazyTables(Mapping):
+    """Feed tables read on first use, so a job only touches the tables it needs."""
+
+    def __init__(self, spark: SparkSession, folder: str, names: Iterable[str],
+                 loaded: Mapping[str, DataFrame] | None = None):
+        self._spark, self._folder, self._names = spark, folder, tuple(names)
+        self._loaded: dict[str, DataFrame] = dict(loaded or {})
+
+    def __getitem__(self, name: str) -> DataFrame:
+        if name not in self._loaded:
+            if name not in self._names:
+                raise KeyError(name)
+            self._loaded[name] = read_table(self._spark, self._folder, name, FEED_SCHEMAS[name])
+        return self._loaded[name]
+
+    def __iter__(self):
+        return iter(self._names)
+
+    def __len__(self) -> int:
+        return len(self._names)
+
+    def replaced(self, **tables: DataFrame) -> "LazyTables":
+        """A copy in which some tables are given DataFrames instead of files."""
+        names = tuple(dict.fromkeys([*self._names, *tables]))
+        return LazyTables(self._spark, self._folder, names, {**self._loaded, **tables})
+
+
 def load_feed(spark: SparkSession, folder: str, policy: Policy = DEFAULT_POLICY,
               tables: Iterable[str] = FEED_TABLES) -> Feed:
-    """Load the feed tables found in ``folder``.
+    """The feed in ``folder``: tables are read lazily, the cutoff at once.
 
-    Every requested table must exist; an empty or incomplete folder is an
-    error. ``extract_meta`` is always read, for the cutoff.
+    A missing table is an error when a job first needs it; a folder without
+    ``extract_meta`` is an error here.
     """
-    wanted = list(dict.fromkeys(["extract_meta", *tables]))
-    loaded = {name: read_table(spark, folder, name, FEED_SCHEMAS[name]) for name in wanted}
-    return Feed(spark, loaded, cutoff_micros(loaded["extract_meta"]), policy)
+    names = tuple(dict.fromkeys(["extract_meta", *tables]))
+    lazy = LazyTables(spark, folder, names)
+    return Feed(spark, lazy, cutoff_micros(lazy["extract_meta"]), policy)
 
 
 def load_tables(spark: SparkSession, folder: str, schemas: Mapping[str, T.StructType]) -> dict[str, DataFrame]:

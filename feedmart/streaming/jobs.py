@@ -27,9 +27,7 @@ def _land_all(feed: Feed, folder: str, names, store: str, checkpoint: str) -> Fe
     spark = feed.spark
     for name in names:
         land(spark, folder, name, F.col("committed_at") < feed.T, store, checkpoint)
-    tables = dict(feed.tables)
-    for name in names:
-        tables[name] = landed(spark, store, name)
+    tables = feed.tables.replaced(**{name: landed(spark, store, name) for name in names})
     return Feed(spark, tables, feed.as_of_micros, feed.policy)
 
 
