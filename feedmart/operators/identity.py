@@ -85,30 +85,38 @@ def merge_map(accts: DataFrame, canonical: DataFrame) -> DataFrame:
     return members.join(canon, "email_key", "inner").select("member_id", "email_key", "canonical_id")
 
 
-def attribute_orders(orders: DataFrame, mmap: DataFrame, canonical: DataFrame, guest_id: int) -> DataFrame:
-    """Resolve the customer of each order.
+def identity_lookup(mmap: DataFrame) -> DataFrame:
+    """One lookup table for both ways an order finds its customer: key, canonical_id.
 
-    A registered order takes its account's canonical id, or keeps its own id
-    when the account is in no active group. A guest order takes the canonical
-    id of the group its lower-cased email belongs to, else ``guest_id``.
-    Registered and guest orders are joined on separate keys and then
-    unioned, so the many NULL keys of one side never meet in one task.
+    ``i:<account id>`` for every member account, and ``e:<email key>`` for each
+    group (taken from the canonical account's own row, which is always a
+    member of its group). Built from the merge map in one pass, no union.
+    """
+    id_key = F.concat(F.lit("i:"), F.col("member_id").cast("string"))
+    email = F.when(F.col("member_id") == F.col("canonical_id"), F.concat(F.lit("e:"), F.col("email_key")))
+    return (mmap.select("canonical_id", F.explode(F.array(id_key, email)).alias("key"))
+            .where(F.col("key").isNotNull()))
+
+
+def attribute_orders(orders: DataFrame, mmap: DataFrame, guest_id: int) -> DataFrame:
+    """Resolve the customer of each order with a single lookup join.
+
+    A registered order looks up its account (``i:`` key) and takes the
+    canonical id, or keeps its own id when the account is in no active group.
+    A guest order looks up its lower-cased email (``e:`` key) and takes that
+    group's canonical id, else ``guest_id``. Guest orders without an email
+    never enter the join, so no NULL key is shuffled.
 
     ``orders`` needs order_id, customer_id, guest_email.
     Columns: order_id, raw_customer_id, customer_id.
     """
-    registered = orders.where(F.col("customer_id").isNotNull())
-    reg = (registered.join(mmap.select(F.col("member_id").alias("customer_id"), "canonical_id"),
-                           "customer_id", "left")
-           .select("order_id", F.col("customer_id").alias("raw_customer_id"),
-                   F.coalesce("canonical_id", "customer_id").alias("customer_id")))
-    guests = orders.where(F.col("customer_id").isNull())
-    canon = canonical.select(F.col("email_key").alias("__key"), F.col("customer_id").alias("canonical_id"))
-    matched = (guests.where(F.col("guest_email").isNotNull())
-               .join(canon, email_key(F.col("guest_email")) == F.col("__key"), "left")
-               .select("order_id", F.lit(None).cast("bigint").alias("raw_customer_id"),
-                       F.coalesce("canonical_id", F.lit(guest_id).cast("bigint")).alias("customer_id")))
-    no_email = (guests.where(F.col("guest_email").isNull())
-                .select("order_id", F.lit(None).cast("bigint").alias("raw_customer_id"),
-                        F.lit(guest_id).cast("bigint").alias("customer_id")))
-    return reg.unionByName(matched).unionByName(no_email)
+    key = (F.when(F.col("customer_id").isNotNull(), F.concat(F.lit("i:"), F.col("customer_id").cast("string")))
+           .when(F.col("guest_email").isNotNull(), F.concat(F.lit("e:"), email_key(F.col("guest_email")))))
+    keyed = orders.select("order_id", F.col("customer_id").alias("raw_customer_id"), key.alias("key"))
+    guest = F.lit(guest_id).cast("bigint")
+    joined = (keyed.where(F.col("key").isNotNull())
+              .join(identity_lookup(mmap), "key", "left")
+              .select("order_id", "raw_customer_id",
+                      F.coalesce("canonical_id", "raw_customer_id", guest).alias("customer_id")))
+    no_key = keyed.where(F.col("key").isNull()).select("order_id", "raw_customer_id", guest.alias("customer_id"))
+    return joined.unionByName(no_key)

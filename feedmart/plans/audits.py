@@ -14,19 +14,18 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from feedmart.functions.clock import local_date, local_hour
-from feedmart.plans.snapshot import op_customers, op_orders
 from feedmart.plans.staging import FeedResolver
 from feedmart.sources.schemas import MONEY
 
 
 def _deleted_customers(r: FeedResolver) -> DataFrame:
-    return op_customers(r).where(F.col("deleted_at").isNotNull())
+    return r.op_customers.where(F.col("deleted_at").isNotNull())
 
 
 def _cancelled_of_deleted(r: FeedResolver) -> DataFrame:
     """Cancelled snapshot orders whose raw account is deleted: order_id, customer_id."""
     dead = _deleted_customers(r).select(F.col("id").alias("customer_id"))
-    return (op_orders(r).where(F.col("status") == "cancelled")
+    return (r.op_orders.where(F.col("status") == "cancelled")
             .join(dead, "customer_id", "left_semi").select(F.col("id").alias("order_id"), "customer_id"))
 
 
@@ -48,7 +47,7 @@ def audit_restore_at_cutoff(r: FeedResolver) -> DataFrame:
 
 
 def audit_deleted_group_root(r: FeedResolver) -> DataFrame:
-    c = op_customers(r)
+    c = r.op_customers
     g = c.groupBy(F.lower("email").alias("email_key")).agg(
         F.count_if(F.col("deleted_at").isNull()).alias("active"),
         F.min(F.struct("id", F.col("deleted_at").isNotNull().alias("deleted"))).alias("root"))
@@ -110,14 +109,14 @@ def audit_refund_fx_drift(r: FeedResolver) -> DataFrame:
     per_order = p.groupBy("order_id").agg(
         F.coalesce(F.sum(F.when(F.col("kind") == "capture", F.col("amount_minor"))), F.lit(0)).alias("captured_minor"),
         F.coalesce(F.sum(F.when(F.col("kind") == "refund", F.col("amount_minor"))), F.lit(0)).alias("refunded_minor"))
-    partial = op_orders(r).where(F.col("status") == "partially_refunded").select(F.col("id").alias("order_id"))
+    partial = r.op_orders.where(F.col("status") == "partially_refunded").select(F.col("id").alias("order_id"))
     return (partial.join(per_order, "order_id", "inner")
             .where((F.col("refunded_minor") >= F.col("captured_minor")) & (F.col("captured_minor") > 0))
             .select("order_id", F.col("captured_minor").cast("bigint"), F.col("refunded_minor").cast("bigint")))
 
 
 def audit_deletion_isolation(r: FeedResolver) -> DataFrame:
-    c = op_customers(r)
+    c = r.op_customers
     emails = c.select(F.col("id").alias("customer_id"), F.lower("email").alias("__k"))
     active = c.where(F.col("deleted_at").isNull()).select(F.col("id").alias("active_customer_id"),
                                                           F.lower("email").alias("__k"))
@@ -127,7 +126,7 @@ def audit_deletion_isolation(r: FeedResolver) -> DataFrame:
 
 def audit_guest_matches_deleted(r: FeedResolver) -> DataFrame:
     dead = _deleted_customers(r).select(F.lower("email").alias("__k"))
-    guests = (op_orders(r).where(F.col("customer_id").isNull())
+    guests = (r.op_orders.where(F.col("customer_id").isNull())
               .select(F.col("id").alias("order_id"), F.lower("guest_email").alias("__k")))
     return guests.join(dead, "__k", "left_semi").select("order_id")
 
@@ -140,7 +139,7 @@ def audit_shadowed_promo(r: FeedResolver) -> DataFrame:
 
 
 def _cancelled_orders(r: FeedResolver) -> DataFrame:
-    return op_orders(r).where(F.col("status") == "cancelled").select(F.col("id").alias("order_id"))
+    return r.op_orders.where(F.col("status") == "cancelled").select(F.col("id").alias("order_id"))
 
 
 def audit_tail_fulfilment(r: FeedResolver) -> DataFrame:
@@ -154,7 +153,7 @@ def audit_negative_line(r: FeedResolver) -> DataFrame:
 
 
 def audit_promo_below_threshold(r: FeedResolver) -> DataFrame:
-    small = (op_orders(r).where((F.col("total_eur") < F.lit(r.policy.threshold_minimum).cast(MONEY))
+    small = (r.op_orders.where((F.col("total_eur") < F.lit(r.policy.threshold_minimum).cast(MONEY))
                                 & F.col("promo_id").isNull()).select(F.col("id").alias("order_id")))
     codes = (r.feed["order_promo_applications"].where(F.col("promo_code").startswith(r.policy.threshold_prefix))
              .select("order_id", "seq", "promo_code"))
@@ -168,7 +167,7 @@ def audit_fulfilled_yet_cancelled(r: FeedResolver) -> DataFrame:
 
 def audit_refund_over_cancel(r: FeedResolver) -> DataFrame:
     ev = r.lifecycle_visible.where(F.col("state") == "cancelled").select("order_id", "event_id")
-    partial = op_orders(r).where(F.col("status") == "partially_refunded").select(F.col("id").alias("order_id"))
+    partial = r.op_orders.where(F.col("status") == "partially_refunded").select(F.col("id").alias("order_id"))
     return partial.join(ev, "order_id", "inner")
 
 
@@ -206,8 +205,16 @@ AUDITS: dict[str, Callable[[FeedResolver], DataFrame]] = {
 
 
 def audit_summary(r: FeedResolver) -> DataFrame:
-    """One row per audit with its number of matches (zeros included), in one job."""
-    parts = [fn(r).groupBy().agg(F.count(F.lit(1)).cast("bigint").alias("matches"))
+    """One row per audit with its number of matches (zeros included), as one job.
+
+    Ten audits read the snapshot orders, which carry the whole order-status
+    derivation. They are checkpointed once (written to the session's
+    checkpoint folder, lineage cut) when a checkpoint folder is configured,
+    so the twenty-two audits scan a stored table instead of re-deriving it.
+    """
+    from feedmart.plans.snapshot import snapshot_views
+    views = snapshot_views(r)
+    parts = [fn(views).groupBy().agg(F.count(F.lit(1)).cast("bigint").alias("matches"))
              .select(F.lit(name).alias("audit"), "matches") for name, fn in AUDITS.items()]
     out = parts[0]
     for p in parts[1:]:

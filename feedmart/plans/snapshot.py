@@ -77,7 +77,7 @@ def extract_orders(orders: DataFrame, customers: DataFrame, guest_id: int = 0) -
     canon = identity.canonical_accounts(accts)
     mmap = identity.merge_map(accts, canon)
     attributed = identity.attribute_orders(
-        orders.select(F.col("id").alias("order_id"), "customer_id", "guest_email"), mmap, canon, guest_id)
+        orders.select(F.col("id").alias("order_id"), "customer_id", "guest_email"), mmap, guest_id)
     return (orders.join(attributed.select(F.col("order_id").alias("id"), F.col("customer_id").alias("__cid")),
                         "id", "inner")
             .select("id", F.col("__cid").alias("customer_id"), "channel", "placed_at", "total_eur",
@@ -118,3 +118,17 @@ def legacy_staging(extract: Mapping[str, DataFrame]) -> Staging:
         products=extract["products"].select("sku", "name", "category"),
         fx_rates=extract["fx_rates"].select("date", "currency", "rate_to_eur"),
     )
+
+
+def snapshot_views(r: FeedResolver) -> FeedResolver:
+    """A resolver whose snapshot orders and customers are read from a checkpoint.
+
+    Falls back to the lazy plans when the session has no checkpoint folder.
+    """
+    import copy
+    if not r.feed.spark.sparkContext.getCheckpointDir():
+        return r
+    views = copy.copy(r)
+    views.__dict__["op_orders"] = r.op_orders.checkpoint(eager=True)
+    views.__dict__["op_customers"] = r.op_customers.checkpoint(eager=True)
+    return views

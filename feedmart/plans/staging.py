@@ -172,7 +172,7 @@ class FeedResolver:
 
     @cached_property
     def attribution(self) -> DataFrame:
-        return identity.attribute_orders(self.visible_orders, self.merge_map, self.canonical, self.policy.guest_id)
+        return identity.attribute_orders(self.visible_orders, self.merge_map, self.policy.guest_id)
 
     @cached_property
     def deletions(self) -> DataFrame:
@@ -249,6 +249,17 @@ class FeedResolver:
             self.local("committed_at").alias("placed_at"), utc_wall("committed_at").alias("placed_at_utc"),
             F.col("total_eur").cast(MONEY).alias("total_eur"), "status", "promo_id")
 
+    # -- operational snapshot views (used by the snapshot build and the audits)
+    @cached_property
+    def op_orders(self) -> DataFrame:
+        from feedmart.plans.snapshot import op_orders
+        return op_orders(self)
+
+    @cached_property
+    def op_customers(self) -> DataFrame:
+        from feedmart.plans.snapshot import op_customers
+        return op_customers(self)
+
     def staging(self) -> Staging:
         return Staging(
             customers=self.customers, orders=self.orders, order_lines=self.order_lines,
