@@ -288,3 +288,14 @@ def feed_stream_order_status(spark: SparkSession, folder: str, work: str | None
 def feed_stream_line_revenue_by_day(spark: SparkSession, folder: str, work: str | None = None) -> DataFrame:
     from feedmart.streaming.jobs import feed_stream_line_revenue_by_day as build
     return build(spark, folder, _out(spark, folder, "feed_stream_line_revenue_by_day", work))
+
+
+# -- reports beyond the marts ----------------------------------------------
+def status_transition_counts(spark: SparkSession, folder: str) -> DataFrame:
+    from feedmart.plans.history import status_transition_counts as build
+    return build(_resolver(spark, folder))
+
+
+def late_arriving_rows(spark: SparkSession, folder: str) -> DataFrame:
+    from feedmart.plans.feed_tail import late_arriving_rows as build
+    return build(load_feed(spark, folder))

@@ -94,9 +94,7 @@ def status_distribution_by_cutoff(r: FeedResolver, days: int = 28) -> DataFrame:
     status_rows = daily.select("order_id", "d", F.col("__s.status").alias("status"),
                                ops.zero_money().alias("delta"))
     # Totals: line values by the line's local commit day (lines of visible orders).
-    lines = r.feed["order_lines"].where(F.col("committed_at") < r.T).select(
-        "order_line_id", local_date("committed_at", zone).alias("d"))
-    valued = r.order_lines.select("order_line_id", "order_id", "net_eur").join(lines, "order_line_id", "inner")
+    valued = r.lines_valued.select("order_id", "net_eur", local_date("committed_at", zone).alias("d"))
     visible = r.visible_orders.select("order_id")
     line_rows = (valued.join(visible, "order_id", "left_semi").groupBy("order_id", "d")
                  .agg(F.coalesce(F.sum("net_eur"), ops.zero_money()).alias("delta"))
@@ -126,3 +124,17 @@ def _cutoff_local_date(r: FeedResolver) -> dt.date:
     instant = dt.datetime.fromtimestamp(r.feed.as_of_micros / 1_000_000, tz=dt.timezone.utc)
     local = instant.astimezone(ZoneInfo(r.policy.zone))
     return local.date() if local.time() == dt.time(0) else local.date() + dt.timedelta(days=1)
+
+
+def status_transition_counts(r: FeedResolver) -> DataFrame:
+    """How orders move between statuses: from_status, to_status, transitions, orders.
+
+    Consecutive replay rows of an order whose status differs form a
+    transition; an order's first status counts as a transition from NULL.
+    """
+    rep = replay_instants(r)
+    w = Window.partitionBy("order_id").orderBy("at")
+    moves = rep.select("order_id", F.lag("status").over(w).alias("from_status"), F.col("status").alias("to_status"))
+    changed = moves.where(~F.col("from_status").eqNullSafe(F.col("to_status")))
+    return changed.groupBy("from_status", "to_status").agg(
+        F.count(F.lit(1)).alias("transitions"), F.countDistinct("order_id").alias("orders"))

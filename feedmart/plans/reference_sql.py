@@ -523,6 +523,16 @@ SELECT a.order_id, a.seq, count(*) AS application_count FROM order_promo_applica
 WHERE a.applied_at < m.as_of_utc AND (a.removed_at IS NULL OR a.removed_at >= m.as_of_utc)
 GROUP BY a.order_id, a.seq HAVING count(*) >= 2"""
 
+LATE_ARRIVING_ROWS_SQL = " UNION ALL ".join(
+    f"""SELECT '{t}' AS table_name, count(*) AS rows_total, count(*) FILTER (WHERE x.{c} >= m.as_of_utc) AS rows_late,
+       min(x.{c}) FILTER (WHERE x.{c} >= m.as_of_utc) AT TIME ZONE 'UTC' AS first_late_at,
+       max(x.{c}) FILTER (WHERE x.{c} >= m.as_of_utc) AT TIME ZONE 'UTC' AS last_late_at
+FROM {t} x, extract_meta m"""
+    for t, c in (("customer_versions", "valid_from"), ("customer_status_events", "committed_at"),
+                 ("shop_orders", "committed_at"), ("order_lines", "committed_at"),
+                 ("payment_events", "committed_at"), ("order_lifecycle_events", "committed_at"),
+                 ("order_promo_applications", "applied_at"), ("shipments", "committed_at")))
+
 # Query name -> reference SQL.
 REFERENCE_SQL: dict[str, str] = {
     "stg_customers": STG_CUSTOMERS_SQL,
@@ -598,4 +608,5 @@ REFERENCE_SQL: dict[str, str] = {
     "audit_fulfilled_yet_cancelled": AUDIT_FULFILLED_YET_CANCELLED_SQL,
     "audit_refund_over_cancel": AUDIT_REFUND_OVER_CANCEL_SQL,
     "audit_promo_seq_tie": AUDIT_PROMO_SEQ_TIE_SQL,
+    "late_arriving_rows": LATE_ARRIVING_ROWS_SQL,
 }

@@ -76,16 +76,21 @@ class FeedResolver:
 
     # -- facts ------------------------------------------------------------
     @cached_property
-    def order_lines(self) -> DataFrame:
-        """Visible lines of known orders and currencies, valued at the order's fixing."""
-        lines = self.feed["order_lines"].where(F.col("committed_at") < self.T).drop("committed_at")
+    def lines_valued(self) -> DataFrame:
+        """Visible lines of known orders and currencies, valued at the order's fixing; commit instant kept."""
+        lines = self.feed["order_lines"].where(F.col("committed_at") < self.T)
         placed = self.feed["shop_orders"].select("order_id", F.col("committed_at").alias("__placed"))
         joined = lines.join(placed, "order_id", "inner")
         valued = self.rates.attach(joined, "currency", self.fx_day(F.col("__placed")))
         value_minor = F.col("unit_price_minor") * F.col("quantity") - F.col("discount_minor")
         return valued.select(
             "order_line_id", "order_id", "sku", "quantity", "unit_price_minor", "discount_minor", "currency",
-            minor_to_eur(value_minor, F.col("exponent"), F.col("rate"), self.policy.money_rounding).alias("net_eur"))
+            minor_to_eur(value_minor, F.col("exponent"), F.col("rate"), self.policy.money_rounding).alias("net_eur"),
+            "committed_at")
+
+    @cached_property
+    def order_lines(self) -> DataFrame:
+        return self.lines_valued.drop("committed_at")
 
     @cached_property
     def payments_all(self) -> DataFrame:

@@ -43,3 +43,11 @@ def test_rule_impact_reaches_promo_mart(spark):
     assert rows["mart_promo_performance"]["changed"]
     assert not rows["mart_fx_exposure"]["changed"]
     assert not rows["mart_daily_revenue"]["changed"]
+
+
+def test_audit_summary_counts_each_audit(spark):
+    folder = data("sf0.001")
+    summary = {r["audit"]: r["matches"] for r in jobs.edge_case_audit_summary(spark, folder).collect()}
+    assert len(summary) == 22
+    for name, matches in summary.items():
+        assert getattr(jobs, name)(spark, folder).count() == matches, name

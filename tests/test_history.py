@@ -36,3 +36,18 @@ def test_distribution_equals_rebuild_at_each_checked_cutoff(spark):
         want = Counter((r["status"], r["order_count"], r["total_eur"]) for r in direct.collect())
         assert by_day[day] == want, day
     assert days[-1] == dt.date(2026, 2, 1)
+
+
+def test_transition_counts_match_brute_force(spark):
+    folder = data("sf0.001")
+    rows = sorted(jobs.order_status_replay(spark, folder).collect(), key=lambda r: (r["order_id"], r["event_at"]))
+    moves, orders, prev = Counter(), {}, {}
+    for r in rows:
+        before = prev.get(r["order_id"])
+        if before != r["status"]:
+            moves[(before, r["status"])] += 1
+            orders.setdefault((before, r["status"]), set()).add(r["order_id"])
+        prev[r["order_id"]] = r["status"]
+    got = {(r["from_status"], r["to_status"]): (r["transitions"], r["orders"])
+           for r in jobs.status_transition_counts(spark, folder).collect()}
+    assert got == {k: (v, len(orders[k])) for k, v in moves.items()}
