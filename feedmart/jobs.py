@@ -299,3 +299,52 @@ def status_transition_counts(spark: SparkSession, folder: str) -> DataFrame:
 def late_arriving_rows(spark: SparkSession, folder: str) -> DataFrame:
     from feedmart.plans.feed_tail import late_arriving_rows as build
     return build(load_feed(spark, folder))
+
+
+# -- further intermediate models and staging projections --------------------
+active_customers = _model(I.active_customers)
+customer_order_summary = _model(I.customer_order_summary)
+customer_recency_frequency = _model(I.customer_recency_frequency)
+customer_first_order = _model(I.customer_first_order)
+customer_cohort_assignment = _model(I.customer_cohort_assignment)
+cohort_order_retention = _model(I.cohort_order_retention)
+duplicate_account_clusters = _model(I.duplicate_account_clusters)
+duplicate_order_mapping = _model(I.duplicate_order_mapping)
+daily_order_aggregates = _model(I.daily_order_aggregates)
+orders_by_region = _model(I.orders_by_region)
+order_line_revenue = _model(I.order_line_revenue)
+products_catalog = _model(I.products_catalog)
+product_line_sales = _model(I.product_line_sales)
+payment_captures = _model(I.payment_captures)
+payment_refunds = _model(I.payment_refunds)
+daily_payments = _model(I.daily_payments)
+order_promos_effective = _model(I.order_promos_effective)
+promo_performance_summary = _model(I.promo_performance_summary)
+promo_discount_rollup = _model(I.promo_discount_rollup)
+order_shipping_status = _model(I.order_shipping_status)
+shipping_performance_summary = _model(I.shipping_performance_summary)
+
+
+def stg_products(spark: SparkSession, folder: str) -> DataFrame:
+    return _resolver(spark, folder).products
+
+
+def stg_fx_rates(spark: SparkSession, folder: str) -> DataFrame:
+    return _resolver(spark, folder).fx_rates
+
+
+def _snapshot_table(name: str):
+    def job(spark: SparkSession, folder: str) -> DataFrame:
+        from feedmart.plans.snapshot import rebuild_snapshot
+        return rebuild_snapshot(_resolver(spark, folder))[name]
+    job.__name__ = f"op_{name}"
+    job.__doc__ = f"The operational snapshot's {name} table as of the cutoff."
+    return job
+
+
+op_order_lines = _snapshot_table("order_lines")
+op_payments = _snapshot_table("payments")
+op_order_lifecycle = _snapshot_table("order_lifecycle")
+op_promo_applications = _snapshot_table("promo_applications")
+op_products = _snapshot_table("products")
+op_fx_rates = _snapshot_table("fx_rates")

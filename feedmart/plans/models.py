@@ -244,3 +244,125 @@ def distinct_buyers_by_day_approx(s: Staging, lg_config_k: int = 14) -> DataFram
     sketch = F.hll_sketch_agg("customer_id", lg_config_k)
     return (s.orders.groupBy(F.col("placed_at").cast("date").alias("day"))
             .agg(F.hll_sketch_estimate(sketch).cast("double").alias("approx_buyers")))
+
+
+# -- further intermediate models ---------------------------------------------
+def customer_recency_frequency(s: Staging, guest_id: int = 0) -> DataFrame:
+    """Every active customer with orders, spend, first and last placement (0 and 0.00 without orders)."""
+    summary = customer_order_summary(s, guest_id)
+    out = active_customers(s, guest_id).select("customer_id").join(summary, "customer_id", "left")
+    return out.select("customer_id", F.coalesce("order_count", F.lit(0)).cast("bigint").alias("order_count"),
+                      F.coalesce("lifetime_spend_eur", F.lit(0).cast(MONEY)).cast(MONEY).alias("lifetime_spend_eur"),
+                      "first_order_at", "last_order_at")
+
+
+def customer_first_order(s: Staging, guest_id: int = 0) -> DataFrame:
+    """Each customer's first order by local time, then order_id."""
+    return first_orders(s, guest_id).select("customer_id", "order_id", "placed_at", "total_eur")
+
+
+def customer_cohort_assignment(s: Staging, guest_id: int = 0) -> DataFrame:
+    """Each customer's cohort: the first day of the month of the first order."""
+    return first_orders(s, guest_id).select("customer_id", "cohort_month")
+
+
+def cohort_order_retention(s: Staging, guest_id: int = 0) -> DataFrame:
+    """Every order of a non-guest customer tagged with the customer's cohort."""
+    cohorts = customer_cohort_assignment(s, guest_id)
+    return (s.orders.where(F.col("customer_id") != guest_id).join(cohorts, "customer_id", "inner")
+            .select("order_id", "customer_id", "cohort_month", "placed_at", "total_eur"))
+
+
+def duplicate_account_clusters(s: Staging, guest_id: int = 0) -> DataFrame:
+    """Canonical customers grouped by trimmed, lower-cased email: cluster_key, account_count, lowest_id."""
+    return (active_customers(s, guest_id).groupBy(F.trim(F.lower("email")).alias("cluster_key"))
+            .agg(F.count(F.lit(1)).alias("account_count"), F.min("customer_id").alias("lowest_id")))
+
+
+def duplicate_order_mapping(s: Staging, guest_id: int = 0) -> DataFrame:
+    """For clusters of two or more accounts: orders and revenue of the lowest id."""
+    clusters = duplicate_account_clusters(s, guest_id).where(F.col("account_count") >= 2)
+    per_cust = per_customer_orders(s).withColumnRenamed("customer_id", "lowest_id")
+    return clusters.join(per_cust, "lowest_id", "inner").select(
+        "cluster_key", "account_count", "lowest_id", "order_count", F.col("spend_eur").alias("revenue_eur"))
+
+
+def daily_order_aggregates(s: Staging) -> DataFrame:
+    """Orders and order value per local order day."""
+    return (s.orders.groupBy(F.col("placed_at").cast("date").alias("day"))
+            .agg(F.count(F.lit(1)).alias("order_count"), F.sum("total_eur").cast(MONEY).alias("total_eur")))
+
+
+def orders_by_region(s: Staging) -> DataFrame:
+    """Every visible order with its customer's current region, 'UNKNOWN' when none."""
+    cust = s.customers.select("customer_id", "region")
+    return (s.orders.join(cust, "customer_id", "left")
+            .select(_label("region").alias("region"), "order_id", "total_eur"))
+
+
+def order_line_revenue(s: Staging) -> DataFrame:
+    """Lines of visible orders with the order's local day."""
+    return line_revenue(s).select("order_line_id", "order_id", "day", "sku", "quantity", "currency", "net_eur")
+
+
+def products_catalog(s: Staging) -> DataFrame:
+    return s.products.select("sku", "name", "category")
+
+
+def product_line_sales(s: Staging) -> DataFrame:
+    """Every visible line with the product's name and category; unknown SKUs kept with NULLs."""
+    return s.order_lines.join(s.products, "sku", "left").select(
+        "order_line_id", "order_id", "sku", "name", "category", "quantity", "net_eur")
+
+
+def payment_captures(s: Staging) -> DataFrame:
+    return order_payment_flows(s).where(F.col("kind") == "capture")
+
+
+def payment_refunds(s: Staging) -> DataFrame:
+    return order_payment_flows(s).where(F.col("kind") == "refund")
+
+
+def daily_payments(s: Staging) -> DataFrame:
+    """Captured and refunded EUR per local order day (other kinds add 0)."""
+    zero = F.lit(0).cast(MONEY)
+    cap = F.when(F.col("kind") == "capture", F.col("amount_eur")).otherwise(zero)
+    ref = F.when(F.col("kind") == "refund", F.col("amount_eur")).otherwise(zero)
+    per_order = s.payments.groupBy("order_id").agg(F.sum(cap).alias("c"), F.sum(ref).alias("r"))
+    days = s.orders.select("order_id", F.col("placed_at").cast("date").alias("day"))
+    return (per_order.join(days, "order_id", "inner").groupBy("day")
+            .agg(F.sum("c").cast(MONEY).alias("captured_eur"), F.sum("r").cast(MONEY).alias("refunded_eur")))
+
+
+def order_promos_effective(s: Staging) -> DataFrame:
+    """Applications with ``is_active``: not removed as of the cutoff."""
+    return s.promo_applications.select("order_id", "seq", "promo_code", "applied_at", "removed_at",
+                                       F.col("removed_at").isNull().alias("is_active"))
+
+
+def promo_performance_summary(s: Staging) -> DataFrame:
+    """Per code: distinct orders it was applied to and applications still in force."""
+    per_order = (s.promo_applications.groupBy("promo_code", "order_id")
+                 .agg(F.count_if(F.col("removed_at").isNull()).alias("active")))
+    return per_order.groupBy("promo_code").agg(
+        F.count(F.lit(1)).alias("total_applications"), F.sum("active").cast("bigint").alias("active_applications"))
+
+
+def promo_discount_rollup(s: Staging) -> DataFrame:
+    """Orders and order value per winning promo code."""
+    return (s.orders.where(F.col("promo_id").isNotNull()).groupBy(F.col("promo_id").alias("promo_code"))
+            .agg(F.count(F.lit(1)).alias("order_count"), F.sum("total_eur").cast(MONEY).alias("revenue_eur")))
+
+
+def order_shipping_status(s: Staging) -> DataFrame:
+    """Every visible order with its first valid shipment, whatever its status."""
+    return s.orders.join(s.shipments, "order_id", "left").select(
+        "order_id", "customer_id", "placed_at", "status", "shipped_at",
+        F.col("shipped_at").isNotNull().alias("is_shipped"))
+
+
+def shipping_performance_summary(s: Staging) -> DataFrame:
+    """Lead time per order with the customer's segment ('UNKNOWN' when none)."""
+    return shipping_lead_time_by_order(s).join(segment_of(s), "customer_id", "left").select(
+        "order_id", F.coalesce("segment", F.lit(UNKNOWN)).alias("segment"), "placed_at", "shipped_at",
+        "is_shipped", "lead_time_hours")
