@@ -26,6 +26,22 @@ def _label(col: str) -> Column:
     return F.coalesce(F.col(col), F.lit(UNKNOWN))
 
 
+def with_customer(orders: DataFrame, customers: DataFrame, cols: tuple[str, ...], guest_id: int = 0) -> DataFrame:
+    """Left-join customer attributes to row-level orders, keeping the guest key out of the shuffle.
+
+    Guest checkouts share one customer id, often the largest single key. Those
+    orders take the guest row by broadcast (the staging adds exactly one guest
+    row), the rest meet the customer table in a regular join; the two parts
+    are unioned. Columns: the order columns plus ``cols``.
+    """
+    dim = customers.select("customer_id", *cols)
+    guest_row = F.broadcast(dim.where(F.col("customer_id") == guest_id))
+    guests = orders.where(F.col("customer_id") == guest_id).join(guest_row, "customer_id", "left")
+    others = (orders.where(F.col("customer_id").isNull() | (F.col("customer_id") != guest_id))
+              .join(dim.where(F.col("customer_id") != guest_id), "customer_id", "left"))
+    return others.unionByName(guests)
+
+
 def order_days(s: Staging) -> DataFrame:
     """order_id, customer_id, placed_at, day, total_eur of every visible order."""
     return s.orders.select("order_id", "customer_id", "placed_at",
@@ -37,16 +53,15 @@ def active_customers(s: Staging, guest_id: int = 0) -> DataFrame:
     return s.customers.where(F.col("customer_id") != guest_id)
 
 
-def orders_enriched(s: Staging) -> DataFrame:
+def orders_enriched(s: Staging, guest_id: int = 0) -> DataFrame:
     """Visible orders with the current segment and region of their customer (no label)."""
-    cust = s.customers.select("customer_id", "segment", "region")
-    return s.orders.join(cust, "customer_id", "left").select(
+    return with_customer(s.orders, s.customers, ("segment", "region"), guest_id).select(
         "order_id", "customer_id", "segment", "region", "placed_at", "total_eur", "status", "promo_id")
 
 
-def orders_by_segment(s: Staging) -> DataFrame:
-    cust = s.customers.select("customer_id", "segment")
-    return (s.orders.join(cust, "customer_id", "left")
+def orders_by_segment(s: Staging, guest_id: int = 0) -> DataFrame:
+    """Every visible order with its customer's current segment, 'UNKNOWN' when none."""
+    return (with_customer(s.orders, s.customers, ("segment",), guest_id)
             .select(_label("segment").alias("segment"), "order_id", "total_eur"))
 
 
@@ -100,13 +115,18 @@ def cohort_retention_by_month(s: Staging, guest_id: int = 0) -> DataFrame:
 
 
 def guest_order_classification(s: Staging, guest_id: int = 0) -> DataFrame:
+    """Flags per order: unmatched guest (the guest id) or attributed to a positive id that is not active.
+
+    Guest orders need no lookup; only the others meet the customer table.
+    """
     known = active_customers(s, guest_id).select("customer_id", F.lit(True).alias("__known"))
-    out = s.orders.join(known, "customer_id", "left")
-    return out.select(
-        "order_id", "customer_id",
-        (F.col("customer_id") == guest_id).alias("is_unmatched_guest"),
-        ((F.col("customer_id") > guest_id) & F.col("__known").isNull()).alias("is_guest_attributed"),
-        "total_eur")
+    guests = s.orders.where(F.col("customer_id") == guest_id).select(
+        "order_id", "customer_id", F.lit(True).alias("is_unmatched_guest"),
+        F.lit(False).alias("is_guest_attributed"), "total_eur")
+    others = s.orders.where(F.col("customer_id") != guest_id).join(known, "customer_id", "left").select(
+        "order_id", "customer_id", F.lit(False).alias("is_unmatched_guest"),
+        ((F.col("customer_id") > guest_id) & F.col("__known").isNull()).alias("is_guest_attributed"), "total_eur")
+    return others.unionByName(guests)
 
 
 def order_lifecycle_summary(s: Staging) -> DataFrame:
@@ -217,14 +237,14 @@ def segment_of(s: Staging) -> DataFrame:
     return s.customers.select("customer_id", _label("segment").alias("segment"))
 
 
-def shipping_lead_time_percentiles(s: Staging, accuracy: int = 10_000) -> DataFrame:
+def shipping_lead_time_percentiles(s: Staging, guest_id: int = 0, accuracy: int = 10_000) -> DataFrame:
     """Approximate 50th, 90th and 99th percentile of lead hours per segment (shipped orders).
 
     ``percentile_approx`` keeps a bounded sketch per group and merges sketches
     across partitions; its rank error is at most n / ``accuracy``.
     """
     lead = shipping_lead_time_by_order(s).where(F.col("is_shipped"))
-    labelled = lead.join(segment_of(s), "customer_id", "left").select(
+    labelled = with_customer(lead, s.customers, ("segment",), guest_id).select(
         F.coalesce("segment", F.lit(UNKNOWN)).alias("segment"), "lead_time_hours")
     q = F.percentile_approx("lead_time_hours", [0.5, 0.9, 0.99], accuracy)
     return labelled.groupBy("segment").agg(F.count(F.lit(1)).alias("shipped_count"), q.alias("__q")).select(
@@ -293,10 +313,9 @@ def daily_order_aggregates(s: Staging) -> DataFrame:
             .agg(F.count(F.lit(1)).alias("order_count"), F.sum("total_eur").cast(MONEY).alias("total_eur")))
 
 
-def orders_by_region(s: Staging) -> DataFrame:
+def orders_by_region(s: Staging, guest_id: int = 0) -> DataFrame:
     """Every visible order with its customer's current region, 'UNKNOWN' when none."""
-    cust = s.customers.select("customer_id", "region")
-    return (s.orders.join(cust, "customer_id", "left")
+    return (with_customer(s.orders, s.customers, ("region",), guest_id)
             .select(_label("region").alias("region"), "order_id", "total_eur"))
 
 
@@ -361,8 +380,8 @@ def order_shipping_status(s: Staging) -> DataFrame:
         F.col("shipped_at").isNotNull().alias("is_shipped"))
 
 
-def shipping_performance_summary(s: Staging) -> DataFrame:
+def shipping_performance_summary(s: Staging, guest_id: int = 0) -> DataFrame:
     """Lead time per order with the customer's segment ('UNKNOWN' when none)."""
-    return shipping_lead_time_by_order(s).join(segment_of(s), "customer_id", "left").select(
+    return with_customer(shipping_lead_time_by_order(s), s.customers, ("segment",), guest_id).select(
         "order_id", F.coalesce("segment", F.lit(UNKNOWN)).alias("segment"), "placed_at", "shipped_at",
         "is_shipped", "lead_time_hours")
