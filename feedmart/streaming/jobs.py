@@ -1,12 +1,15 @@
-"""Two order-grain results maintained from the feed read as streams.
+"""Two order-grain results maintained continuously from the feed read as streams.
 
 * ``feed_stream_order_status``: orders, payments, lifecycle events and account
-  status events stream in; currencies and fixings are static. The settled
-  state at any time is the order status over what has landed, and once every
-  stream is drained it equals the batch status at the cutoff.
-* ``feed_stream_line_revenue_by_day``: orders and lines stream in; a line may
-  arrive before or long after its order, so lines are matched against the
-  landed orders whenever the result is read.
+  status events arrive as one unioned stream; currencies and fixings are
+  static. Each micro-batch lands its rows and recomputes the status of the
+  orders it touches (orders named by its rows, and orders of accounts deleted
+  in it) from everything landed so far; only those rows of the status table
+  are replaced. Once every stream is drained the table equals the batch
+  status at the cutoff.
+* ``feed_stream_line_revenue_by_day``: orders and lines arrive as one stream;
+  a line may come before or long after its order. Each micro-batch
+  recomputes only the local order days it touches.
 """
 
 from __future__ import annotations
@@ -14,38 +17,65 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from feedmart.plans import models
 from feedmart.plans.staging import FeedResolver
 from feedmart.sources.feed import Feed, load_feed
-from feedmart.streaming.landing import land, landed
+from feedmart.streaming import maintained
+from feedmart.streaming.landing import land_batch, landed, run_stream
 
 STATUS_STREAMS = ("shop_orders", "payment_events", "order_lifecycle_events", "customer_status_events")
 LINE_STREAMS = ("shop_orders", "order_lines")
+STATUS_SCHEMA = "order_id bigint, captured_eur decimal(18,2), refunded_eur decimal(18,2), status string"
+DAY_SCHEMA = "day date, net_revenue_eur decimal(18,2), order_count bigint"
 
 
-def _land_all(feed: Feed, folder: str, names, store: str, checkpoint: str) -> Feed:
-    spark = feed.spark
-    for name in names:
-        land(spark, folder, name, F.col("committed_at") < feed.T, store, checkpoint)
-    tables = feed.tables.replaced(**{name: landed(spark, store, name) for name in names})
-    return Feed(spark, tables, feed.as_of_micros, feed.policy)
+def _landed_feed(static: Feed, store: str, names) -> Feed:
+    spark = static.spark
+    tables = static.tables.replaced(**{n: landed(spark, store, n, names) for n in names})
+    return Feed(spark, tables, static.as_of_micros, static.policy)
+
+
+def _visible(feed: Feed):
+    """Rows committed before the cutoff; status events, orders, payments and lifecycle all carry committed_at."""
+    return F.col("committed_at") < feed.T
 
 
 def feed_stream_order_status(spark: SparkSession, folder: str, work: str) -> DataFrame:
-    """order_id, captured_eur, refunded_eur, status from the streamed feed."""
+    """order_id, captured_eur, refunded_eur, status, maintained from the streamed feed."""
     static = load_feed(spark, folder, tables=("currencies", "fx_daily", *STATUS_STREAMS))
-    feed = _land_all(static, folder, STATUS_STREAMS, f"{work}/store", f"{work}/checkpoints")
-    return FeedResolver(feed).order_status.select("order_id", "captured_eur", "refunded_eur", "status")
+    store, table = f"{work}/store", f"{work}/status"
+
+    def on_batch(batch: DataFrame, batch_id: int) -> None:
+        land_batch(batch, batch_id, store)
+        feed = _landed_feed(static, store, STATUS_STREAMS)
+        touched = batch.where(F.col("source") != "customer_status_events").select("order_id")
+        deleted = (batch.where((F.col("source") == "customer_status_events") & (F.col("event_type") == "deleted"))
+                   .select("customer_id").distinct())
+        of_deleted = feed["shop_orders"].join(deleted, "customer_id", "left_semi").select("order_id")
+        affected = touched.unionByName(of_deleted).where(F.col("order_id").isNotNull()).distinct()
+        fresh = (FeedResolver(feed).order_status.join(affected, "order_id", "left_semi")
+                 .select("order_id", "captured_eur", "refunded_eur", "status"))
+        maintained.apply_batch(spark, table, batch_id, ["order_id"], affected, fresh, STATUS_SCHEMA)
+
+    run_stream(spark, folder, STATUS_STREAMS, _visible(static), f"{work}/checkpoint", on_batch)
+    return maintained.current(spark, table, STATUS_SCHEMA)
 
 
 def feed_stream_line_revenue_by_day(spark: SparkSession, folder: str, work: str) -> DataFrame:
-    """day, net_revenue_eur, order_count from streamed orders and lines."""
+    """day, net_revenue_eur, order_count, maintained from streamed orders and lines."""
     static = load_feed(spark, folder, tables=("currencies", "fx_daily", *LINE_STREAMS))
-    feed = _land_all(static, folder, LINE_STREAMS, f"{work}/store", f"{work}/checkpoints")
-    r = FeedResolver(feed)
-    # Only placement time and lines matter here; status and identity are not needed.
-    days = r.visible_orders.select("order_id", r.local("committed_at").cast("date").alias("day"))
-    per_order = r.order_lines.groupBy("order_id").agg(F.sum("net_eur").alias("net"))
-    return (per_order.join(days, "order_id", "inner").groupBy("day")
-            .agg(F.sum("net").cast("decimal(18,2)").alias("net_revenue_eur"),
-                 F.count(F.lit(1)).alias("order_count")))
+    store, table = f"{work}/store", f"{work}/by_day"
+
+    def on_batch(batch: DataFrame, batch_id: int) -> None:
+        land_batch(batch, batch_id, store)
+        r = FeedResolver(_landed_feed(static, store, LINE_STREAMS))
+        days = r.visible_orders.select("order_id", r.local("committed_at").cast("date").alias("day"))
+        touched = batch.select("order_id").distinct()
+        affected = days.join(touched, "order_id", "left_semi").select("day").distinct()
+        per_order = (r.order_lines.groupBy("order_id").agg(F.sum("net_eur").alias("net"))
+                     .join(days.join(affected, "day", "left_semi"), "order_id", "inner"))
+        fresh = per_order.groupBy("day").agg(F.sum("net").cast("decimal(18,2)").alias("net_revenue_eur"),
+                                             F.count(F.lit(1)).alias("order_count"))
+        maintained.apply_batch(spark, table, batch_id, ["day"], affected, fresh, DAY_SCHEMA)
+
+    run_stream(spark, folder, LINE_STREAMS, _visible(static), f"{work}/checkpoint", on_batch)
+    return maintained.current(spark, table, DAY_SCHEMA)

@@ -1,17 +1,20 @@
-"""Landing feed tables read as streams.
-
-Each event table is read with Structured Streaming in arrival order (file by
-file) and every micro-batch lands its rows committed before the cutoff in an
-append-only store, one folder per batch id. The query's checkpoint records
-which files were consumed; a batch replayed after a failure overwrites its
-own folder, so a restart neither loses nor repeats rows. Rows committed at or
-after the cutoff are dropped as they arrive.
+"""Reading feed tables as one stream and landing it.
+
+Several event tables are read with Structured Streaming in arrival order
+(file by file), normalised to one wide event schema with a ``source`` column
+and unioned, so a single query (and a single checkpoint) tracks the progress
+of all of them. Every micro-batch lands its rows committed before the cutoff
+under its own batch id; a batch replayed after a failure overwrites its own
+folder, so a restart neither loses nor repeats rows.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable, Sequence
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from feedmart.sources.schemas import FEED_SCHEMAS
 
@@ -19,7 +22,7 @@ from feedmart.sources.schemas import FEED_SCHEMAS
 def stream_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """A streaming DataFrame over ``<folder>/<name>.parquet`` (a single file or a directory of files)."""
     path = f"{folder.rstrip('/')}/{name}.parquet"
-    files = spark.read.parquet(path).inputFiles()
+    files = spark.read.schema(FEED_SCHEMAS[name]).parquet(path).inputFiles()
     single = len(files) == 1 and files[0].rstrip("/").endswith(f"/{name}.parquet")
     reader = spark.readStream.schema(FEED_SCHEMAS[name]).option("maxFilesPerTrigger", 1)
     if single:
@@ -27,21 +30,52 @@ def stream_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return reader.parquet(path)
 
 
-def land(spark: SparkSession, folder: str, name: str, visible: Column, store: str, checkpoint: str) -> None:
-    """Run one table's stream until all available input is consumed."""
-    def sink(batch: DataFrame, batch_id: int) -> None:
-        batch.where(visible).write.mode("overwrite").parquet(f"{store}/{name}/batch={batch_id}")
+def event_schema(names: Sequence[str]) -> T.StructType:
+    """The union of the tables' columns (first type wins) plus ``source``."""
+    fields: dict[str, T.DataType] = {}
+    for n in names:
+        for f in FEED_SCHEMAS[n].fields:
+            fields.setdefault(f.name, f.dataType)
+    return T.StructType([T.StructField("source", T.StringType()),
+                         *[T.StructField(k, v) for k, v in fields.items()]])
+
+
+def event_stream(spark: SparkSession, folder: str, names: Sequence[str]) -> DataFrame:
+    """All named tables as one stream of normalised events."""
+    schema = event_schema(names)
+    parts = []
+    for n in names:
+        cols = set(FEED_SCHEMAS[n].fieldNames())
+        s = stream_table(spark, folder, n)
+        parts.append(s.select(F.lit(n).alias("source"),
+                              *[(F.col(f.name) if f.name in cols else F.lit(None).cast(f.dataType)).alias(f.name)
+                                for f in schema.fields[1:]]))
+    out = parts[0]
+    for p in parts[1:]:
+        out = out.unionByName(p)
+    return out
 
-    query = (stream_table(spark, folder, name).writeStream.foreachBatch(sink)
-             .option("checkpointLocation", f"{checkpoint}/{name}")
-             .trigger(availableNow=True).start())
-    query.awaitTermination()
 
+def land_batch(batch: DataFrame, batch_id: int, store: str) -> None:
+    """Write one micro-batch under ``batch=<id>``, one folder per source table."""
+    batch.write.mode("overwrite").partitionBy("source").parquet(f"{store}/batch={batch_id}")
 
-def landed(spark: SparkSession, store: str, name: str) -> DataFrame:
-    """The rows landed so far for one table (empty before the first batch)."""
+
+def landed(spark: SparkSession, store: str, name: str, names: Sequence[str]) -> DataFrame:
+    """The rows of one table landed so far (empty before the first batch)."""
     schema = FEED_SCHEMAS[name]
+    full = T.StructType([*event_schema(names).fields[1:], T.StructField("batch", T.LongType()),
+                         T.StructField("source", T.StringType())])
     try:
-        return spark.read.schema(schema).parquet(f"{store}/{name}").select(*schema.fieldNames())
+        rows = spark.read.schema(full).parquet(store)
     except Exception:
         return spark.createDataFrame([], schema)
+    return rows.where(F.col("source") == name).select(*schema.fieldNames())
+
+
+def run_stream(spark: SparkSession, folder: str, names: Sequence[str], visible: Column, checkpoint: str,
+               on_batch: Callable[[DataFrame, int], None]) -> None:
+    """Run the unioned stream until all available input is consumed, calling ``on_batch`` per micro-batch."""
+    query = (event_stream(spark, folder, names).where(visible).writeStream.foreachBatch(on_batch)
+             .option("checkpointLocation", checkpoint).trigger(availableNow=True).start())
+    query.awaitTermination()

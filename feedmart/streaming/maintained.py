@@ -1,0 +1,43 @@
+"""A result table maintained by replacing the rows of affected keys.
+
+The table lives in versions ``v<n>`` with a commit log ``_log`` (batch id,
+version). Applying a micro-batch writes ``v<n+1>`` = the previous version
+without the affected keys, plus their recomputed rows, and then appends the
+log row, which is the commit. A batch already in the log is skipped, so a
+replayed batch is never applied twice; a failure before the log append
+leaves an uncommitted folder that the replay overwrites.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.utils import AnalysisException
+
+
+def _log(spark: SparkSession, table: str) -> list[tuple[int, int]]:
+    try:
+        rows = spark.read.parquet(f"{table}/_log").collect()
+    except AnalysisException:
+        return []
+    return sorted((int(r["version"]), int(r["batch_id"])) for r in rows)
+
+
+def current(spark: SparkSession, table: str, schema: str) -> DataFrame:
+    log = _log(spark, table)
+    if not log:
+        return spark.createDataFrame([], schema)
+    return spark.read.schema(schema).parquet(f"{table}/v{log[-1][0]}")
+
+
+def apply_batch(spark: SparkSession, table: str, batch_id: int, keys: list[str], affected: DataFrame,
+                fresh: DataFrame, schema: str) -> None:
+    """Replace the rows of ``affected`` keys with ``fresh`` rows, once per batch id."""
+    log = _log(spark, table)
+    if any(b == batch_id for _, b in log):
+        return
+    version = (log[-1][0] + 1) if log else 1
+    old = current(spark, table, schema)
+    new = old.join(affected.select(*keys).distinct(), keys, "left_anti").unionByName(fresh)
+    new.write.mode("overwrite").parquet(f"{table}/v{version}")
+    spark.createDataFrame([(version, batch_id)], "version int, batch_id long").coalesce(1) \
+        .write.mode("append").parquet(f"{table}/_log")
