@@ -34,6 +34,8 @@ def feed_fingerprint(spark: SparkSession, folder: str) -> DataFrame:
 def feed_contract_audit(spark: SparkSession, folder: str) -> DataFrame:
     """table_name, rule, column_name, violations for every not-null, key and domain rule.
 
+    A NULL breaks only the not-null rule; the domain rule counts values outside the domain.
+
     Each table's not-null and domain counts come from one aggregate; a key
     rule adds one grouping by the key (rows minus distinct key values).
     """
@@ -43,7 +45,7 @@ def feed_contract_audit(spark: SparkSession, folder: str) -> DataFrame:
         required = [c for c in df.columns if c not in FEED_NULLABLE.get(name, frozenset())]
         domains = [(c, vals) for (t, c), vals in FEED_DOMAINS.items() if t == name]
         aggs = [F.count_if(F.col(c).isNull()).alias(f"nn_{c}") for c in required]
-        aggs += [F.count_if(F.col(c).isNull() | ~F.col(c).isin(*vals)).alias(f"dom_{c}") for c, vals in domains]
+        aggs += [F.count_if(F.col(c).isNotNull() & ~F.col(c).isin(*vals)).alias(f"dom_{c}") for c, vals in domains]
         rows = [F.struct(F.lit("not_null").alias("rule"), F.lit(c).alias("column_name"),
                          F.col(f"nn_{c}").alias("violations")) for c in required]
         rows += [F.struct(F.lit("enum").alias("rule"), F.lit(c).alias("column_name"),

@@ -51,3 +51,15 @@ def test_audit_summary_counts_each_audit(spark):
     assert len(summary) == 22
     for name, matches in summary.items():
         assert getattr(jobs, name)(spark, folder).count() == matches, name
+
+
+def test_marts_from_a_written_legacy_extract(spark, workdir):
+    from feedmart.operators.parity import parity_report
+    from feedmart.plans import builds
+    folder = data("sf0.001")
+    jobs.build_marts_via_snapshot(spark, folder, f"{workdir}/via")
+    jobs.build_marts_from_feed(spark, folder, f"{workdir}/direct")
+    builds.build_marts_from_legacy_extract(spark, f"{workdir}/via/extract", f"{workdir}/legacy")
+    read = lambda d: {n: spark.read.parquet(f"{d}/{n}.parquet") for n in MART_NAMES}
+    rep = parity_report(read(f"{workdir}/direct"), read(f"{workdir}/legacy")).collect()
+    assert all(r["verdict"] == "equal" for r in rep)
