@@ -56,7 +56,8 @@ def _events(r: FeedResolver) -> DataFrame:
 
 def replay_instants(r: FeedResolver) -> DataFrame:
     """order_id, at (instant), status after all rows committed at or before ``at``."""
-    per_instant = (_events(r).groupBy("order_id", "at")
+    # One shuffle on order_id serves both the per-instant aggregate and the per-order window.
+    per_instant = (_events(r).repartition("order_id").groupBy("order_id", "at")
                    .agg(F.sum("cap").alias("cap"), F.sum("ref").alias("ref"),
                         F.max("cancel").alias("cancel"), F.max("life").alias("life")))
     w = Window.partitionBy("order_id").orderBy("at").rowsBetween(Window.unboundedPreceding, Window.currentRow)
@@ -99,7 +100,7 @@ def status_distribution_by_cutoff(r: FeedResolver, days: int = 28) -> DataFrame:
     line_rows = (valued.join(visible, "order_id", "left_semi").groupBy("order_id", "d")
                  .agg(F.coalesce(F.sum("net_eur"), ops.zero_money()).alias("delta"))
                  .select("order_id", "d", F.lit(None).cast("string").alias("status"), "delta"))
-    per_day = (status_rows.unionByName(line_rows).groupBy("order_id", "d")
+    per_day = (status_rows.unionByName(line_rows).repartition("order_id").groupBy("order_id", "d")
                .agg(F.max("status").alias("status"), F.sum("delta").alias("delta")))
     w = Window.partitionBy("order_id").orderBy("d")
     running = per_day.select(
