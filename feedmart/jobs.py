@@ -9,7 +9,6 @@ the end-to-end builds, write first and return a summary of what they wrote).
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from feedmart.plans import marts as M
 from feedmart.plans import models as I

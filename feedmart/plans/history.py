@@ -20,7 +20,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from feedmart.functions.clock import local_date, local_wall, utc_wall
+from feedmart.functions.clock import local_date, utc_wall
 from feedmart.operators import orders as ops
 from feedmart.plans.staging import FeedResolver
 from feedmart.sources.schemas import MONEY
