@@ -130,3 +130,12 @@ def load_feed(spark: SparkSession, folder: str, policy: Policy = DEFAULT_POLICY,
 def load_tables(spark: SparkSession, folder: str, schemas: Mapping[str, T.StructType]) -> dict[str, DataFrame]:
     """Read a set of tables (for example a written snapshot) with their schemas."""
     return {name: read_table(spark, folder, name, schema) for name, schema in schemas.items()}
+
+
+def feed_from_frames(spark: SparkSession, frames: Mapping[str, DataFrame], policy: Policy = DEFAULT_POLICY) -> Feed:
+    """A feed from DataFrames already in hand (for example rows landed by a stream).
+
+    Each frame is cast to its declared schema; ``extract_meta`` must be present.
+    """
+    tables = {name: conform(df, FEED_SCHEMAS[name]) for name, df in frames.items()}
+    return Feed(spark, tables, cutoff_micros(tables["extract_meta"]), policy)

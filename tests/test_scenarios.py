@@ -177,3 +177,13 @@ def test_replay_ends_at_status(spark, feed_dir):
     assert last == st
     order14 = [r["status"] for r in sorted(rep, key=lambda r: r["event_at"]) if r["order_id"] == 14]
     assert order14 == ["pending", "cancelled", "cancelled"]
+
+
+def test_feed_from_frames_matches_files(spark, feed_dir):
+    from feedmart.plans.staging import FeedResolver
+    from feedmart.sources.feed import feed_from_frames
+    from feedmart.sources.schemas import FEED_TABLES
+    frames = {n: spark.read.parquet(f"{feed_dir}/{n}.parquet") for n in FEED_TABLES}
+    status = FeedResolver(feed_from_frames(spark, frames)).order_status.select("order_id", "status")
+    want = jobs.order_status(spark, feed_dir).select("order_id", "status")
+    assert sorted(map(tuple, status.collect())) == sorted(map(tuple, want.collect()))
