@@ -1,43 +1,54 @@
 """A result table maintained by replacing the rows of affected keys.
 
-The table lives in versions ``v<n>`` with a commit log ``_log`` (batch id,
-version). Applying a micro-batch writes ``v<n+1>`` = the previous version
-without the affected keys, plus their recomputed rows, and then appends the
-log row, which is the commit. A batch already in the log is skipped, so a
-replayed batch is never applied twice; a failure before the log append
-leaves an uncommitted folder that the replay overwrites.
+The table is partitioned by ``bucket`` (a hash of the key). Applying a
+micro-batch recomputes the affected keys, reads only the buckets they fall
+in, replaces those keys' rows and writes the buckets back with dynamic
+partition overwrite, so untouched buckets are never rewritten. The new
+bucket contents are checkpointed first, so the write never reads the path it
+replaces. Replacing keys by freshly recomputed rows is idempotent: a batch
+replayed after a failure yields the same table. A log of applied batch ids
+(``_log``) lets a replay skip the work.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.utils import AnalysisException
 
+BUCKETS = 64
 
-def _log(spark: SparkSession, table: str) -> list[tuple[int, int]]:
+
+def bucket_of(keys: list[str], buckets: int = BUCKETS):
+    return F.pmod(F.xxhash64(*[F.col(k) for k in keys]), F.lit(buckets)).cast("int")
+
+
+def _applied(spark: SparkSession, table: str) -> set[int]:
     try:
-        rows = spark.read.parquet(f"{table}/_log").collect()
+        return {int(r["batch_id"]) for r in spark.read.parquet(f"{table}/_log").collect()}
     except AnalysisException:
-        return []
-    return sorted((int(r["version"]), int(r["batch_id"])) for r in rows)
+        return set()
 
 
 def current(spark: SparkSession, table: str, schema: str) -> DataFrame:
-    log = _log(spark, table)
-    if not log:
+    """The maintained rows (without the bucket column); empty before the first batch."""
+    try:
+        df = spark.read.schema(f"{schema}, bucket int").parquet(f"{table}/data")
+    except AnalysisException:
         return spark.createDataFrame([], schema)
-    return spark.read.schema(schema).parquet(f"{table}/v{log[-1][0]}")
+    return df.drop("bucket")
 
 
 def apply_batch(spark: SparkSession, table: str, batch_id: int, keys: list[str], affected: DataFrame,
                 fresh: DataFrame, schema: str) -> None:
-    """Replace the rows of ``affected`` keys with ``fresh`` rows, once per batch id."""
-    log = _log(spark, table)
-    if any(b == batch_id for _, b in log):
+    """Replace the rows of ``affected`` keys with ``fresh`` rows, rewriting only their buckets."""
+    if batch_id in _applied(spark, table):
         return
-    version = (log[-1][0] + 1) if log else 1
-    old = current(spark, table, schema)
-    new = old.join(affected.select(*keys).distinct(), keys, "left_anti").unionByName(fresh)
-    new.write.mode("overwrite").parquet(f"{table}/v{version}")
-    spark.createDataFrame([(version, batch_id)], "version int, batch_id long").coalesce(1) \
-        .write.mode("append").parquet(f"{table}/_log")
+    touched = affected.select(*keys).distinct().withColumn("bucket", bucket_of(keys))
+    old = current(spark, table, schema).withColumn("bucket", bucket_of(keys))
+    kept = (old.join(touched.select("bucket").distinct(), "bucket", "left_semi")
+            .join(touched, [*keys, "bucket"], "left_anti"))
+    new = kept.unionByName(fresh.withColumn("bucket", bucket_of(keys))).checkpoint(eager=True)
+    (new.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+     .partitionBy("bucket").parquet(f"{table}/data"))
+    spark.createDataFrame([(batch_id,)], "batch_id long").coalesce(1).write.mode("append").parquet(f"{table}/_log")

@@ -45,3 +45,5 @@ def test_stream_restart_matches_batch(spark, workdir):
     assert spark_bag(lines) == spark_bag(jobs.line_net_by_day(spark, data("sf0.001")))
     log = spark.read.parquet(f"{work}/status/status/_log")
     assert log.count() == log.select("batch_id").distinct().count() > 2
+    # Only touched buckets are rewritten: the table is stored one folder per bucket.
+    assert spark.read.parquet(f"{work}/status/status/data").select("bucket").distinct().count() > 1
