@@ -124,7 +124,7 @@ def rate_lookup(fx_daily: DataFrame, currencies: DataFrame, base_currency: str)
     """Exponents and filled rates, each broadcast only after its size is known.
 
     The fixing range, the number of fixed currencies and the number of
-    currency codes come from one small job over the two reference tables.
+    currency codes come from one small job over the two lookup tables.
     """
     stats = (fx_daily.agg(F.min("rate_date").alias("lo"), F.max("rate_date").alias("hi"),
                           F.countDistinct("currency").alias("n"), F.lit(None).cast("bigint").alias("codes"))

@@ -2,7 +2,7 @@
 
 A side is broadcast only after an exact row count shows it is under a limit;
 above the limit it is returned unchanged and Spark plans a shuffle join.
-Counts are taken only on reference data (currencies, the FX calendar), whose
+Counts are taken only on lookup data (currencies, the FX calendar), whose
 size does not grow with the order volume.
 """
 

@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) for the staging tables and the marts.
+"""Cross-check SQL (DuckDB dialect) for the staging tables, models, marts and audits.
 
 Written independently of the Spark plans, as a second statement of the same
 rules: rates come from ``ASOF JOIN``, money is rounded half-even on integer
@@ -533,8 +533,8 @@ FROM {t} x, extract_meta m"""
                  ("payment_events", "committed_at"), ("order_lifecycle_events", "committed_at"),
                  ("order_promo_applications", "applied_at"), ("shipments", "committed_at")))
 
-# Query name -> reference SQL.
-REFERENCE_SQL: dict[str, str] = {
+# Query name -> cross-check SQL.
+CROSSCHECK_SQL: dict[str, str] = {
     "stg_customers": STG_CUSTOMERS_SQL,
     "stg_orders": STG_ORDERS_SQL,
     "stg_order_lines": STG_ORDER_LINES_SQL,

@@ -64,7 +64,7 @@ class FeedResolver:
     def fx_day(self, instant_col):
         return fx_date(self.local(instant_col), self.policy.fixing_hour)
 
-    # -- reference data ---------------------------------------------------
+    # -- lookup data ---------------------------------------------------
     @cached_property
     def rates(self) -> RateLookup:
         return rate_lookup(self.feed["fx_daily"], self.feed["currencies"], self.policy.base_currency)

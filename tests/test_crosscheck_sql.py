@@ -1,4 +1,4 @@
-"""Every job that has reference SQL returns exactly what the SQL returns.
+"""Every job that has cross-check SQL returns exactly what the SQL returns.
 
 The SQL is an independent statement of the same rules in DuckDB (ASOF join,
 integer-cent rounding, row_number top-1, a range join for the deletion
@@ -11,11 +11,11 @@ import pytest
 
 from conftest import data
 from feedmart import jobs
-from feedmart.plans.reference_sql import REFERENCE_SQL
+from feedmart.plans.crosscheck_sql import CROSSCHECK_SQL
 from feedmart.sources.schemas import FEED_TABLES
 from helpers import duck_bag, spark_bag
 
-CORE = [n for n in REFERENCE_SQL if n.startswith(("stg_", "mart_")) or n in ("order_status", "deletion_cascade")]
+CORE = [n for n in CROSSCHECK_SQL if n.startswith(("stg_", "mart_")) or n in ("order_status", "deletion_cascade")]
 
 
 def _duck(folder):
@@ -36,13 +36,13 @@ def duck_odd():
     return _duck(data("odd"))
 
 
-@pytest.mark.parametrize("name", sorted(REFERENCE_SQL))
-def test_matches_reference_on_sample(spark, duck_sample, name):
+@pytest.mark.parametrize("name", sorted(CROSSCHECK_SQL))
+def test_matches_sql_on_sample(spark, duck_sample, name):
     df = getattr(jobs, name)(spark, data("sf0.001"))
-    assert spark_bag(df) == duck_bag(duck_sample, REFERENCE_SQL[name], df.columns)
+    assert spark_bag(df) == duck_bag(duck_sample, CROSSCHECK_SQL[name], df.columns)
 
 
 @pytest.mark.parametrize("name", sorted(CORE))
-def test_matches_reference_on_odd_rows(spark, duck_odd, name):
+def test_matches_sql_on_odd_rows(spark, duck_odd, name):
     df = getattr(jobs, name)(spark, data("odd"))
-    assert spark_bag(df) == duck_bag(duck_odd, REFERENCE_SQL[name], df.columns)
+    assert spark_bag(df) == duck_bag(duck_odd, CROSSCHECK_SQL[name], df.columns)
