@@ -60,3 +60,21 @@ def feed_contract_audit(spark: SparkSession, folder: str) -> DataFrame:
                 F.lit(name).alias("table_name"), F.lit("key").alias("rule"),
                 F.lit(",".join(key)).alias("column_name"), F.col("v").cast("bigint").alias("violations")))
     return _union(parts)
+
+
+def fingerprint_check(spark: SparkSession, folder: str, manifest: DataFrame) -> DataFrame:
+    """Compare the feed's fingerprints with a stored manifest (table_name, row_count, digest).
+
+    One row per table in either: table_name, expected and found counts and
+    digests, and ``ok`` when both agree. A table missing on either side is not ok.
+    """
+    found = feed_fingerprint(spark, folder).select(
+        "table_name", F.col("row_count").alias("found_rows"), F.col("digest").alias("found_digest"))
+    expected = manifest.select("table_name", F.col("row_count").alias("expected_rows"),
+                               F.col("digest").alias("expected_digest"))
+    both = expected.join(found, "table_name", "full_outer")
+    ok = (F.col("expected_digest").isNotNull() & F.col("found_digest").isNotNull()
+          & (F.col("expected_digest") == F.col("found_digest"))
+          & (F.col("expected_rows") == F.col("found_rows")))
+    return both.select("table_name", "expected_rows", "found_rows", "expected_digest", "found_digest",
+                       F.coalesce(ok, F.lit(False)).alias("ok"))

@@ -41,3 +41,13 @@ def test_feed_checks(spark):
     assert audit[("payment_events", "enum", "kind")] > 0
     assert audit[("shop_orders", "not_null", "committed_at")] == 0
     assert ("shop_orders", "not_null", "customer_id") not in audit
+
+
+def test_fingerprint_manifest_check(spark, workdir):
+    from feedmart.plans.feed_checks import feed_fingerprint, fingerprint_check
+    feed_fingerprint(spark, data("sf0.001")).write.mode("overwrite").parquet(f"{workdir}/manifest")
+    manifest = spark.read.parquet(f"{workdir}/manifest")
+    same = {r["table_name"]: r["ok"] for r in fingerprint_check(spark, data("sf0.001"), manifest).collect()}
+    assert len(same) == 12 and all(same.values())
+    other = {r["table_name"]: r["ok"] for r in fingerprint_check(spark, data("odd"), manifest).collect()}
+    assert not other["customer_versions"] and not other["order_promo_applications"]
