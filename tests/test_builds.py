@@ -63,3 +63,17 @@ def test_marts_from_a_written_legacy_extract(spark, workdir):
     read = lambda d: {n: spark.read.parquet(f"{d}/{n}.parquet") for n in MART_NAMES}
     rep = parity_report(read(f"{workdir}/direct"), read(f"{workdir}/legacy")).collect()
     assert all(r["verdict"] == "equal" for r in rep)
+
+
+def test_missing_table_or_empty_folder_is_an_error(spark, workdir):
+    import pytest
+    from feedmart.sources.schemas import FEED_TABLES
+    empty = f"{workdir}/empty"
+    with pytest.raises(FileNotFoundError):
+        jobs.build_marts_from_feed(spark, empty, f"{workdir}/out1")
+    partial = f"{workdir}/partial"
+    for name in FEED_TABLES:
+        if name != "payment_events":
+            spark.read.parquet(f"{data('sf0.001')}/{name}.parquet").write.parquet(f"{partial}/{name}.parquet")
+    with pytest.raises(FileNotFoundError):
+        jobs.build_marts_from_feed(spark, partial, f"{workdir}/out2")
