@@ -66,11 +66,11 @@ def first_deletion_after_placement(orders: DataFrame, deletions: DataFrame) -> D
     """Per registered order, the earliest deletion of its placing account after placement.
 
     ``orders``: order_id, customer_id (raw, placing account), committed_at.
-    Deletions are first reduced to one list per account, so the join on the
-    account emits one row per order whatever the number of deletions.
+    Deletions are first reduced to the set of distinct deletion instants per
+    account, so the join on the account emits one row per order.
     Columns: order_id, customer_id, deleted_after (NULL-free; orders without one are absent).
     """
-    per_account = deletions.groupBy("customer_id").agg(F.collect_list("deleted_at").alias("__dels"))
+    per_account = deletions.groupBy("customer_id").agg(F.collect_set("deleted_at").alias("__dels"))
     registered = orders.where(F.col("customer_id").isNotNull()).select("order_id", "customer_id", "committed_at")
     after = F.array_min(F.filter("__dels", lambda d: d > F.col("committed_at")))
     return (registered.join(per_account, "customer_id", "inner")

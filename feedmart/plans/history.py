@@ -27,51 +27,67 @@ from feedmart.sources.schemas import MONEY
 
 
 def _events(r: FeedResolver) -> DataFrame:
-    """order_id, at (instant), cap, ref, cancel, life (struct or NULL) for every visible order's events.
+    """Every visible order's events: order_id, at (instant), cap, ref, cancel, life, cap_at, ful_at, del_at.
 
     Events committed before the order itself are moved to the order's own
-    instant: they already count when the order appears.
+    instant: they already count when the order appears. ``cap_at``, ``ful_at``
+    and ``del_at`` keep the real commit instants of captures (any currency),
+    fulfilments and deletions of the placing account after placement, which
+    decide the deletion cascade.
     """
     orders = r.visible_orders.select("order_id", "customer_id", F.col("committed_at").alias("__placed"))
     zero = ops.zero_money()
     null_life = F.lit(None).cast("struct<at:timestamp,event_id:bigint,state:string>")
+    null_ts = F.lit(None).cast("timestamp")
     placed = orders.select("order_id", F.col("__placed").alias("at"), zero.alias("cap"), zero.alias("ref"),
-                           F.lit(False).alias("cancel"), null_life.alias("life"))
+                           F.lit(False).alias("cancel"), null_life.alias("life"), null_ts.alias("cap_at"),
+                           null_ts.alias("ful_at"), null_ts.alias("del_at"))
     pays = (r.payments_all.join(orders.select("order_id", "__placed"), "order_id", "inner")
             .select("order_id", F.greatest("committed_at", "__placed").alias("at"),
                     F.when(F.col("kind") == "capture", F.coalesce("amount_eur", zero)).otherwise(zero).alias("cap"),
                     F.when(F.col("kind") == "refund", F.coalesce("amount_eur", zero)).otherwise(zero).alias("ref"),
-                    F.lit(False).alias("cancel"), null_life.alias("life")))
+                    F.lit(False).alias("cancel"), null_life.alias("life"),
+                    F.when(F.col("kind") == "capture", F.col("committed_at")).alias("cap_at"),
+                    null_ts.alias("ful_at"), null_ts.alias("del_at")))
     life = (r.lifecycle_visible.join(orders.select("order_id", "__placed"), "order_id", "inner")
             .select("order_id", F.greatest("committed_at", "__placed").alias("at"), zero.alias("cap"),
                     zero.alias("ref"), (F.col("state") == "cancelled").alias("cancel"),
-                    F.struct(F.col("committed_at").alias("at"), "event_id", "state").alias("life")))
+                    F.struct(F.col("committed_at").alias("at"), "event_id", "state").alias("life"),
+                    null_ts.alias("cap_at"),
+                    F.when(F.col("state") == "fulfilled", F.col("committed_at")).alias("ful_at"),
+                    null_ts.alias("del_at")))
     dels = (orders.where(F.col("customer_id").isNotNull())
-            .join(r.deletions, "customer_id", "inner")
+            .join(r.deletions.distinct(), "customer_id", "inner")
             .where(F.col("deleted_at") > F.col("__placed"))
             .select("order_id", F.col("deleted_at").alias("at"), zero.alias("cap"), zero.alias("ref"),
-                    F.lit(False).alias("cancel"), null_life.alias("life")))
+                    F.lit(False).alias("cancel"), null_life.alias("life"), null_ts.alias("cap_at"),
+                    null_ts.alias("ful_at"), F.col("deleted_at").alias("del_at")))
     return placed.unionByName(pays).unionByName(life).unionByName(dels)
 
 
 def replay_instants(r: FeedResolver) -> DataFrame:
     """order_id, at (instant), status after all rows committed at or before ``at``."""
-    # One shuffle on order_id serves both the per-instant aggregate and the per-order window.
+    # One shuffle on order_id serves both the per-instant aggregate and the per-order windows.
     per_instant = (_events(r).repartition("order_id").groupBy("order_id", "at")
                    .agg(F.sum("cap").alias("cap"), F.sum("ref").alias("ref"),
-                        F.max("cancel").alias("cancel"), F.max("life").alias("life")))
+                        F.max("cancel").alias("cancel"), F.max("life").alias("life"),
+                        F.min("cap_at").alias("cap_at"), F.min("ful_at").alias("ful_at"),
+                        F.min("del_at").alias("del_at")))
     w = Window.partitionBy("order_id").orderBy("at").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    whole = Window.partitionBy("order_id")
+    first_del = F.min("del_at").over(whole)
+    cascade_at = F.when(ops.cascades(first_del, F.min("cap_at").over(whole), F.min("ful_at").over(whole)),
+                        first_del)
     running = per_instant.select(
         "order_id", "at",
         F.sum("cap").over(w).cast(MONEY).alias("captured_eur"),
         F.sum("ref").over(w).cast(MONEY).alias("refunded_eur"),
         F.max("cancel").over(w).alias("any_cancel"),
-        F.max("life").over(w).alias("latest"))
-    cascade = r.cascade.select("order_id", "cascade_at")
-    out = running.join(cascade, "order_id", "left")
+        F.max("life").over(w).alias("latest"),
+        cascade_at.alias("cascade_at"))
     cancelled = F.col("any_cancel") | (F.col("cascade_at").isNotNull() & (F.col("cascade_at") <= F.col("at")))
     status = ops.order_status(F.col("captured_eur"), F.col("refunded_eur"), cancelled, F.col("latest.state"))
-    return out.select("order_id", "at", status.alias("status"))
+    return running.select("order_id", "at", status.alias("status"))
 
 
 def order_status_replay(r: FeedResolver) -> DataFrame:
