@@ -1,15 +1,19 @@
-"""Keeping a stored order table current by merging, not rewriting from scratch.
+"""Keeping a stored order table current by merging, not rewriting it.
 
-The stored table is a folder of versions ``v<n>`` plus a commit log
-(``_log``, one Parquet row per committed merge: version and cutoff). A merge
-of cutoff c reads the latest committed version, full-outer-joins it with
-``stg_orders`` at c on ``order_id`` (new orders inserted, changed rows
-updated with ``last_changed_as_of = c``, unchanged rows kept, nothing
-deleted) and writes version n+1; appending the log row is the commit.
+The stored table is partitioned by the order's local placement month, which
+never changes for an order. Merging the state at cutoff c compares
+``stg_orders`` at c with the stored rows on ``order_id`` (full outer join):
+new orders are inserted, changed rows take the new values and
+``last_changed_as_of = c``, unchanged rows keep theirs, nothing is deleted.
+Only the months that hold an inserted or changed order are written back,
+with dynamic partition overwrite; their new content is checkpointed first so
+the write never reads the folder it replaces. Old months, where orders have
+settled, are not rewritten.
 
-* A cutoff already in the log is not merged again, so reruns change nothing.
-* A failure before the log append leaves only an uncommitted folder, which
-  the rerun overwrites; a merge is never lost or applied twice.
+* A log (``_log``) records merged cutoffs; a cutoff already merged is skipped.
+* A failure before the log append is repaired by rerunning the merge: rows
+  already written compare equal and keep their stamp, so the table ends the
+  same and no merge is lost or applied twice.
 """
 
 from __future__ import annotations
@@ -24,52 +28,58 @@ from feedmart.sources.feed import Feed
 
 ORDER_COLUMNS = ("order_id", "customer_id", "channel", "placed_at", "placed_at_utc", "total_eur", "status",
                  "promo_id")
+STORED_SCHEMA = ("order_id bigint, customer_id bigint, channel string, placed_at timestamp_ntz, "
+                 "placed_at_utc timestamp_ntz, total_eur decimal(18,2), status string, promo_id string, "
+                 "last_changed_as_of timestamp_ntz, placed_month date")
 
 
-def _log(spark: SparkSession, table: str) -> list[tuple[int, int]]:
+def _merged_cutoffs(spark: SparkSession, table: str) -> set[int]:
     try:
-        rows = spark.read.parquet(f"{table}/_log").collect()
+        return {int(r["as_of_micros"]) for r in spark.read.parquet(f"{table}/_log").collect()}
     except AnalysisException:
-        return []
-    return sorted((int(r["version"]), int(r["as_of_micros"])) for r in rows)
+        return set()
 
 
-def current_version(spark: SparkSession, table: str) -> DataFrame | None:
-    log = _log(spark, table)
-    return spark.read.parquet(f"{table}/v{log[-1][0]}") if log else None
+def stored(spark: SparkSession, table: str) -> DataFrame | None:
+    """The stored orders, or None before the first merge."""
+    if not _merged_cutoffs(spark, table):
+        return None
+    return spark.read.schema(STORED_SCHEMA).parquet(f"{table}/data").drop("placed_month")
 
 
 def merge_orders(feed: Feed, table: str) -> None:
     """Merge ``stg_orders`` at the feed's cutoff into the stored table (idempotent)."""
     spark = feed.spark
-    log = _log(spark, table)
-    if any(m == feed.as_of_micros for _, m in log):
+    if feed.as_of_micros in _merged_cutoffs(spark, table):
         return
-    version = (log[-1][0] + 1) if log else 1
     stamp = utc_wall(F.timestamp_micros(F.lit(feed.as_of_micros)))
     new = FeedResolver(feed).orders.select(*ORDER_COLUMNS)
-    old = current_version(spark, table)
-    if old is None:
-        merged = new.withColumn("last_changed_as_of", stamp)
-    else:
-        o = old.select(*[F.col(c).alias(f"o_{c}") for c in (*ORDER_COLUMNS, "last_changed_as_of")])
-        j = o.join(new, o["o_order_id"] == new["order_id"], "full_outer")
-        has_new = F.col("order_id").isNotNull()
-        same = F.lit(True)
-        for c in ORDER_COLUMNS[1:]:
-            same = same & F.col(c).eqNullSafe(F.col(f"o_{c}"))
-        cols = [F.when(has_new, F.col(c)).otherwise(F.col(f"o_{c}")).alias(c) for c in ORDER_COLUMNS]
-        changed = F.when(~has_new, F.col("o_last_changed_as_of")) \
-            .when(F.col("o_order_id").isNull() | ~same, stamp).otherwise(F.col("o_last_changed_as_of"))
-        merged = j.select(*cols, changed.alias("last_changed_as_of"))
-    merged.write.mode("overwrite").parquet(f"{table}/v{version}")
-    spark.createDataFrame([(version, feed.as_of_micros)], "version int, as_of_micros bigint") \
-        .coalesce(1).write.mode("append").parquet(f"{table}/_log")
+    try:
+        old = spark.read.schema(STORED_SCHEMA).parquet(f"{table}/data")
+    except AnalysisException:
+        old = spark.createDataFrame([], STORED_SCHEMA)
+    o = old.select(*[F.col(c).alias(f"o_{c}") for c in (*ORDER_COLUMNS, "last_changed_as_of")])
+    j = o.join(new, o["o_order_id"] == new["order_id"], "full_outer")
+    has_new = F.col("order_id").isNotNull()
+    same = F.lit(True)
+    for c in ORDER_COLUMNS[1:]:
+        same = same & F.col(c).eqNullSafe(F.col(f"o_{c}"))
+    touched = has_new & (F.col("o_order_id").isNull() | ~same)
+    cols = [F.when(has_new, F.col(c)).otherwise(F.col(f"o_{c}")).alias(c) for c in ORDER_COLUMNS]
+    merged = j.select(*cols, F.when(touched, stamp).otherwise(F.col("o_last_changed_as_of")).alias("last_changed_as_of"),
+                      touched.alias("__touched"))
+    merged = merged.withColumn("placed_month", F.trunc(F.col("placed_at").cast("date"), "month"))
+    months = merged.where("__touched").select("placed_month").distinct()
+    rewrite = merged.join(months, "placed_month", "left_semi").drop("__touched").checkpoint(eager=True)
+    (rewrite.select(*[c.split()[0] for c in STORED_SCHEMA.split(", ")])
+     .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+     .partitionBy("placed_month").parquet(f"{table}/data"))
+    spark.createDataFrame([(feed.as_of_micros,)], "as_of_micros bigint").coalesce(1) \
+        .write.mode("append").parquet(f"{table}/_log")
 
 
 def order_state_upsert(feed: Feed, table: str, lag_days: int = 7) -> DataFrame:
     """Merge at T minus ``lag_days`` days and then at T; return the stored table."""
-    first = feed.at(feed.as_of_micros - lag_days * 86_400_000_000)
-    merge_orders(first, table)
+    merge_orders(feed.at(feed.as_of_micros - lag_days * 86_400_000_000), table)
     merge_orders(feed, table)
-    return current_version(feed.spark, table)
+    return stored(feed.spark, table)

@@ -50,3 +50,20 @@ def test_approximate_reports_within_bounds(spark):
     approx = {r["day"]: r["approx_buyers"] for r in jobs.distinct_buyers_by_day_approx(spark, folder).collect()}
     assert set(exact) == set(approx)
     assert all(abs(approx[d] - exact[d]) <= 0.05 * exact[d] for d in exact)
+
+
+def test_upsert_rewrites_only_changed_months(spark, workdir):
+    import os
+    from feedmart.plans.upsert import merge_orders, stored
+    from feedmart.sources.feed import load_feed
+    feed = load_feed(spark, data("sf0.001"))
+    table = f"{workdir}/orders"
+    merge_orders(feed.at(feed.as_of_micros - 7 * 86_400_000_000), table)
+    months = sorted(d for d in os.listdir(f"{table}/data") if d.startswith("placed_month="))
+    before = {m: sorted(os.listdir(f"{table}/data/{m}")) for m in months}
+    merge_orders(feed, table)
+    after = {m: sorted(os.listdir(f"{table}/data/{m}")) for m in months}
+    unchanged = [m for m in months if before[m] == after[m]]
+    assert unchanged and len(unchanged) < len(months)
+    got = stored(spark, table).drop("last_changed_as_of")
+    assert spark_bag(got) == spark_bag(jobs.stg_orders(spark, data("sf0.001")))
