@@ -67,3 +67,20 @@ def test_upsert_rewrites_only_changed_months(spark, workdir):
     assert unchanged and len(unchanged) < len(months)
     got = stored(spark, table).drop("last_changed_as_of")
     assert spark_bag(got) == spark_bag(jobs.stg_orders(spark, data("sf0.001")))
+
+
+def test_upsert_stamps_match_brute_force(spark, workdir):
+    import datetime as dt
+    from feedmart.plans.staging import FeedResolver
+    from feedmart.sources.feed import load_feed
+    folder = data("sf0.001")
+    feed = load_feed(spark, folder)
+    t1 = feed.as_of_micros - 7 * 86_400_000_000
+    cols = ["order_id", "customer_id", "channel", "placed_at", "placed_at_utc", "total_eur", "status", "promo_id"]
+    at_t1 = {r["order_id"]: tuple(r) for r in FeedResolver(feed.at(t1)).orders.select(*cols).collect()}
+    at_t = {r["order_id"]: tuple(r) for r in FeedResolver(feed).orders.select(*cols).collect()}
+    stamp = lambda m: dt.datetime(1970, 1, 1) + dt.timedelta(microseconds=m)
+    want = {k: stamp(feed.as_of_micros) if at_t1.get(k) != v else stamp(t1) for k, v in at_t.items()}
+    got = {r["order_id"]: r["last_changed_as_of"]
+           for r in jobs.order_state_upsert(spark, folder, f"{workdir}/orders").collect()}
+    assert got == want
