@@ -187,3 +187,16 @@ def test_feed_from_frames_matches_files(spark, feed_dir):
     status = FeedResolver(feed_from_frames(spark, frames)).order_status.select("order_id", "status")
     want = jobs.order_status(spark, feed_dir).select("order_id", "status")
     assert sorted(map(tuple, status.collect())) == sorted(map(tuple, want.collect()))
+
+
+def test_fx_calendar_fills_gaps(spark, feed_dir):
+    cal = {(r["currency"], r["fx_date"]): (r["rate_date"], r["rate_to_eur"])
+           for r in jobs.fx_rate_calendar(spark, feed_dir).collect()}
+    days = {d for _, d in cal}
+    assert min(days) == dt.date(2025, 3, 3) and max(days) == dt.date(2025, 3, 10) and len(cal) == 5 * 8
+    assert cal[("USD", dt.date(2025, 3, 9))] == (dt.date(2025, 3, 7), Decimal("0.920000"))   # Sunday
+    assert cal[("USD", dt.date(2025, 3, 5))] == (dt.date(2025, 3, 3), Decimal("0.900000"))
+    assert cal[("JPY", dt.date(2025, 3, 10))] == (dt.date(2025, 3, 3), Decimal("0.006200"))   # no look-back limit
+    assert cal[("KWD", dt.date(2025, 3, 9))] == (None, None)                                   # before first fixing
+    assert cal[("SEK", dt.date(2025, 3, 10))] == (None, None)                                  # never fixed
+    assert cal[("EUR", dt.date(2025, 3, 4))] == (None, Decimal("1.000000"))
