@@ -27,12 +27,9 @@ def spark():
                .config("spark.sql.adaptive.enabled", "true")
                # A zone with its own daylight-saving dates: results must not depend on it.
                .config("spark.sql.session.timeZone", "America/New_York")
+               .config("spark.checkpoint.dir", tempfile.mkdtemp(prefix="run-", dir="/tmp"))
                .getOrCreate())
     session.sparkContext.setLogLevel("ERROR")
-    if not session.conf.get("spark.checkpoint.dir", None):
-        folder = tempfile.mkdtemp(prefix="run-", dir="/tmp")
-        session.conf.set("spark.checkpoint.dir", folder)
-        session.sparkContext.setCheckpointDir(folder)
     yield session
 
 
