@@ -232,18 +232,18 @@ def feed_contract_audit(spark: SparkSession, folder: str) -> DataFrame:
 
 
 # -- builds that write -----------------------------------------------------
-# Version of the on-disk layout of stateful outputs (stored tables, stream state). Default work
-# folders include it, so state written in an older layout is never resumed by newer code.
-STATE_LAYOUT = "layout-3"
-
-
 def _out(spark: SparkSession, folder: str, job: str, out: str | None) -> str:
-    """The output folder: the given one, else one per job and input under the shared checkpoint folder."""
+    """The output folder: the given one, else a new one under the shared checkpoint folder.
+
+    State is resumed only where the caller names its folder, so changed input,
+    rules or code never meet the state of an earlier run by accident.
+    """
     if out:
         return out
-    import hashlib
+    from uuid import uuid4
+
     from feedmart.sources.sinks import work_folder
-    return work_folder(spark, job, STATE_LAYOUT, hashlib.sha1(folder.encode()).hexdigest()[:16])
+    return work_folder(spark, job, uuid4().hex)
 
 
 def build_marts_from_feed(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:

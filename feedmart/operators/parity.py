@@ -18,14 +18,32 @@ from pyspark.sql import types as T
 _INTEGRAL = (T.ByteType, T.ShortType, T.IntegerType, T.LongType)
 
 
-def _common_type(a: T.DataType, b: T.DataType | None) -> T.DataType:
-    types = [t for t in (a, b) if t is not None]
-    if all(isinstance(t, _INTEGRAL) for t in types):
+def _common_type(a: T.DataType, b: T.DataType) -> T.DataType:
+    """A type that holds both sides without loss, whichever comes first.
+
+    Values of different families (a date and a timestamp, an integer and a
+    float) are compared as text, where they differ.
+    """
+    if a == b:
+        return a
+    if all(isinstance(t, _INTEGRAL) for t in (a, b)):
         return T.LongType()
-    if all(isinstance(t, (T.DecimalType, *_INTEGRAL)) for t in types):
-        scale = max(t.scale if isinstance(t, T.DecimalType) else 0 for t in types)
-        return T.DecimalType(38, min(scale, 18))
-    return a
+    if all(isinstance(t, (T.DecimalType, *_INTEGRAL)) for t in (a, b)):
+        scales = [t.scale if isinstance(t, T.DecimalType) else 0 for t in (a, b)]
+        whole = [t.precision - t.scale if isinstance(t, T.DecimalType) else 19 for t in (a, b)]
+        if max(scales) + max(whole) <= 38:
+            return T.DecimalType(max(scales) + max(whole), max(scales))
+        return T.StringType()
+    if all(isinstance(t, T.FractionalType) and not isinstance(t, T.DecimalType) for t in (a, b)):
+        return T.DoubleType()
+    return T.StringType()
+
+
+def _as(column: Column, own: T.DataType, common: T.DataType) -> Column:
+    """``column`` in the common type; a decimal as text drops its trailing zeros."""
+    if isinstance(own, T.DecimalType) and isinstance(common, T.StringType):
+        return F.regexp_replace(column.cast("string"), r"\.?0*$", "") if own.scale else column.cast("string")
+    return column.cast(common)
 
 
 def aligned(a: DataFrame, b: DataFrame) -> tuple[DataFrame, DataFrame, list[str]]:
@@ -38,7 +56,7 @@ def aligned(a: DataFrame, b: DataFrame) -> tuple[DataFrame, DataFrame, list[str]
     bt = {f.name: f.dataType for f in b.schema.fields}
     cols = a.columns
     casts = {f.name: _common_type(f.dataType, bt[f.name]) for f in a.schema.fields}
-    pick = lambda df: df.select([F.col(c).cast(casts[c]).alias(c) for c in cols])
+    pick = lambda df: df.select([_as(F.col(c), df.schema[c].dataType, casts[c]).alias(c) for c in cols])
     return pick(a), pick(b), cols
 
 

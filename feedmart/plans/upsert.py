@@ -50,8 +50,11 @@ def stored(spark: SparkSession, table: str) -> DataFrame | None:
 def merge_orders(feed: Feed, table: str) -> None:
     """Merge ``stg_orders`` at the feed's cutoff into the stored table (idempotent)."""
     spark = feed.spark
-    if feed.as_of_micros in _merged_cutoffs(spark, table):
+    merged_cutoffs = _merged_cutoffs(spark, table)
+    if feed.as_of_micros in merged_cutoffs:
         return
+    if merged_cutoffs and feed.as_of_micros < max(merged_cutoffs):
+        raise ValueError(f"{table} already holds a later cutoff; an older one would set its orders back")
     stamp = utc_wall(F.timestamp_micros(F.lit(feed.as_of_micros)))
     new = FeedResolver(feed).orders.select(*ORDER_COLUMNS)
     try:

@@ -12,6 +12,7 @@ from __future__ import annotations
 
 from collections.abc import Callable, Sequence
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -68,7 +69,9 @@ def landed(spark: SparkSession, store: str, name: str, names: Sequence[str]) ->
                          T.StructField("source", T.StringType())])
     try:
         rows = spark.read.schema(full).parquet(store)
-    except Exception:
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
         return spark.createDataFrame([], schema)
     return rows.where(F.col("source") == name).select(*schema.fieldNames())
 

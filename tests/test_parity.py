@@ -51,3 +51,14 @@ def test_fingerprint_manifest_check(spark, workdir):
     assert len(same) == 12 and all(same.values())
     other = {r["table_name"]: r["ok"] for r in fingerprint_check(spark, data("odd"), manifest).collect()}
     assert not other["customer_versions"] and not other["order_promo_applications"]
+
+
+def test_differences_do_not_depend_on_the_side(spark):
+    from feedmart.operators.parity import diff_tables
+    pairs = [("date'2025-03-01'", "timestamp'2025-03-01 13:00:00'", 2), ("1", "1.5D", 2), ("1", "1.00", 0),
+             ("cast('0.12345678901234567891' as decimal(38,20))", "cast('0.12345678901234567892' as decimal(38,20))", 2),
+             ("cast('7.5' as decimal(38,30))", "cast('7.50' as decimal(20,2))", 0),
+             ("cast('7' as decimal(38,30))", "cast(7 as bigint)", 0)]
+    for one, other, expected in pairs:
+        a, b = (spark.sql(f"select {value} as v") for value in (one, other))
+        assert diff_tables(a, b).count() == expected == diff_tables(b, a).count(), (one, other)
