@@ -59,7 +59,7 @@ def account_merge_map(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def order_attribution(spark: SparkSession, folder: str) -> DataFrame:
-    return _resolver(spark, folder).attribution
+    return _resolver(spark, folder).attribution.drop("committed_at")
 
 
 def fx_rate_calendar(spark: SparkSession, folder: str) -> DataFrame:

@@ -98,7 +98,7 @@ def identity_lookup(mmap: DataFrame) -> DataFrame:
             .where(F.col("key").isNotNull()))
 
 
-def attribute_orders(orders: DataFrame, mmap: DataFrame, guest_id: int) -> DataFrame:
+def attribute_orders(orders: DataFrame, mmap: DataFrame, guest_id: int, keep: tuple[str, ...] = ()) -> DataFrame:
     """Resolve the customer of each order with a single lookup join.
 
     A registered order looks up its account (``i:`` key) and takes the
@@ -107,16 +107,17 @@ def attribute_orders(orders: DataFrame, mmap: DataFrame, guest_id: int) -> DataF
     group's canonical id, else ``guest_id``. Guest orders without an email
     never enter the join, so no NULL key is shuffled.
 
-    ``orders`` needs order_id, customer_id, guest_email.
-    Columns: order_id, raw_customer_id, customer_id.
+    ``orders`` needs order_id, customer_id, guest_email and the columns to ``keep``.
+    Columns: order_id, those kept, raw_customer_id, customer_id.
     """
     key = (F.when(F.col("customer_id").isNotNull(), F.concat(F.lit("i:"), F.col("customer_id").cast("string")))
            .when(F.col("guest_email").isNotNull(), F.concat(F.lit("e:"), email_key(F.col("guest_email")))))
-    keyed = orders.select("order_id", F.col("customer_id").alias("raw_customer_id"), key.alias("key"))
+    keyed = orders.select("order_id", *keep, F.col("customer_id").alias("raw_customer_id"), key.alias("key"))
     guest = F.lit(guest_id).cast("bigint")
     joined = (keyed.where(F.col("key").isNotNull())
               .join(identity_lookup(mmap), "key", "left")
-              .select("order_id", "raw_customer_id",
+              .select("order_id", *keep, "raw_customer_id",
                       F.coalesce("canonical_id", "raw_customer_id", guest).alias("customer_id")))
-    no_key = keyed.where(F.col("key").isNull()).select("order_id", "raw_customer_id", guest.alias("customer_id"))
+    no_key = keyed.where(F.col("key").isNull()).select(
+        "order_id", *keep, "raw_customer_id", guest.alias("customer_id"))
     return joined.unionByName(no_key)

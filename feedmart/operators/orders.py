@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from decimal import Decimal
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from feedmart.sources.schemas import MONEY
@@ -66,16 +66,19 @@ def first_deletion_after_placement(orders: DataFrame, deletions: DataFrame) -> D
     """Per registered order, the earliest deletion of its placing account after placement.
 
     ``orders``: order_id, customer_id (raw, placing account), committed_at.
-    Deletions are first reduced to the set of distinct deletion instants per
-    account, so the join on the account emits one row per order.
+    Each deletion covers the placements since the account's previous one, so
+    an order meets at most one of them, however often its account was deleted.
     Columns: order_id, customer_id, deleted_after (NULL-free; orders without one are absent).
     """
-    per_account = deletions.groupBy("customer_id").agg(F.collect_set("deleted_at").alias("__dels"))
-    registered = orders.where(F.col("customer_id").isNotNull()).select("order_id", "customer_id", "committed_at")
-    after = F.array_min(F.filter("__dels", lambda d: d > F.col("committed_at")))
-    return (registered.join(per_account, "customer_id", "inner")
-            .select("order_id", "customer_id", after.alias("deleted_after"))
-            .where(F.col("deleted_after").isNotNull()))
+    previous = F.lag("deleted_at").over(Window.partitionBy("customer_id").orderBy("deleted_at"))
+    spans = (deletions.where(F.col("customer_id").isNotNull()).distinct()
+             .select(F.col("customer_id").alias("account"), F.col("deleted_at").alias("deleted_after"),
+                     previous.alias("since")))
+    placed = F.col("committed_at")
+    covered = ((F.col("customer_id") == F.col("account")) & (placed < F.col("deleted_after"))
+               & (F.col("since").isNull() | (placed >= F.col("since"))))
+    return (orders.select("order_id", "customer_id", "committed_at").join(spans, covered, "inner")
+            .select("order_id", "customer_id", "deleted_after"))
 
 
 def cascades(deleted_after: Column, first_capture_at: Column, first_fulfilled_at: Column) -> Column:
@@ -103,6 +106,16 @@ def order_status(captured: Column, refunded: Column, cancelled: Column, latest_s
             .otherwise("pending"))
 
 
+def with_status(orders: DataFrame) -> DataFrame:
+    """``orders`` joined to their rollups, with sums of 0.00 for none, ``cascade_at`` and ``status``."""
+    cascade = cascades(F.col("deleted_after"), F.col("first_capture_at"), F.col("first_fulfilled_at"))
+    return (orders.withColumns({c: F.coalesce(c, zero_money()) for c in ("captured_eur", "refunded_eur")})
+            .withColumn("cascade_at", F.when(cascade, F.col("deleted_after")))
+            .withColumn("status", order_status(
+                F.col("captured_eur"), F.col("refunded_eur"),
+                F.col("first_cancelled_at").isNotNull() | F.col("cascade_at").isNotNull(), F.col("latest_state"))))
+
+
 def promo_candidates(promos: DataFrame, prefix: str) -> DataFrame:
     """Per order, the best in-force application overall and the best without a threshold code.
 

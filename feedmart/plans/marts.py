@@ -32,19 +32,17 @@ def _zero() -> F.Column:
 
 
 def mart_daily_revenue(s: Staging, guest_id: int = 0) -> DataFrame:
-    days = m.order_days(s)
-    per_day = days.groupBy("day").agg(F.count(F.lit(1)).alias("order_count"),
+    day = F.col("placed_at").cast("date").alias("day")
+    per_day = s.orders_with("placed_at", "total_eur").groupBy(day).agg(F.count(F.lit(1)).alias("order_count"),
                                       F.sum("total_eur").cast(MONEY).alias("gross_revenue_eur"))
-    lines = m.per_order_lines(s).join(days.select("order_id", "day"), "order_id", "inner")
-    line_day = lines.groupBy("day").agg(F.sum("net_eur").cast(MONEY).alias("net_revenue_eur"))
+    line_day = s.lines_by_day().groupBy("day").agg(F.sum("net_eur").cast(MONEY).alias("net_revenue_eur"))
     return per_day.join(line_day, "day", "inner").select(
         "day", "gross_revenue_eur", "net_revenue_eur", "order_count")
 
 
 def mart_revenue_by_day_currency(s: Staging, guest_id: int = 0) -> DataFrame:
-    per_order = s.order_lines.groupBy("order_id", "currency").agg(F.sum("net_eur").alias("r"))
-    days = s.orders.select("order_id", F.col("placed_at").cast("date").alias("day"))
-    return (per_order.join(days, "order_id", "inner").groupBy("day", "currency")
+    per_order = s.lines_by_day().groupBy("order_id", "day", "currency").agg(F.sum("net_eur").alias("r"))
+    return (per_order.groupBy("day", "currency")
             .agg(F.sum("r").cast(MONEY).alias("revenue_eur"), F.count(F.lit(1)).alias("order_count")))
 
 
@@ -60,7 +58,7 @@ def mart_revenue_by_region(s: Staging, guest_id: int = 0) -> DataFrame:
 
 def mart_customer_segment_revenue(s: Staging, guest_id: int = 0) -> DataFrame:
     lines = m.per_order_lines(s)
-    orders = s.orders.select("order_id", "customer_id")
+    orders = s.orders_with("customer_id")
     per_cust = (lines.join(orders, "order_id", "inner").groupBy("customer_id")
                 .agg(F.sum("net_eur").alias("r"), F.count(F.lit(1)).alias("n")))
     cust = s.customers.select("customer_id", "segment")
@@ -119,7 +117,7 @@ def mart_duplicate_customers(s: Staging, guest_id: int = 0) -> DataFrame:
 
 
 def mart_order_status_distribution(s: Staging, guest_id: int = 0) -> DataFrame:
-    return s.orders.groupBy("status").agg(F.count(F.lit(1)).alias("order_count"),
+    return s.orders_with("status", "total_eur").groupBy("status").agg(F.count(F.lit(1)).alias("order_count"),
                                           F.sum("total_eur").cast(MONEY).alias("total_eur"))
 
 
@@ -134,7 +132,8 @@ def mart_promo_performance(s: Staging, guest_id: int = 0) -> DataFrame:
                  .agg(F.count_if(F.col("removed_at").isNull()).alias("active")))
     per_code = per_order.groupBy("promo_code").agg(
         F.count(F.lit(1)).alias("total_applications"), F.sum("active").cast("bigint").alias("active_applications"))
-    won = (s.orders.where(F.col("promo_id").isNotNull()).groupBy(F.col("promo_id").alias("promo_code"))
+    won = (s.orders_with("promo_id", "total_eur").where(F.col("promo_id").isNotNull())
+           .groupBy(F.col("promo_id").alias("promo_code"))
            .agg(F.sum("total_eur").alias("won")))
     return per_code.join(won, "promo_code", "left").select(
         "promo_code", "total_applications", "active_applications",
@@ -145,8 +144,7 @@ def mart_refund_rate(s: Staging, guest_id: int = 0) -> DataFrame:
     cap = F.when(F.col("kind") == "capture", F.col("amount_eur")).otherwise(_zero())
     ref = F.when(F.col("kind") == "refund", F.col("amount_eur")).otherwise(_zero())
     per_order = s.payments.groupBy("order_id").agg(F.sum(cap).alias("c"), F.sum(ref).alias("r"))
-    days = s.orders.select("order_id", F.col("placed_at").cast("date").alias("day"))
-    per_day = (per_order.join(days, "order_id", "inner").groupBy("day")
+    per_day = (per_order.join(s.order_days(), "order_id", "inner").groupBy("day")
                .agg(F.sum("c").cast(MONEY).alias("captured_eur"), F.sum("r").cast(MONEY).alias("refunded_eur")))
     rate = F.when(F.col("captured_eur") == 0, F.lit(None).cast(RATIO)) \
         .otherwise(exact_ratio(F.col("refunded_eur"), F.col("captured_eur"), 4, num_scale=2, den_scale=2))

@@ -26,26 +26,21 @@ def _label(col: str) -> Column:
     return F.coalesce(F.col(col), F.lit(UNKNOWN))
 
 
-def with_customer(orders: DataFrame, customers: DataFrame, cols: tuple[str, ...], guest_id: int = 0) -> DataFrame:
-    """Left-join customer attributes to row-level orders, keeping the guest key out of the shuffle.
+#: Parts over which the orders of the guest id are spread in joins on the customer.
+GUEST_PARTS = 1024
 
-    Guest checkouts share one customer id, often the largest single key. Those
-    orders take the guest row by broadcast (the staging adds exactly one guest
-    row), the rest meet the customer table in a regular join; the two parts
-    are unioned. Columns: the order columns plus ``cols``.
-    """
-    dim = customers.select("customer_id", *cols)
-    guest_row = F.broadcast(dim.where(F.col("customer_id") == guest_id))
-    guests = orders.where(F.col("customer_id") == guest_id).join(guest_row, "customer_id", "left")
-    others = (orders.where(F.col("customer_id").isNull() | (F.col("customer_id") != guest_id))
-              .join(dim.where(F.col("customer_id") != guest_id), "customer_id", "left"))
-    return others.unionByName(guests)
 
+def with_customer(orders: DataFrame, customers: DataFrame, cols: tuple[str, ...], guest_id: int = 0) -> DataFrame:
+    """Left-join customer attributes to row-level orders. Columns: the order columns plus ``cols``.
 
-def order_days(s: Staging) -> DataFrame:
-    """order_id, customer_id, placed_at, day, total_eur of every visible order."""
-    return s.orders.select("order_id", "customer_id", "placed_at",
-                           F.col("placed_at").cast("date").alias("day"), "total_eur")
+    Guest checkouts share one customer id, often the largest single key, and
+    have no attributes. A second join key spreads them over many partitions,
+    where they match nothing and so get NULLs.
+    """
+    guest = F.col("customer_id") == guest_id
+    spread = F.when(guest, F.pmod("order_id", F.lit(GUEST_PARTS))).otherwise(0).cast("int")
+    dim = customers.where(~guest).select("customer_id", F.lit(0).alias("__part"), *cols)
+    return orders.withColumn("__part", spread).join(dim, ["customer_id", "__part"], "left").drop("__part")
 
 
 def active_customers(s: Staging, guest_id: int = 0) -> DataFrame:
@@ -55,19 +50,21 @@ def active_customers(s: Staging, guest_id: int = 0) -> DataFrame:
 
 def orders_enriched(s: Staging, guest_id: int = 0) -> DataFrame:
     """Visible orders with the current segment and region of their customer (no label)."""
-    return with_customer(s.orders, s.customers, ("segment", "region"), guest_id).select(
+    orders = s.orders_with("customer_id", "placed_at", "total_eur", "status", "promo_id")
+    return with_customer(orders, s.customers, ("segment", "region"), guest_id).select(
         "order_id", "customer_id", "segment", "region", "placed_at", "total_eur", "status", "promo_id")
 
 
 def orders_by_segment(s: Staging, guest_id: int = 0) -> DataFrame:
     """Every visible order with its customer's current segment, 'UNKNOWN' when none."""
-    return (with_customer(s.orders, s.customers, ("segment",), guest_id)
+    return (with_customer(s.orders_with("customer_id", "total_eur"), s.customers, ("segment",), guest_id)
             .select(_label("segment").alias("segment"), "order_id", "total_eur"))
 
 
 def customer_order_summary(s: Staging, guest_id: int = 0) -> DataFrame:
     """Per customer (guest excluded): orders, spend, first and last placement."""
-    return (s.orders.where(F.col("customer_id") != guest_id).groupBy("customer_id")
+    return (s.orders_with("customer_id", "placed_at", "total_eur")
+            .where(F.col("customer_id") != guest_id).groupBy("customer_id")
             .agg(F.count(F.lit(1)).alias("order_count"),
                  F.sum("total_eur").cast(MONEY).alias("lifetime_spend_eur"),
                  F.min("placed_at").alias("first_order_at"), F.max("placed_at").alias("last_order_at")))
@@ -75,7 +72,7 @@ def customer_order_summary(s: Staging, guest_id: int = 0) -> DataFrame:
 
 def per_customer_orders(s: Staging) -> DataFrame:
     """Per customer id (guest included): order count and summed order value."""
-    return s.orders.groupBy("customer_id").agg(
+    return s.orders_with("customer_id", "total_eur").groupBy("customer_id").agg(
         F.count(F.lit(1)).alias("order_count"), F.sum("total_eur").cast(MONEY).alias("spend_eur"))
 
 
@@ -90,7 +87,8 @@ def customer_spend_by_segment_region(s: Staging, guest_id: int = 0) -> DataFrame
 
 def first_orders(s: Staging, guest_id: int = 0) -> DataFrame:
     """Per customer (guest excluded): first order by local time then order_id, and lifetime totals."""
-    return (s.orders.where(F.col("customer_id") != guest_id).groupBy("customer_id")
+    return (s.orders_with("customer_id", "placed_at", "total_eur")
+            .where(F.col("customer_id") != guest_id).groupBy("customer_id")
             .agg(F.min(F.struct("placed_at", "order_id", "total_eur")).alias("__f"),
                  F.count(F.lit(1)).alias("order_count"),
                  F.sum("total_eur").cast(MONEY).alias("spend_eur"))
@@ -104,7 +102,7 @@ def cohort_retention_by_month(s: Staging, guest_id: int = 0) -> DataFrame:
     """Customers, orders and spend per first-order cohort and months since it."""
     cohorts = first_orders(s, guest_id).select("customer_id", "cohort_month")
     month = F.trunc(F.col("placed_at").cast("date"), "month")
-    per_cust_month = (s.orders.where(F.col("customer_id") != guest_id)
+    per_cust_month = (s.orders_with("customer_id", "placed_at", "total_eur").where(F.col("customer_id") != guest_id)
                       .groupBy("customer_id", month.alias("order_month"))
                       .agg(F.count(F.lit(1)).alias("n"), F.sum("total_eur").alias("spend")))
     joined = per_cust_month.join(cohorts, "customer_id", "inner")
@@ -115,18 +113,12 @@ def cohort_retention_by_month(s: Staging, guest_id: int = 0) -> DataFrame:
 
 
 def guest_order_classification(s: Staging, guest_id: int = 0) -> DataFrame:
-    """Flags per order: unmatched guest (the guest id) or attributed to a positive id that is not active.
-
-    Guest orders need no lookup; only the others meet the customer table.
-    """
-    known = active_customers(s, guest_id).select("customer_id", F.lit(True).alias("__known"))
-    guests = s.orders.where(F.col("customer_id") == guest_id).select(
-        "order_id", "customer_id", F.lit(True).alias("is_unmatched_guest"),
-        F.lit(False).alias("is_guest_attributed"), "total_eur")
-    others = s.orders.where(F.col("customer_id") != guest_id).join(known, "customer_id", "left").select(
-        "order_id", "customer_id", F.lit(False).alias("is_unmatched_guest"),
+    """Flags per order: unmatched guest (the guest id) or attributed to a positive id that is not active."""
+    known = s.customers.select("customer_id", F.lit(True).alias("__known"))
+    orders = with_customer(s.orders_with("customer_id", "total_eur"), known, ("__known",), guest_id)
+    return orders.where(F.col("customer_id").isNotNull()).select(
+        "order_id", "customer_id", (F.col("customer_id") == guest_id).alias("is_unmatched_guest"),
         ((F.col("customer_id") > guest_id) & F.col("__known").isNull()).alias("is_guest_attributed"), "total_eur")
-    return others.unionByName(guests)
 
 
 def order_lifecycle_summary(s: Staging) -> DataFrame:
@@ -138,26 +130,23 @@ def order_lifecycle_summary(s: Staging) -> DataFrame:
 
 def line_revenue(s: Staging) -> DataFrame:
     """Lines of visible orders with the order's day."""
-    days = s.orders.select("order_id", F.col("placed_at").cast("date").alias("day"))
-    return s.order_lines.join(days, "order_id", "inner")
+    return s.lines_by_day()
 
 
 def per_order_lines(s: Staging) -> DataFrame:
-    """Per order with lines: summed net value (NULLs skipped)."""
+    """Per order with lines, visible or not: summed net value (NULLs skipped)."""
     return s.order_lines.groupBy("order_id").agg(F.sum("net_eur").cast(MONEY).alias("net_eur"))
 
 
 def line_net_by_day(s: Staging) -> DataFrame:
-    per_order = per_order_lines(s)
-    days = s.orders.select("order_id", F.col("placed_at").cast("date").alias("day"))
-    return (per_order.join(days, "order_id", "inner").groupBy("day")
+    per_order = s.lines_by_day().groupBy("order_id", "day").agg(F.sum("net_eur").alias("net_eur"))
+    return (per_order.groupBy("day")
             .agg(F.sum("net_eur").cast(MONEY).alias("net_revenue_eur"),
                  F.count(F.lit(1)).alias("order_count")))
 
 
 def order_line_sku_summary(s: Staging) -> DataFrame:
-    visible = s.orders.select("order_id")
-    return (s.order_lines.join(visible, "order_id", "left_semi").groupBy("order_id", "sku")
+    return (s.lines_by_day().groupBy("order_id", "sku")
             .agg(F.sum("quantity").cast("bigint").alias("sku_quantity"),
                  F.sum("net_eur").cast(MONEY).alias("sku_net_eur")))
 
@@ -187,15 +176,13 @@ def product_daily_sales(s: Staging) -> DataFrame:
 
 
 def order_payment_flows(s: Staging) -> DataFrame:
-    days = s.orders.select("order_id", F.col("placed_at").cast("date").alias("day"))
-    return s.payments.join(days, "order_id", "inner").select(
+    return s.payments.join(s.order_days(), "order_id", "inner").select(
         "payment_id", "order_id", "day", "currency", "kind", "amount_eur")
 
 
 def fx_exposure_by_day(s: Staging) -> DataFrame:
     per_order = s.payments.groupBy("order_id", "currency", "kind").agg(F.sum("amount_eur").alias("a"))
-    days = s.orders.select("order_id", F.col("placed_at").cast("date").alias("day"))
-    return (per_order.join(days, "order_id", "inner").groupBy("day", "currency", "kind")
+    return (per_order.join(s.order_days(), "order_id", "inner").groupBy("day", "currency", "kind")
             .agg(F.sum("a").cast(MONEY).alias("exposure_eur")))
 
 
@@ -207,7 +194,7 @@ def currency_daily_exposure(s: Staging) -> DataFrame:
 def order_settlement_timing(s: Staging) -> DataFrame:
     caps = (s.payments.where(F.col("kind") == "capture").groupBy("order_id")
             .agg(F.max("amount_eur").alias("max_capture_amount")))
-    orders = s.orders.select("order_id", "placed_at")
+    orders = s.orders_with("placed_at")
     return caps.join(orders, "order_id", "inner").select(
         "order_id", "placed_at", F.col("placed_at").cast("date").alias("first_capture_day"),
         F.col("max_capture_amount").cast(MONEY).alias("max_capture_amount"))
@@ -215,7 +202,7 @@ def order_settlement_timing(s: Staging) -> DataFrame:
 
 def shipping_lead_time_by_order(s: Staging) -> DataFrame:
     """Hours from placement to first valid shipment, on minute-truncated local clocks."""
-    out = s.orders.join(s.shipments, "order_id", "left")
+    out = s.orders_with("customer_id", "placed_at").join(s.shipments, "order_id", "left")
     minutes = minute_index("shipped_at") - minute_index("placed_at")
     hours = exact_ratio(minutes, F.lit(60), 2)
     return out.select("order_id", "customer_id", "placed_at", "shipped_at",
@@ -262,7 +249,7 @@ def distinct_buyers_by_day_approx(s: Staging, lg_config_k: int = 14) -> DataFram
     before the shuffle, so no (day, customer) pair list is ever shuffled.
     """
     sketch = F.hll_sketch_agg("customer_id", lg_config_k)
-    return (s.orders.groupBy(F.col("placed_at").cast("date").alias("day"))
+    return (s.orders_with("customer_id", "placed_at").groupBy(F.col("placed_at").cast("date").alias("day"))
             .agg(F.hll_sketch_estimate(sketch).cast("double").alias("approx_buyers")))
 
 
@@ -289,7 +276,8 @@ def customer_cohort_assignment(s: Staging, guest_id: int = 0) -> DataFrame:
 def cohort_order_retention(s: Staging, guest_id: int = 0) -> DataFrame:
     """Every order of a non-guest customer tagged with the customer's cohort."""
     cohorts = customer_cohort_assignment(s, guest_id)
-    return (s.orders.where(F.col("customer_id") != guest_id).join(cohorts, "customer_id", "inner")
+    return (s.orders_with("customer_id", "placed_at", "total_eur")
+            .where(F.col("customer_id") != guest_id).join(cohorts, "customer_id", "inner")
             .select("order_id", "customer_id", "cohort_month", "placed_at", "total_eur"))
 
 
@@ -309,13 +297,13 @@ def duplicate_order_mapping(s: Staging, guest_id: int = 0) -> DataFrame:
 
 def daily_order_aggregates(s: Staging) -> DataFrame:
     """Orders and order value per local order day."""
-    return (s.orders.groupBy(F.col("placed_at").cast("date").alias("day"))
+    return (s.orders_with("placed_at", "total_eur").groupBy(F.col("placed_at").cast("date").alias("day"))
             .agg(F.count(F.lit(1)).alias("order_count"), F.sum("total_eur").cast(MONEY).alias("total_eur")))
 
 
 def orders_by_region(s: Staging, guest_id: int = 0) -> DataFrame:
     """Every visible order with its customer's current region, 'UNKNOWN' when none."""
-    return (with_customer(s.orders, s.customers, ("region",), guest_id)
+    return (with_customer(s.orders_with("customer_id", "total_eur"), s.customers, ("region",), guest_id)
             .select(_label("region").alias("region"), "order_id", "total_eur"))
 
 
@@ -348,8 +336,7 @@ def daily_payments(s: Staging) -> DataFrame:
     cap = F.when(F.col("kind") == "capture", F.col("amount_eur")).otherwise(zero)
     ref = F.when(F.col("kind") == "refund", F.col("amount_eur")).otherwise(zero)
     per_order = s.payments.groupBy("order_id").agg(F.sum(cap).alias("c"), F.sum(ref).alias("r"))
-    days = s.orders.select("order_id", F.col("placed_at").cast("date").alias("day"))
-    return (per_order.join(days, "order_id", "inner").groupBy("day")
+    return (per_order.join(s.order_days(), "order_id", "inner").groupBy("day")
             .agg(F.sum("c").cast(MONEY).alias("captured_eur"), F.sum("r").cast(MONEY).alias("refunded_eur")))
 
 
@@ -369,13 +356,14 @@ def promo_performance_summary(s: Staging) -> DataFrame:
 
 def promo_discount_rollup(s: Staging) -> DataFrame:
     """Orders and order value per winning promo code."""
-    return (s.orders.where(F.col("promo_id").isNotNull()).groupBy(F.col("promo_id").alias("promo_code"))
+    return (s.orders_with("promo_id", "total_eur").where(F.col("promo_id").isNotNull())
+            .groupBy(F.col("promo_id").alias("promo_code"))
             .agg(F.count(F.lit(1)).alias("order_count"), F.sum("total_eur").cast(MONEY).alias("revenue_eur")))
 
 
 def order_shipping_status(s: Staging) -> DataFrame:
     """Every visible order with its first valid shipment, whatever its status."""
-    return s.orders.join(s.shipments, "order_id", "left").select(
+    return s.orders_with("customer_id", "placed_at", "status").join(s.shipments, "order_id", "left").select(
         "order_id", "customer_id", "placed_at", "status", "shipped_at",
         F.col("shipped_at").isNotNull().alias("is_shipped"))
 

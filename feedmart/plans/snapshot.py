@@ -28,7 +28,7 @@ def op_customers(r: FeedResolver) -> DataFrame:
 
 def op_orders(r: FeedResolver) -> DataFrame:
     """Visible orders with the raw account and guest email, total, status and promo."""
-    return r.order_facts.select(
+    return r.with_state(r.visible_orders, ("total_eur", "status", "promo_id")).select(
         F.col("order_id").alias("id"), "customer_id", "guest_email", F.lit(None).cast("string").alias("channel"),
         r.local("committed_at").alias("placed_at"), "total_eur", "status", "promo_id")
 

@@ -10,7 +10,8 @@ so a query that needs only payments plans only payments.
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from collections.abc import Callable, Collection
+from dataclasses import dataclass, replace
 from functools import cached_property
 
 from pyspark.sql import DataFrame
@@ -24,6 +25,10 @@ from feedmart.sources.feed import Feed
 from feedmart.sources.schemas import MONEY
 
 
+ORDER_COLUMNS = ("order_id", "customer_id", "channel", "placed_at", "placed_at_utc", "total_eur", "status",
+                 "promo_id")
+
+
 @dataclass(frozen=True)
 class Staging:
     """The nine staging tables. Wall-clock columns are local ``timestamp_ntz``."""
@@ -37,12 +42,32 @@ class Staging:
     shipments: DataFrame           # order_id, shipped_at
     products: DataFrame            # sku, name, category
     fx_rates: DataFrame            # date, currency, rate_to_eur
+    # Cheaper ways to parts of the tables above, where the source has them.
+    order_view: Callable[..., DataFrame] | None = None
+    dated_lines: DataFrame | None = None
+
+    def orders_with(self, *columns: str) -> DataFrame:
+        """``order_id`` and the named columns of every order.
+
+        A report that needs only an order's day then derives neither its
+        customer nor its status.
+        """
+        return (self.order_view or self.orders.select)("order_id", *columns)
+
+    def order_days(self) -> DataFrame:
+        """order_id and the local ``day`` on which each order was placed."""
+        return self.orders_with("placed_at").select("order_id", F.col("placed_at").cast("date").alias("day"))
+
+    def lines_by_day(self) -> DataFrame:
+        """The lines of visible orders with the order's ``day``."""
+        if self.dated_lines is not None:
+            return self.dated_lines
+        return self.order_lines.join(self.order_days(), "order_id", "inner")
 
     def persisted(self, names=("customers", "orders", "order_lines", "payments")) -> "Staging":
         """Persist the tables many marts share, for a multi-mart build."""
-        from dataclasses import replace
         from pyspark import StorageLevel
-        return replace(self, **{n: getattr(self, n).persist(StorageLevel.MEMORY_AND_DISK) for n in names})
+        return replace(self, order_view=None, dated_lines=None, **{n: getattr(self, n).persist(StorageLevel.MEMORY_AND_DISK) for n in names})
 
     def unpersist(self, names=("customers", "orders", "order_lines", "payments")) -> None:
         for n in names:
@@ -86,11 +111,17 @@ class FeedResolver:
         return valued.select(
             "order_line_id", "order_id", "sku", "quantity", "unit_price_minor", "discount_minor", "currency",
             minor_to_eur(value_minor, F.col("exponent"), F.col("rate"), self.policy.money_rounding).alias("net_eur"),
-            "committed_at")
+            "committed_at", "__placed")
 
     @cached_property
     def order_lines(self) -> DataFrame:
-        return self.lines_valued.drop("committed_at")
+        return self.lines_valued.drop("committed_at", "__placed")
+
+    @cached_property
+    def dated_lines(self) -> DataFrame:
+        """Lines of visible orders with the order's local ``day``, from the join that values them."""
+        return (self.lines_valued.where(F.col("__placed") < self.T)
+                .withColumn("day", self.local("__placed").cast("date")).drop("committed_at", "__placed"))
 
     @cached_property
     def payments_all(self) -> DataFrame:
@@ -177,36 +208,29 @@ class FeedResolver:
 
     @cached_property
     def attribution(self) -> DataFrame:
-        return identity.attribute_orders(self.visible_orders, self.merge_map, self.policy.guest_id)
+        return identity.attribute_orders(self.visible_orders, self.merge_map, self.policy.guest_id,
+                                         keep=("committed_at",))
 
     @cached_property
     def deletions(self) -> DataFrame:
         return ops.deletion_events(self.feed["customer_status_events"], self.T)
 
-    @cached_property
-    def order_rollup(self) -> DataFrame:
-        """Visible orders joined to every order-grain child, each reduced to one row per order first.
+    def settled(self, orders: DataFrame) -> DataFrame:
+        """``orders`` (visible ones) with their settlement, milestones, deletion cascade and status.
 
-        Payments, lifecycle events, lines, promos and the account's first
-        deletion after placement are aggregated per ``order_id`` and then left
-        joined; the joins share one partitioning and add no further exchange.
+        Payments, lifecycle events and the account's first deletion after
+        placement are aggregated per ``order_id`` and then left joined; the
+        joins share one partitioning and add no further exchange.
         """
         pay = ops.payment_rollup(self.payments_all)
         life = ops.lifecycle_rollup(self.lifecycle_visible)
         dels = ops.first_deletion_after_placement(self.visible_orders, self.deletions).drop("customer_id")
-        out = (self.visible_orders.join(pay, "order_id", "left").join(life, "order_id", "left")
-               .join(dels, "order_id", "left"))
-        zero = ops.zero_money()
-        captured = F.coalesce("captured_eur", zero)
-        refunded = F.coalesce("refunded_eur", zero)
-        cascade = ops.cascades(F.col("deleted_after"), F.col("first_capture_at"), F.col("first_fulfilled_at"))
-        cancelled = F.col("first_cancelled_at").isNotNull() | cascade
-        return out.select(
-            "order_id", "customer_id", "guest_email", "committed_at",
-            captured.alias("captured_eur"), refunded.alias("refunded_eur"),
-            "first_capture_at", "first_fulfilled_at", "first_cancelled_at", "latest_state",
-            F.when(cascade, F.col("deleted_after")).alias("cascade_at"),
-            ops.order_status(captured, refunded, cancelled, F.col("latest_state")).alias("status"))
+        return ops.with_status(orders.join(pay, "order_id", "left").join(life, "order_id", "left")
+                               .join(dels, "order_id", "left"))
+
+    @cached_property
+    def order_rollup(self) -> DataFrame:
+        return self.settled(self.visible_orders)
 
     @cached_property
     def order_settlement(self) -> DataFrame:
@@ -234,25 +258,32 @@ class FeedResolver:
         return ops.winning_promo(self.promo_applications, self.order_totals,
                                  self.policy.threshold_prefix, self.policy.threshold_minimum)
 
-    @cached_property
-    def order_facts(self) -> DataFrame:
-        """Visible orders with raw account, total, settlement, status and promo, in one order-grain join."""
-        totals = ops.line_totals(self.order_lines)
-        promos = ops.promo_candidates(self.promo_applications, self.policy.threshold_prefix)
-        out = (self.order_rollup.join(totals, "order_id", "left").join(promos, "order_id", "left")
-               .withColumn("total_eur", F.coalesce("lines_eur", ops.zero_money())))
-        w = ops.winning_promo_of(F.col("total_eur"), F.col("best_any"), F.col("best_plain"),
-                                 self.policy.threshold_minimum)
-        return out.withColumn("promo_id", w.promo_code).drop("lines_eur", "best_any", "best_plain")
+    def with_state(self, orders: DataFrame, columns: Collection[str]) -> DataFrame:
+        """``orders`` with those of ``status``, ``total_eur`` and ``promo_id`` that ``columns`` names.
+
+        Every child table is joined at order grain, and only where it is needed.
+        """
+        out = self.settled(orders) if "status" in columns else orders
+        if "total_eur" in columns or "promo_id" in columns:
+            out = (out.join(ops.line_totals(self.order_lines), "order_id", "left")
+                   .withColumn("total_eur", F.coalesce("lines_eur", ops.zero_money()).cast(MONEY)))
+        if "promo_id" in columns:
+            promos = ops.promo_candidates(self.promo_applications, self.policy.threshold_prefix)
+            winner = ops.winning_promo_of(F.col("total_eur"), F.col("best_any"), F.col("best_plain"),
+                                          self.policy.threshold_minimum)
+            out = out.join(promos, "order_id", "left").withColumn("promo_id", winner.promo_code)
+        return out
+
+    def orders_with(self, *columns: str) -> DataFrame:
+        """The named columns of the visible orders (see ``ORDER_COLUMNS``), deriving only these."""
+        placed = self.attribution if "customer_id" in columns else self.visible_orders
+        derived = {"channel": F.lit(None).cast("string"), "placed_at": self.local("committed_at"),
+                   "placed_at_utc": utc_wall("committed_at")}
+        return self.with_state(placed, columns).select(*(derived.get(c, F.col(c)).alias(c) for c in columns))
 
     @cached_property
     def orders(self) -> DataFrame:
-        facts = self.order_facts.join(self.attribution.select("order_id", F.col("customer_id").alias("__cid")),
-                                      "order_id", "left")
-        return facts.select(
-            "order_id", F.col("__cid").alias("customer_id"), F.lit(None).cast("string").alias("channel"),
-            self.local("committed_at").alias("placed_at"), utc_wall("committed_at").alias("placed_at_utc"),
-            F.col("total_eur").cast(MONEY).alias("total_eur"), "status", "promo_id")
+        return self.orders_with(*ORDER_COLUMNS)
 
     # -- operational snapshot views (used by the snapshot build and the audits)
     @cached_property
@@ -270,4 +301,5 @@ class FeedResolver:
             customers=self.customers, orders=self.orders, order_lines=self.order_lines,
             payments=self.payments, order_lifecycle=self.order_lifecycle,
             promo_applications=self.promo_applications, shipments=self.shipments,
-            products=self.products, fx_rates=self.fx_rates)
+            products=self.products, fx_rates=self.fx_rates,
+            order_view=self.orders_with, dated_lines=self.dated_lines)

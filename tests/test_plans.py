@@ -32,3 +32,10 @@ def test_no_slow_operators(spark, name):
 def test_cutoff_is_pushed_to_scans(spark):
     plan = _plan(jobs.stg_orders(spark, data("sf0.001")))
     assert "PushedFilters: [IsNotNull(committed_at), LessThan(committed_at," in plan
+
+
+@pytest.mark.parametrize("name", ["mart_refund_rate", "order_payment_flows", "line_net_by_day"])
+def test_reports_by_order_day_read_orders_once_and_no_customers(spark, name):
+    plan = _plan(getattr(jobs, name)(spark, data("sf0.001")))
+    assert plan.count("/shop_orders.parquet") == 1
+    assert "/customer_" not in plan
