@@ -284,14 +284,16 @@ def order_state_upsert(spark: SparkSession, folder: str, table: str | None = Non
     return build(load_feed(spark, folder), _out(spark, folder, "order_state_upsert", table))
 
 
-def feed_stream_order_status(spark: SparkSession, folder: str, work: str | None = None) -> DataFrame:
+def feed_stream_order_status(spark: SparkSession, folder: str, work: str | None = None,
+                             files_per_batch: int = 100) -> DataFrame:
     from feedmart.streaming.jobs import feed_stream_order_status as build
-    return build(spark, folder, _out(spark, folder, "feed_stream_order_status", work))
+    return build(spark, folder, _out(spark, folder, "feed_stream_order_status", work), files_per_batch)
 
 
-def feed_stream_line_revenue_by_day(spark: SparkSession, folder: str, work: str | None = None) -> DataFrame:
+def feed_stream_line_revenue_by_day(spark: SparkSession, folder: str, work: str | None = None,
+                                    files_per_batch: int = 100) -> DataFrame:
     from feedmart.streaming.jobs import feed_stream_line_revenue_by_day as build
-    return build(spark, folder, _out(spark, folder, "feed_stream_line_revenue_by_day", work))
+    return build(spark, folder, _out(spark, folder, "feed_stream_line_revenue_by_day", work), files_per_batch)
 
 
 # -- reports beyond the marts ----------------------------------------------

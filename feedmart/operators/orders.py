@@ -21,6 +21,11 @@ def zero_money() -> Column:
     return F.lit(Decimal("0.00")).cast(MONEY)
 
 
+def line_value_minor() -> Column:
+    """A line's value in minor units of its currency, after discount."""
+    return F.col("unit_price_minor") * F.col("quantity") - F.col("discount_minor")
+
+
 def line_totals(lines: DataFrame) -> DataFrame:
     """Sum of rounded line values per order (NULL values skipped)."""
     return lines.groupBy("order_id").agg(F.sum("net_eur").cast(MONEY).alias("lines_eur"))
@@ -43,7 +48,7 @@ def payment_rollup(payments: DataFrame) -> DataFrame:
 
 
 def lifecycle_rollup(events: DataFrame) -> DataFrame:
-    """First fulfilment, first cancellation and latest state per order.
+    """First fulfilment, first cancellation and latest event and state per order.
 
     The latest state is the event with the greatest commit instant, then the
     greatest event_id. States are compared exactly as given.
@@ -51,9 +56,9 @@ def lifecycle_rollup(events: DataFrame) -> DataFrame:
     return events.groupBy("order_id").agg(
         F.min(F.when(F.col("state") == "fulfilled", F.col("committed_at"))).alias("first_fulfilled_at"),
         F.min(F.when(F.col("state") == "cancelled", F.col("committed_at"))).alias("first_cancelled_at"),
-        F.max(F.struct(F.col("committed_at").alias("at"), "event_id", "state")).alias("__latest"),
-    ).select("order_id", "first_fulfilled_at", "first_cancelled_at",
-             F.col("__latest.state").alias("latest_state"))
+        F.max(F.struct(F.col("committed_at").alias("at"), "event_id", "state")).alias("latest"),
+    ).select("order_id", "first_fulfilled_at", "first_cancelled_at", "latest",
+             F.col("latest.state").alias("latest_state"))
 
 
 def deletion_events(status_events: DataFrame, T: Column) -> DataFrame:

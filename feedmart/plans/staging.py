@@ -107,10 +107,9 @@ class FeedResolver:
         placed = self.feed["shop_orders"].select("order_id", F.col("committed_at").alias("__placed"))
         joined = lines.join(placed, "order_id", "inner")
         valued = self.rates.attach(joined, "currency", self.fx_day(F.col("__placed")))
-        value_minor = F.col("unit_price_minor") * F.col("quantity") - F.col("discount_minor")
         return valued.select(
             "order_line_id", "order_id", "sku", "quantity", "unit_price_minor", "discount_minor", "currency",
-            minor_to_eur(value_minor, F.col("exponent"), F.col("rate"), self.policy.money_rounding).alias("net_eur"),
+            minor_to_eur(ops.line_value_minor(), F.col("exponent"), F.col("rate"), self.policy.money_rounding).alias("net_eur"),
             "committed_at", "__placed")
 
     @cached_property

@@ -1,14 +1,16 @@
 """Writing result tables.
 
 Every table is written as its own Parquet dataset ``<folder>/<name>.parquet``
-with mode ``overwrite``: Spark's commit protocol replaces the folder only
-when the job commits, so a rerun after a failure produces the same files.
+with mode ``overwrite``. The old folder is deleted before the new files
+appear, so after a failure the job must be rerun. Tables that must survive a
+stop write to new folders and list them in a log (``append_at_once``).
 """
 
 from __future__ import annotations
 
 from collections.abc import Mapping
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -28,6 +30,21 @@ def write_tables(tables: Mapping[str, DataFrame], folder: str) -> dict[str, str]
     return {name: write_table(df, folder, name) for name, df in tables.items()}
 
 
+def append_at_once(rows: DataFrame, path: str) -> None:
+    """Add ``rows`` (a few) to the log at ``path`` as one file: all of them appear, or none."""
+    rows.coalesce(1).write.mode("append").parquet(path)
+
+
+def logged(spark: SparkSession, path: str, schema: str) -> DataFrame:
+    """The rows of the log at ``path``; none before the first is written."""
+    try:
+        return spark.read.schema(schema).parquet(path)
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return spark.createDataFrame([], schema)
+
+
 def row_counts(spark: SparkSession, folder: str, names, label: str = "table_name") -> DataFrame:
     """One row per written table: its name and the number of rows written.
 

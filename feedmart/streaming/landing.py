@@ -1,31 +1,37 @@
-"""Reading feed tables as one stream and landing it.
-
-Several event tables are read with Structured Streaming in arrival order
-(file by file), normalised to one wide event schema with a ``source`` column
-and unioned, so a single query (and a single checkpoint) tracks the progress
-of all of them. Every micro-batch lands its rows committed before the cutoff
-under its own batch id; a batch replayed after a failure overwrites its own
-folder, so a restart neither loses nor repeats rows.
+"""Reading feed tables as one stream, and keeping what each micro-batch adds.
+
+Several event tables are read with Structured Streaming in arrival order,
+normalised to one wide event schema with a ``source`` column and unioned, so
+a single query (and a single checkpoint) tracks the progress of all of them.
+
+Each micro-batch reduces its own rows to a part: partial results that can be
+merged with those of other batches. A part is written to a new folder and
+counts once its batch id is logged, so a batch that is stopped and replayed
+neither loses nor repeats rows, and its work does not depend on how much was
+read before. Readers merge the parts.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable, Sequence
+from uuid import uuid4
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from feedmart.sources.schemas import FEED_SCHEMAS
+from feedmart.sources.sinks import append_at_once, logged
+
+LOG_SCHEMA = "batch_id bigint, part string"
 
 
-def stream_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
+def stream_table(spark: SparkSession, folder: str, name: str, files_per_batch: int) -> DataFrame:
     """A streaming DataFrame over ``<folder>/<name>.parquet`` (a single file or a directory of files)."""
     path = f"{folder.rstrip('/')}/{name}.parquet"
     files = spark.read.schema(FEED_SCHEMAS[name]).parquet(path).inputFiles()
     single = len(files) == 1 and files[0].rstrip("/").endswith(f"/{name}.parquet")
-    reader = spark.readStream.schema(FEED_SCHEMAS[name]).option("maxFilesPerTrigger", 1)
+    reader = spark.readStream.schema(FEED_SCHEMAS[name]).option("maxFilesPerTrigger", files_per_batch)
     if single:
         return reader.option("pathGlobFilter", f"{name}.parquet").parquet(folder)
     return reader.parquet(path)
@@ -41,13 +47,13 @@ def event_schema(names: Sequence[str]) -> T.StructType:
                          *[T.StructField(k, v) for k, v in fields.items()]])
 
 
-def event_stream(spark: SparkSession, folder: str, names: Sequence[str]) -> DataFrame:
+def event_stream(spark: SparkSession, folder: str, names: Sequence[str], files_per_batch: int) -> DataFrame:
     """All named tables as one stream of normalised events."""
     schema = event_schema(names)
     parts = []
     for n in names:
         cols = set(FEED_SCHEMAS[n].fieldNames())
-        s = stream_table(spark, folder, n)
+        s = stream_table(spark, folder, n, files_per_batch)
         parts.append(s.select(F.lit(n).alias("source"),
                               *[(F.col(f.name) if f.name in cols else F.lit(None).cast(f.dataType)).alias(f.name)
                                 for f in schema.fields[1:]]))
@@ -57,28 +63,31 @@ def event_stream(spark: SparkSession, folder: str, names: Sequence[str]) -> Data
     return out
 
 
-def land_batch(batch: DataFrame, batch_id: int, store: str) -> None:
-    """Write one micro-batch under ``batch=<id>``, one folder per source table."""
-    batch.write.mode("overwrite").partitionBy("source").parquet(f"{store}/batch={batch_id}")
+def events_of(batch: DataFrame, name: str) -> DataFrame:
+    """The rows of one table in a micro-batch, with that table's own columns."""
+    return batch.where(F.col("source") == name).select(
+        *(F.col(f.name).cast(f.dataType).alias(f.name) for f in FEED_SCHEMAS[name].fields))
+
+
+def parts(spark: SparkSession, store: str, schema: str) -> DataFrame:
+    """The rows of all logged parts."""
+    rows = logged(spark, f"{store}/parts", f"{schema}, part string")
+    return rows.join(logged(spark, f"{store}/log", LOG_SCHEMA), "part", "left_semi").drop("part")
 
 
-def landed(spark: SparkSession, store: str, name: str, names: Sequence[str]) -> DataFrame:
-    """The rows of one table landed so far (empty before the first batch)."""
-    schema = FEED_SCHEMAS[name]
-    full = T.StructType([*event_schema(names).fields[1:], T.StructField("batch", T.LongType()),
-                         T.StructField("source", T.StringType())])
-    try:
-        rows = spark.read.schema(full).parquet(store)
-    except AnalysisException as error:
-        if error.getCondition() != "PATH_NOT_FOUND":
-            raise
-        return spark.createDataFrame([], schema)
-    return rows.where(F.col("source") == name).select(*schema.fieldNames())
+def run_stream(spark: SparkSession, folder: str, names: Sequence[str], visible: Column, work: str,
+               reduce: Callable[[DataFrame], DataFrame], files_per_batch: int) -> None:
+    """Read all available input and keep ``reduce(micro-batch)`` as one part per micro-batch."""
+    store = f"{work}/store"
 
+    def keep(batch: DataFrame, batch_id: int) -> None:
+        log = logged(spark, f"{store}/log", LOG_SCHEMA)
+        if not log.where(F.col("batch_id") == batch_id).isEmpty():
+            return
+        part = f"batch-{uuid4().hex}"
+        reduce(batch).write.parquet(f"{store}/parts/part={part}")
+        append_at_once(spark.createDataFrame([(batch_id, part)], LOG_SCHEMA), f"{store}/log")
 
-def run_stream(spark: SparkSession, folder: str, names: Sequence[str], visible: Column, checkpoint: str,
-               on_batch: Callable[[DataFrame, int], None]) -> None:
-    """Run the unioned stream until all available input is consumed, calling ``on_batch`` per micro-batch."""
-    query = (event_stream(spark, folder, names).where(visible).writeStream.foreachBatch(on_batch)
-             .option("checkpointLocation", checkpoint).trigger(availableNow=True).start())
-    query.awaitTermination()
+    events = event_stream(spark, folder, names, files_per_batch).where(visible)
+    (events.writeStream.foreachBatch(keep).option("checkpointLocation", f"{work}/checkpoint")
+     .trigger(availableNow=True).start().awaitTermination())

@@ -52,21 +52,39 @@ def test_approximate_reports_within_bounds(spark):
     assert all(abs(approx[d] - exact[d]) <= 0.05 * exact[d] for d in exact)
 
 
-def test_upsert_rewrites_only_changed_months(spark, workdir):
+def test_upsert_writes_only_changed_months_and_survives_a_stop(spark, workdir):
     import os
+    import shutil
+
+    import pytest
+
     from feedmart.plans.upsert import merge_orders, stored
     from feedmart.sources.feed import load_feed
     feed = load_feed(spark, data("sf0.001"))
+    earlier = feed.at(feed.as_of_micros - 7 * 86_400_000_000)
     table = f"{workdir}/orders"
-    merge_orders(feed.at(feed.as_of_micros - 7 * 86_400_000_000), table)
-    months = sorted(d for d in os.listdir(f"{table}/data") if d.startswith("placed_month="))
-    before = {m: sorted(os.listdir(f"{table}/data/{m}")) for m in months}
+    months = lambda part: {d for d in os.listdir(f"{table}/data/{part}") if d.startswith("placed_month=")}
+
+    merge_orders(earlier, table)
+    (first,) = os.listdir(f"{table}/data")
+    before = spark_bag(stored(spark, table))
+    # A merge that stopped after writing some of its months, before they were logged.
+    some = sorted(months(first))[0]
+    shutil.copytree(f"{table}/data/{first}/{some}", f"{table}/data/merge-stopped/{some}")
+    assert spark_bag(stored(spark, table)) == before
+
     merge_orders(feed, table)
-    after = {m: sorted(os.listdir(f"{table}/data/{m}")) for m in months}
-    unchanged = [m for m in months if before[m] == after[m]]
-    assert unchanged and len(unchanged) < len(months)
-    got = stored(spark, table).drop("last_changed_as_of")
-    assert spark_bag(got) == spark_bag(jobs.stg_orders(spark, data("sf0.001")))
+    (second,) = set(os.listdir(f"{table}/data")) - {first, "merge-stopped"}
+    assert months(second) and len(months(second)) < len(months(first))
+    assert spark_bag(stored(spark, table).drop("last_changed_as_of")) == spark_bag(
+        jobs.stg_orders(spark, data("sf0.001")))
+
+    merge_orders(earlier, table)  # merged before, so nothing happens
+    assert len(os.listdir(f"{table}/data")) == 3
+    with pytest.raises(ValueError, match="later cutoff"):
+        merge_orders(feed.at(feed.as_of_micros - 86_400_000_000), table)
+    with pytest.raises(ValueError, match="business rules"):
+        merge_orders(feed.with_policy(feed.policy.with_changes(fixing_hour=15)), table)
 
 
 def test_upsert_stamps_match_brute_force(spark, workdir):

@@ -1,5 +1,8 @@
 """Streamed feed: many micro-batches, out-of-order arrival, and a restart between runs."""
 
+import os
+import shutil
+
 from pyspark.sql import functions as F
 
 from conftest import data
@@ -34,16 +37,22 @@ def test_stream_restart_matches_batch(spark, workdir):
     feed = f"{workdir}/feed"
     work = f"{workdir}/work"
     _split_feed(spark, data("sf0.001"), feed, parts=4, first=1, last=2)
-    first = jobs.feed_stream_order_status(spark, feed, f"{work}/status")
+    first = jobs.feed_stream_order_status(spark, feed, f"{work}/status", files_per_batch=1)
     assert spark_bag(first) == spark_bag(jobs.order_status(spark, feed))
-    jobs.feed_stream_line_revenue_by_day(spark, feed, f"{work}/lines")
+    jobs.feed_stream_line_revenue_by_day(spark, feed, f"{work}/lines", files_per_batch=1)
+    # Parts of a batch that stopped before it was logged do not count.
+    parts = f"{work}/status/store/parts"
+    shutil.copytree(f"{parts}/{sorted(os.listdir(parts))[0]}", f"{parts}/part=batch-stopped")
     # The rest of the files arrive; the streams resume from their checkpoints.
     _split_feed(spark, data("sf0.001"), feed, parts=4, first=3, last=4)
-    status = jobs.feed_stream_order_status(spark, feed, f"{work}/status")
+    status = jobs.feed_stream_order_status(spark, feed, f"{work}/status", files_per_batch=1)
     assert spark_bag(status) == spark_bag(jobs.order_status(spark, data("sf0.001")))
-    lines = jobs.feed_stream_line_revenue_by_day(spark, feed, f"{work}/lines")
+    lines = jobs.feed_stream_line_revenue_by_day(spark, feed, f"{work}/lines", files_per_batch=1)
     assert spark_bag(lines) == spark_bag(jobs.line_net_by_day(spark, data("sf0.001")))
-    log = spark.read.parquet(f"{work}/status/status/_log")
+    log = spark.read.parquet(f"{work}/status/store/log")
     assert log.count() == log.select("batch_id").distinct().count() > 2
-    # Only touched buckets are rewritten: the table is stored one folder per bucket.
-    assert spark.read.parquet(f"{work}/status/status/data").select("bucket").distinct().count() > 1
+    # Each batch keeps what its own rows add, however much came before: every order is in one part.
+    orders = (spark.read.parquet(parts).where("committed_at is not null and part != 'batch-stopped'")
+              .groupBy("part").count().collect())
+    assert len(orders) == 4
+    assert sum(r["count"] for r in orders) == jobs.stg_orders(spark, data("sf0.001")).count()
