@@ -208,9 +208,8 @@ def audit_summary(r: FeedResolver) -> DataFrame:
     """One row per audit with its number of matches (zeros included), as one job.
 
     Ten audits read the snapshot orders, which carry the whole order-status
-    derivation. They are checkpointed once (written to the session's
-    checkpoint folder, lineage cut) when a checkpoint folder is configured,
-    so the twenty-two audits scan a stored table instead of re-deriving it.
+    derivation. They are written once, so the twenty-two audits scan a stored
+    table instead of deriving it again.
     """
     from feedmart.plans.snapshot import snapshot_views
     views = snapshot_views(r)

@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from feedmart.operators import identity
 from feedmart.plans.staging import FeedResolver, Staging
+from feedmart.sources.sinks import written_once
 
 
 def op_customers(r: FeedResolver) -> DataFrame:
@@ -121,14 +122,9 @@ def legacy_staging(extract: Mapping[str, DataFrame]) -> Staging:
 
 
 def snapshot_views(r: FeedResolver) -> FeedResolver:
-    """A resolver whose snapshot orders and customers are read from a checkpoint.
-
-    Falls back to the lazy plans when the session has no checkpoint folder.
-    """
+    """A resolver whose snapshot orders and customers are written once and read back."""
     import copy
-    if not r.feed.spark.sparkContext.getCheckpointDir():
-        return r
     views = copy.copy(r)
-    views.__dict__["op_orders"] = r.op_orders.checkpoint(eager=True)
-    views.__dict__["op_customers"] = r.op_customers.checkpoint(eager=True)
+    views.__dict__["op_orders"] = written_once(r.op_orders, "op_orders")
+    views.__dict__["op_customers"] = written_once(r.op_customers, "op_customers")
     return views

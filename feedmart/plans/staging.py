@@ -11,6 +11,7 @@ so a query that needs only payments plans only payments.
 from __future__ import annotations
 
 from collections.abc import Callable, Collection
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass, replace
 from functools import cached_property
 
@@ -23,6 +24,7 @@ from feedmart.operators import identity, orders as ops
 from feedmart.operators.fx import RateLookup, rate_calendar, rate_lookup
 from feedmart.sources.feed import Feed
 from feedmart.sources.schemas import MONEY
+from feedmart.sources.sinks import written_once
 
 
 ORDER_COLUMNS = ("order_id", "customer_id", "channel", "placed_at", "placed_at_utc", "total_eur", "status",
@@ -64,14 +66,12 @@ class Staging:
             return self.dated_lines
         return self.order_lines.join(self.order_days(), "order_id", "inner")
 
-    def persisted(self, names=("customers", "orders", "order_lines", "payments")) -> "Staging":
-        """Persist the tables many marts share, for a multi-mart build."""
-        from pyspark import StorageLevel
-        return replace(self, order_view=None, dated_lines=None, **{n: getattr(self, n).persist(StorageLevel.MEMORY_AND_DISK) for n in names})
-
-    def unpersist(self, names=("customers", "orders", "order_lines", "payments")) -> None:
-        for n in names:
-            getattr(self, n).unpersist()
+    def shared(self) -> "Staging":
+        """The same staging with the tables that many marts read written once, for a build of several marts."""
+        names = ("customers", "orders", "order_lines", "payments")
+        with ThreadPoolExecutor(len(names)) as pool:
+            tables = dict(zip(names, pool.map(lambda n: written_once(getattr(self, n), n), names)))
+        return replace(self, order_view=None, dated_lines=None, **tables)
 
 
 class FeedResolver:

@@ -9,6 +9,7 @@ stop write to new folders and list them in a log (``append_at_once``).
 from __future__ import annotations
 
 from collections.abc import Mapping
+from uuid import uuid4
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
@@ -72,3 +73,15 @@ def work_folder(spark: SparkSession, *parts: str) -> str:
     if not base:
         raise RuntimeError("spark.checkpoint.dir is not set; pass an explicit output folder")
     return "/".join([base.rstrip("/"), "feedmart", *parts])
+
+
+def written_once(df: DataFrame, label: str) -> DataFrame:
+    """``df`` written to a new work folder and read back.
+
+    Later steps read only the columns they need from the written files, also
+    after an executor is lost. The folder can be deleted once their results
+    are written.
+    """
+    path = work_folder(df.sparkSession, "shared", f"{label}-{uuid4().hex}")
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
