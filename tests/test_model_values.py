@@ -17,6 +17,13 @@ def eur(text: str) -> Decimal:
 
 
 EXPECTED = {
+    "active_customers": ("customer_id", {(1,), (4,), (5,), (6,)}),
+    "customer_order_summary": ("customer_id order_count lifetime_spend_eur", {
+        (1, 2, eur("62.74")), (3, 1, eur("20.00")), (4, 1, eur("0.00")), (5, 1, eur("0.00")), (6, 5, eur("60.00"))}),
+    "stg_products": ("sku name category", {("SKU-1", "Gift card", "gift cards"), ("SKU-2", "Shoe", "footwear")}),
+    "op_payments": ("id amount_eur", {
+        (200, eur("50.00")), (201, eur("50.00")), (202, eur("1.00")), (203, eur("1.00")), (204, eur("1.00")),
+        (205, eur("1.00")), (206, eur("1.00")), (207, eur("20.00"))}),
     "customer_first_order": ("customer_id order_id total_eur", {
         (1, 10, eur("22.74")), (3, 14, eur("20.00")), (4, 12, eur("0.00")), (5, 21, eur("0.00")),
         (6, 16, eur("50.00"))}),
