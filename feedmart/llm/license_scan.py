@@ -1,19 +1,22 @@
 """Licences named in texts, by ordered signature rules.
 
 Each rule is a regular expression for one way in which one licence is stated.
-Only lines that hold a licence keyword are looked at, each distinct line once,
-and only by the rules of the licences whose keyword it holds. Where matches
-overlap, a match inside the interval of a match with a higher priority is
-dropped, so "CC BY-NC 4.0" is not also reported as "CC BY".
+Rules read lower-case words with single blanks between them, so a statement may
+run over several lines. Only the surroundings of licence keywords are looked
+at, and only by the rules of the licences whose keyword they hold. Where
+matches overlap, a match inside the interval of a match with a higher priority
+is dropped, so "CC BY-NC 4.0" is not also reported as "CC BY".
 """
 
 from __future__ import annotations
 
+import json
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from feedmart.llm.spans import located, no_spans
-from feedmart.llm.work import lookup, stored, table
+from feedmart.llm.work import stored, table
 
 #: Phrases that are always reported, with their labels.
 PHRASES = {"gnu general public license": "gpl", "apache license": "apache", "cc by": "cc-by", "mit license": "mit"}
@@ -67,6 +70,8 @@ LICENSES = {
     "mit": ("mit", r"(?:mit|expat)(?: license)?"),
     "mit-0": ("mit", r"mit no attribution"),
     "mpl-1.1": ("mozilla", r"mozilla public license ?v?(?:ersion )?1\.1"),
+    "mpl-1.1-short": ("mpl", r"mpl ?v?1\.1"),
+    "mpl-2.0-short": ("mpl", r"mpl ?v?2(?:\.0)?"),
     "mpl-2.0": ("mozilla", r"mozilla public license ?v?(?:ersion )?2(?:\.0)?"),
     "ms-pl": ("microsoft", r"microsoft public license"),
     "ncsa": ("ncsa", r"(?:university of illinois )?ncsa(?: open source)?"),
@@ -98,41 +103,56 @@ STATEMENTS = {
 PHRASE_CONFIDENCE = 0.5
 
 SEPARATORS = r"[\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+"
-GATE = r"(?i)licen[sc]|copyright|(?<![a-z0-9])cc[ -]?(?:by|0)(?![a-z])"
+KEYWORD = rf"(?<![a-z0-9])(?:{'|'.join(sorted({keyword for keyword, _ in LICENSES.values()}))})"
+#: Every statement holds one of these.
+CUE = "under|subject to|licen[sc]e"
 PHRASE_GATE = r"(?i)license|cc[\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+by"
 
 
-def rules(spark: SparkSession) -> DataFrame:
-    """One row per rule: every licence in every statement."""
-    rows = [(keyword, label.removesuffix("-short"), priority, confidence,
-             rf"(?<![a-z0-9]){statement.format(name=f'(?:{name})')}(?![a-z0-9])")
-            for label, (keyword, name) in LICENSES.items()
-            for priority, confidence, statement in STATEMENTS.values()]
-    return spark.createDataFrame(rows, "keyword string, label string, priority int, confidence double, pattern string")
-
-
-def line_findings(lines: DataFrame) -> DataFrame:
-    """``line``, its ``labels`` and its ``confidence`` for every line of ``lines`` in which a rule holds."""
-    keywords = "|".join(sorted({keyword for keyword, _ in LICENSES.values()}))
-    plain = F.trim(F.regexp_replace(F.lower("line"), r"[^a-z0-9.+]+", " "))
-    words = F.array_distinct(F.regexp_extract_all("plain", F.lit(rf"(?<![a-z0-9])(?:{keywords})"), F.lit(0)))
-    hits = (lines.select("line").distinct().withColumn("plain", plain)
-            .select("line", "plain", F.explode(words).alias("keyword"))
-            .join(F.broadcast(rules(lines.sparkSession)), "keyword")
-            .withColumn("start", F.regexp_instr("plain", F.col("pattern"))).where("start > 0")
-            .withColumn("end", F.col("start") + F.length(F.call_function(
-                "regexp_extract", F.col("plain"), F.col("pattern"), F.lit(0)))))
-    # At most one match per rule, so a line gathers a bounded number.
-    matches = hits.groupBy("line").agg(F.collect_list(F.struct(
-        "start", "end", "priority", "label", "confidence")).alias("matches"))
+def rules() -> dict[str, list[dict]]:
+    """Every licence in every statement, by keyword."""
+    found: dict[str, list[dict]] = {}
+    for label, (keyword, name) in LICENSES.items():
+        found.setdefault(keyword, []).extend(
+            {"label": label.removesuffix("-short"), "priority": priority, "confidence": confidence,
+             "pattern": rf"(?<![a-z0-9]){statement.format(name=f'(?:{name})')}(?![a-z0-9])"}
+            for priority, confidence, statement in STATEMENTS.values())
+    return found
+
+
+RULES = rules()
+#: No rule repeats a part without bound, so none matches more characters than its pattern has.
+REACH = max(len(rule["pattern"]) for group in RULES.values() for rule in group)
+
+
+def surroundings(plain: Column) -> Column:
+    """The parts of ``plain`` within ``REACH`` characters of a keyword; parts that touch are one."""
+    far = lambda gap: F.concat(F.left(gap, F.lit(REACH)), F.lit("\n"), F.right(gap, F.lit(REACH)))
+    near = F.zip_with(F.split(plain, KEYWORD, -1), F.regexp_extract_all(plain, F.lit(KEYWORD), F.lit(0)),
+                      lambda gap, word: F.concat(F.when(F.length(gap) > 2 * REACH, far(gap)).otherwise(gap),
+                                                 F.coalesce(word, F.lit(""))))
+    return F.filter(F.array_distinct(F.split(F.array_join(near, ""), "\n", -1)), lambda part: part.rlike(CUE))
+
+
+def statements(part: Column) -> Column:
+    """``label`` and ``confidence`` of the statements in ``part`` that lie in no stronger one."""
+    by_keyword = F.from_json(F.lit(json.dumps(RULES)), "map<string,array<struct<"
+                             "label:string,priority:int,confidence:double,pattern:string>>>")
+    keywords = F.array_distinct(F.regexp_extract_all(part, F.lit(KEYWORD), F.lit(0)))
+    holding = F.filter(F.flatten(F.transform(keywords, lambda keyword: by_keyword[keyword])),
+                       lambda rule: F.call_function("rlike", part, rule["pattern"]))
+    matches = F.flatten(F.transform(holding, lambda rule: F.transform(
+        located(part, rule["pattern"], "statement"), lambda s: F.struct(
+            s["start"].alias("start"), s["end"].alias("end"), rule["priority"].alias("priority"),
+            rule["label"].alias("label"), rule["confidence"].alias("confidence")))))
     # Of two equal statements the longer one wins.
     wins = lambda a, b: ((a["start"] <= b["start"]) & (a["end"] >= b["end"]) & (
         (a["priority"] > b["priority"])
         | (a["priority"] == b["priority"]) & (a["end"] - a["start"] > b["end"] - b["start"])))
-    kept = F.filter("matches", lambda b: ~F.exists("matches", lambda a: wins(a, b)))
-    return matches.select("line", kept.alias("kept")).select(
-        "line", F.array_distinct(F.transform("kept", lambda m: m["label"])).alias("labels"),
-        F.array_max(F.transform("kept", lambda m: m["confidence"])).alias("confidence"))
+    # An array of one, so that the matches are found once and not for each comparison.
+    kept = F.flatten(F.transform(F.array(matches), lambda found: F.filter(
+        found, lambda b: ~F.exists(found, lambda a: wins(a, b)))))
+    return F.transform(kept, lambda m: F.struct(m["label"].alias("label"), m["confidence"].alias("confidence")))
 
 
 def phrases(text: Column) -> Column:
@@ -155,26 +175,25 @@ def licenses_report(docs: DataFrame) -> DataFrame:
     columns are ignored.
     """
     text = F.coalesce(F.col("text").cast("string"), F.lit(""))
-    gated = F.when(text.rlike(GATE), F.filter(F.split(text, "\n", -1), lambda line: line.rlike(GATE)))
+    gate = text.rlike(f"(?i){KEYWORD}")
+    plain = F.when(gate, F.regexp_replace(F.lower(text), r"[^a-z0-9.+]+", " ")).otherwise("")
     rows = stored(docs.select(
-        F.monotonically_increasing_id().alias("doc"), "doc_id",
-        F.size(F.array_remove(F.split(text, SEPARATORS, -1), "")).cast("bigint").alias("n_words"),
-        phrases(text).alias("phrases"), F.coalesce(gated, F.array().cast("array<string>")).alias("lines")), "licences")
-    lines = rows.select("doc", F.explode(F.array_distinct("lines")).alias("line"))
-    named = (lines.join(lookup(stored(line_findings(lines), "licence-lines")), "line")
-             .groupBy(F.col("doc").alias("_doc"))
-             .agg(F.flatten(F.collect_list("labels")).alias("stated"), F.max("confidence").alias("confidence")))
+        "doc_id", F.size(F.array_remove(F.split(text, SEPARATORS, -1), "")).cast("bigint").alias("n_words"),
+        phrases(text).alias("phrases"), plain.alias("plain")).select(
+        "doc_id", "n_words", "phrases",
+        F.array_distinct(F.flatten(F.transform(surroundings(F.col("plain")), statements))).alias("stated")), "licences")
     labels = F.create_map(*(F.lit(x) for pair in PHRASES.items() for x in pair))
     base = F.transform("phrases", lambda s: labels[s["value"]])
     joined = lambda found: F.array_join(F.array_sort(F.array_distinct(found)), ",")
     starts = F.transform("phrases", lambda s: s["start"])
     phrase_score = F.when(F.size("phrases") > 0, F.lit(PHRASE_CONFIDENCE)).otherwise(F.lit(0.0))
-    return (rows.join(named, F.col("doc") == F.col("_doc"), "left").select(
+    confidence = F.array_max(F.transform("stated", lambda s: s["confidence"]))
+    return rows.select(
         "doc_id", "n_words", F.size("phrases").cast("bigint").alias("n_base"),
         F.array_min(starts).alias("first_word"), F.array_max(starts).alias("last_word"),
         joined(base).alias("base_labels"),
-        joined(F.concat(base, F.coalesce("stated", F.array().cast("array<string>")))).alias("labels"),
-        F.greatest(phrase_score, F.coalesce("confidence", F.lit(0.0))).alias("score")))
+        joined(F.concat(base, F.transform("stated", lambda s: s["label"]))).alias("labels"),
+        F.greatest(phrase_score, F.coalesce(confidence, F.lit(0.0))).alias("score"))
 
 
 def licenses(spark: SparkSession, folder: str) -> DataFrame:
