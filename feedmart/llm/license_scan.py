@@ -21,7 +21,7 @@ from feedmart.llm.work import stored, table
 #: Phrases that are always reported, with their labels.
 PHRASES = {"gnu general public license": "gpl", "apache license": "apache", "cc by": "cc-by", "mit license": "mit"}
 
-#: Licences by label: a keyword that every mention holds, and the name in lower-case words.
+#: Licences by label: keywords of which every mention holds one, and the name in lower-case words.
 LICENSES = {
     "0bsd": ("0bsd", r"0bsd"),
     "afl-3.0": ("academic", r"academic free license(?: v(?:ersion )?)? ?3(?:\.0)?"),
@@ -31,12 +31,12 @@ LICENSES = {
     "apache-2.0": ("apache", r"apache(?: software)?(?: license)? ?v?(?:ersion )?2(?:\.0)?"),
     "artistic-1.0": ("artistic", r"artistic license ?(?:v(?:ersion )?)?1(?:\.0)?"),
     "artistic-2.0": ("artistic", r"artistic license ?(?:v(?:ersion )?)?2(?:\.0)?"),
-    "bsd-2-clause": ("bsd", r"(?:simplified bsd|2 clause bsd|bsd 2 clause|freebsd)"),
+    "bsd-2-clause": ("bsd freebsd", r"(?:simplified bsd|2 clause bsd|bsd 2 clause|freebsd)"),
     "bsd-3-clause": ("bsd", r"(?:new bsd|modified bsd|3 clause bsd|bsd 3 clause|revised bsd)"),
     "bsd-4-clause": ("bsd", r"(?:original bsd|4 clause bsd|bsd 4 clause)"),
     "bsl-1.0": ("boost", r"boost software license ?(?:v(?:ersion )?)?(?:1\.0)?"),
     "busl-1.1": ("business", r"business source license ?(?:v(?:ersion )?)?(?:1\.1)?"),
-    "cc-by-3.0": ("cc", r"(?:creative commons attribution|cc by) 3\.0"),
+    "cc-by-3.0": ("cc creative", r"(?:creative commons attribution|cc by) 3\.0"),
     "cc-by-4.0": ("cc", r"cc by 4\.0"),
     "cc-by-nc-4.0": ("cc", r"cc by nc(?: 4\.0)?"),
     "cc-by-nc-nd-4.0": ("cc", r"cc by nc nd(?: 4\.0)?"),
@@ -67,7 +67,7 @@ LICENSES = {
     "lgpl-3.0": ("lesser", r"gnu lesser general public license ?v?(?:ersion )?3(?:\.0)?"),
     "lgpl-short": ("lgpl", r"(?:gnu )?lgpl ?v?[23]?(?:\.[01])?"),
     "lppl-1.3": ("latex", r"latex project public license ?(?:v(?:ersion )?)?(?:1\.3c?)?"),
-    "mit": ("mit", r"(?:mit|expat)(?: license)?"),
+    "mit": ("mit expat", r"(?:mit|expat)(?: license)?"),
     "mit-0": ("mit", r"mit no attribution"),
     "mpl-1.1": ("mozilla", r"mozilla public license ?v?(?:ersion )?1\.1"),
     "mpl-1.1-short": ("mpl", r"mpl ?v?1\.1"),
@@ -103,7 +103,9 @@ STATEMENTS = {
 PHRASE_CONFIDENCE = 0.5
 
 SEPARATORS = r"[\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+"
-KEYWORD = rf"(?<![a-z0-9])(?:{'|'.join(sorted({keyword for keyword, _ in LICENSES.values()}))})"
+#: Longer keywords first, so that none is taken for its beginning. A version may follow at once, as in "gplv3".
+KEYWORDS = sorted({k for keywords, _ in LICENSES.values() for k in keywords.split()}, key=lambda k: (-len(k), k))
+KEYWORD = rf"(?<![a-z0-9])(?:{'|'.join(KEYWORDS)})(?!(?!v(?![a-z]))[a-z])"
 #: Every statement holds one of these.
 CUE = "under|subject to|licen[sc]e"
 PHRASE_GATE = r"(?i)license|cc[\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+by"
@@ -112,11 +114,12 @@ PHRASE_GATE = r"(?i)license|cc[\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+by"
 def rules() -> dict[str, list[dict]]:
     """Every licence in every statement, by keyword."""
     found: dict[str, list[dict]] = {}
-    for label, (keyword, name) in LICENSES.items():
-        found.setdefault(keyword, []).extend(
-            {"label": label.removesuffix("-short"), "priority": priority, "confidence": confidence,
-             "pattern": rf"(?<![a-z0-9]){statement.format(name=f'(?:{name})')}(?![a-z0-9])"}
-            for priority, confidence, statement in STATEMENTS.values())
+    for label, (keywords, name) in LICENSES.items():
+        for keyword in keywords.split():
+            found.setdefault(keyword, []).extend(
+                {"label": label.removesuffix("-short"), "priority": priority, "confidence": confidence,
+                 "pattern": rf"(?<![a-z0-9]){statement.format(name=f'(?:{name})')}(?![a-z0-9])"}
+                for priority, confidence, statement in STATEMENTS.values())
     return found
 
 
