@@ -27,6 +27,8 @@ from feedmart.llm.work import stored, table
 CAPACITY = 1024
 END_OF_TEXT = 2
 RANKS_FILE = "byte_bpe_50k.tiktoken"
+#: Holds the tokens that are recognised as a whole inside a text.
+TOKENIZER_FILE = "byte_bpe_50k.json"
 PIECES = "doc_id bigint, piece int, start bigint, length bigint, ids_crc32 bigint"
 
 #: How the byte-level vocabulary splits a text before merging.
@@ -34,14 +36,17 @@ SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\
 
 
 @lru_cache(maxsize=2)
-def byte_bpe(ranks_path: str):
-    """The tokenizer of a file of byte-level ranks; loaded once per process."""
+def byte_bpe(folder: str):
+    """The byte-level tokenizer of ``folder`` with its added tokens; loaded once per process."""
     import base64
+    import json
 
     import tiktoken
-    with open(ranks_path, "rb") as lines:
+    with open(os.path.join(folder, RANKS_FILE), "rb") as lines:
         ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, lines)}
-    return tiktoken.Encoding("byte_bpe", pat_str=SPLIT, mergeable_ranks=ranks, special_tokens={})
+    with open(os.path.join(folder, TOKENIZER_FILE), encoding="utf-8") as file:
+        added = {token["content"]: token["id"] for token in json.load(file)["added_tokens"]}
+    return tiktoken.Encoding("byte_bpe", pat_str=SPLIT, mergeable_ranks=ranks, special_tokens=added)
 
 
 def cut(size: int, capacity: int) -> list[tuple[int, int]]:
@@ -50,17 +55,17 @@ def cut(size: int, capacity: int) -> list[tuple[int, int]]:
     return [(0, first), *((at, capacity) for at in range(first, size, capacity))] if size else []
 
 
-def token_pieces(docs: DataFrame, ranks_path: str, capacity: int = CAPACITY,
+def token_pieces(docs: DataFrame, tokenizer_dir: str, capacity: int = CAPACITY,
                  end_id: int = END_OF_TEXT) -> DataFrame:
     """One row per piece of each document's token ids, ended by ``end_id``."""
 
     def encode(batches):
-        tokenizer = byte_bpe(ranks_path)
+        tokenizer = byte_bpe(tokenizer_dir)
         for batch in batches:
             rows = []
             for doc_id, text in zip(batch["doc_id"].array, batch["text"].array):
                 doc_id = None if pd.isna(doc_id) else int(doc_id)
-                ids = tokenizer.encode_ordinary("" if pd.isna(text) else text)
+                ids = tokenizer.encode("" if pd.isna(text) else text, allowed_special="all")
                 ids.append(end_id)
                 data = np.array(ids, "<u4")
                 rows += [(doc_id, i, start, length, zlib.crc32(data[start:start + length]))
@@ -156,8 +161,7 @@ def packed_documents(docs: DataFrame, tokenizer_dir: str | None = None) -> DataF
     A NULL ``doc_id`` stays NULL; repeated rows are packed once each; other
     columns are ignored. An empty table gives an empty result.
     """
-    ranks_path = os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], RANKS_FILE)
-    return pack(stored(token_pieces(docs, ranks_path), "pieces"))
+    return pack(stored(token_pieces(docs, tokenizer_dir or os.environ["TOKENIZER_DIR"]), "pieces"))
 
 
 def packed_sequences(spark: SparkSession, folder: str) -> DataFrame:

@@ -12,7 +12,8 @@ from feedmart.llm import packing
 
 
 def test_every_token_is_packed_once(spark):
-    docs = odd_documents(spark)
+    # Made-up texts with the name of an added token inside.
+    docs = odd_documents(spark, ["one  <|endoftext|>  two<|endoftext|><|endoftext|>", "<|endoftext|", "a \n<|endoftext|>\n b"])
     tokenizer = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
     expected = Counter()
     for row in docs.collect():
