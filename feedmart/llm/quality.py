@@ -27,8 +27,9 @@ MAX_REPEATED_PERCENT = 20
 GROUP_ROWS = 200
 #: Measures per document, each with the least excess over the median that counts as unusual.
 SHARES = {"symbol_share": 0.05, "capital_share": 0.25, "duplicate_share": 0.4}
-#: The spread of a group is the distance between these quantiles; the fence lies this many spreads above the median.
-MIDDLE, UPPER, SPREADS = 0.5, 0.75, 6.0
+#: The fence lies this many spreads above the median. The spread is the distance to the upper quartile, but at most
+#: ``SKEW`` times that to the lower one: junk raises the upper quartile once it makes up a quarter of a group.
+LOWER, MIDDLE, UPPER, SPREADS, SKEW = 0.25, 0.5, 0.75, 6.0, 2.0
 
 COUNTS = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "n_lines", "n_capitals")
 
@@ -108,7 +109,8 @@ def fences(rows: DataFrame) -> DataFrame:
         sketch = (F.when(F.col("n") >= GROUP_ROWS, F.col(share))
                   .when(F.col("n_lang") >= GROUP_ROWS, F.col(f"{share}_lang")).otherwise(F.col(f"{share}_all")))
         at = lambda q: F.kll_sketch_get_quantile_double(sketch, F.lit(q))
-        return (at(MIDDLE) + F.greatest(F.lit(least), SPREADS * (at(UPPER) - at(MIDDLE)))).alias(f"{share}_fence")
+        spread = F.least(at(UPPER) - at(MIDDLE), SKEW * (at(MIDDLE) - at(LOWER)))
+        return (at(MIDDLE) + F.greatest(F.lit(least), SPREADS * spread)).alias(f"{share}_fence")
 
     return levels.select("lang", "source", *(fence(c, least) for c, least in SHARES.items()))
 

@@ -38,6 +38,13 @@ def test_quality_rejects_what_is_unusual_for_its_group(spark):
     assert quality.quality_report(no_documents(spark)).count() == 0 == quality.passing(no_documents(spark)).count()
 
 
+def test_quality_rejects_junk_that_makes_up_a_third_of_a_source(spark):
+    rng = random.Random(6)
+    clean = [sentence(rng, 60) for _ in range(300)]
+    tables = [" | ".join(sentence(rng, 60).split()) for _ in range(150)]
+    assert {r.doc_id for r in quality.passing(documents(spark, clean + tables)).collect()} == set(range(1, 301))
+
+
 def plain_fingerprint(text):
     w = (text or "").encode().lower().split()
     if not w:
