@@ -49,7 +49,25 @@ PERSON = rf"(?<!\p{{L}})(?:{'|'.join(GIVEN_NAMES)})\x20\p{{Lu}}\p{{Ll}}++"
 NATIONAL_PHONE = (r"(?<![0-9+.-])(?<!\+[0-9]{1,3}[\x20-])(?:\([0-9]{3}\)\x20?|[0-9]{3}[\x20.-])[0-9]{3}[\x20.-]"
                   r"[0-9]{4}(?![0-9.-])")
 IDENTITY_NUMBER = r"(?<![0-9-])[0-9]{3}-[0-9]{2}-[0-9]{4}(?![0-9-])"
-BANK_ACCOUNT = r"(?<![A-Za-z0-9])[A-Z]{2}[0-9]{2}(?:\x20?[A-Z0-9]{4}){3,7}(?![A-Za-z0-9])"
+#: Characters of an international bank account number, by country.
+ACCOUNT_LENGTHS = {
+    15: "NO", 16: "BE", 18: "DK FI FK FO GL NL SD", 19: "MK SI", 20: "AT BA EE KZ LT LU MN XK", 21: "CH HR LI LV",
+    22: "BG BH CR DE GB GE IE ME RS VA", 23: "AE GI IL IQ OM SO TL", 24: "AD CZ ES MD PK RO SA SE SK TN VG",
+    25: "LY PT ST", 26: "IS TR", 27: "BI DJ FR GR IT MC MR SM", 28: "AL AZ BY CY DO GT HU LB NI PL SV",
+    29: "BR EG PS QA UA", 30: "JO KW MU YE", 31: "MT SC", 32: "LC", 33: "RU"}
+
+
+def account_of(length: int, countries: str) -> str:
+    """Groups of four, the last of which may be shorter."""
+    groups, rest = divmod(length - 4, 4)
+    last = rf"\x20?[A-Z0-9]{{{rest}}}" if rest else ""
+    return rf"(?:{countries.replace(' ', '|')})[0-9]{{2}}(?:\x20?[A-Z0-9]{{4}}){{{groups}}}{last}(?![A-Za-z0-9])"
+
+
+#: The country's length tells whether a short word after the number belongs to it; other lengths are candidates too.
+BANK_ACCOUNT = (r"(?<![A-Za-z0-9])(?=[A-Z]{2}[0-9]{2})"
+                rf"(?:{'|'.join(account_of(*item) for item in ACCOUNT_LENGTHS.items())}"
+                r"|[A-Z]{2}[0-9]{2}(?:\x20?[A-Z0-9]{4}){3,7}(?:\x20?[A-Z0-9]{1,3})?(?![A-Za-z0-9]))")
 SPELLED_MAIL = (r"(?<![A-Za-z0-9._-])[A-Za-z0-9._-]{2,40}\x20?[(\[]\x20?at\x20?[)\]]\x20?[A-Za-z0-9-]{2,40}"
                 r"(?:\x20?[(\[]\x20?dot\x20?[)\]]\x20?|\.)[a-z]{2,8}")
 
