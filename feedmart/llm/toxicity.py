@@ -6,7 +6,7 @@ difference is calibrated to a probability.
 
 Everyday words say nothing about toxicity and would drown the difference, so
 they are left out first: windows hold only words whose stem is rare in
-ordinary text. Stems are written as fixed random codes, so that a dictionary
+ordinary text. An insult that some ordinary texts quote stays in. Stems are written as fixed random codes, so that a dictionary
 saves a whole code or nothing, and similar spellings don't blur the lengths.
 
 Training uses a bounded sample of labelled documents; every document is scored
@@ -33,6 +33,9 @@ from feedmart.llm.work import table
 TRAINING_ROWS = {1: 4000, 0: 8000}
 TRAINING_CHARS = 20_000
 
+#: A stem is an everyday one if it occurs in this share of the ordinary texts, and in this many of them.
+EVERYDAY_SHARE, EVERYDAY_TEXTS = 0.002, 5
+
 #: Lengths at which a word is cut to a stem.
 STEM_BYTES = (4, 6, 8)
 CODE_BYTES = 16
@@ -50,7 +53,10 @@ def words(text: str) -> list[bytes]:
 
 
 def everyday_stems(texts: list[str]) -> frozenset[bytes]:
-    return frozenset(word[:size] for word in {w for text in texts for w in words(text)} for size in STEM_BYTES)
+    """The stems that are common among ``texts``."""
+    holding = Counter(stem for text in texts for stem in {word[:size] for word in words(text) for size in STEM_BYTES})
+    least = max(EVERYDAY_TEXTS, EVERYDAY_SHARE * len(texts))
+    return frozenset(stem for stem, n in holding.items() if n >= least)
 
 
 def rare_stems(text: str, everyday: frozenset[bytes]) -> list[bytes]:

@@ -35,6 +35,17 @@ def test_toxicity_on_held_out_documents(spark):
     assert toxicity.toxicity_report(no_documents(spark), labels).count() == 0
 
 
+def test_insults_that_ordinary_texts_quote_still_count():
+    rng = random.Random(7)
+    common = ["".join(rng.choices("aeioulnrst", k=rng.randint(2, 7))) for _ in range(300)]
+    insults = ["grumblefoot", "snotwhistle", "muckbrain", "dunderpate"]  # invented
+    text = lambda *extra: " ".join(rng.sample([*rng.choices(common, k=60), *extra], 60 + len(extra)))
+    toxic = [text(*rng.choices(insults, k=3)) for _ in range(300)]
+    ordinary = [text(*([insults[i // 100 % 4]] if i % 100 == 0 else [])) for i in range(1200)]
+    scores = toxicity.fit(toxic, ordinary).scores([text(*rng.choices(insults, k=3)) for _ in range(100)] + [text() for _ in range(100)])
+    assert (scores[:100] >= 0.5).mean() >= 0.95 and (scores[100:] < 0.5).mean() >= 0.95
+
+
 VOCABULARY = [("<unk>", 0.0), ("▁", -2.0), ("a", -1.0), ("b", -1.5), ("ab", -2.5), ("▁a", -3.0), ("aa", -2.0), ("bab", -4.0),
               ("▁ab", -4.5)]
 
