@@ -75,6 +75,16 @@ def test_only_maximal_conversations_are_rendered(spark):
         "<|im_start|>user\nhi<|im_end|>\n<|im_start|>assistant\nhello<|im_end|>\n<|im_start|>user\nbye<|im_end|>\n")
 
 
+def test_turns_without_a_conversation_stay_apart(spark):
+    # Made-up turns.
+    turns = [(None, 1, "user", "hi"), (None, 1, "user", "hi"), (None, 2, "user", "other"), (None, 3, "user", "seven"),
+             (7, 1, "user", "seven"), (8, 1, "user", "long"), (8, 2, "assistant", "talk")]
+    rows = conversations.rendered_conversations(
+        spark.createDataFrame(turns, "conv_id bigint, turn int, role string, text string")).collect()
+    assert sorted((r.conv_id or 0, r.n_turns, r.n_copies, r.text.count("<|im_start|>")) for r in rows) == [
+        (0, 1, 1, 1), (0, 1, 2, 1), (7, 1, 2, 1), (8, 2, 1, 2)]
+
+
 def test_pipeline_stages_keep_the_columns(spark):
     docs = spark.read.parquet(data("sf0.001") + "/documents.parquet")
     columns, left = docs.columns, docs.count()
