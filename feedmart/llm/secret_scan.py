@@ -3,7 +3,7 @@
 Assignments to secret-like names, cloud access keys and long hexadecimal
 strings are always reported. Other parts prove little alone: an account name,
 a service address, a random-looking token. They are reported when a part of
-another role begins close by in the same document, because an identifier, a
+another role stands close by in the same document, because an identifier, a
 secret and an endpoint together give access.
 """
 
@@ -22,7 +22,7 @@ KINDS = BASE_KINDS + WEAK_KINDS
 #: What each kind contributes to a complete credential.
 ROLES = {"access": "identifier", "account": "identifier", "assign": "secret", "hex": "secret", "opaque": "secret",
          "endpoint": "endpoint"}
-#: Characters between the starts of two parts of one credential.
+#: Most characters between the end of one part of a credential and the start of the next.
 SCOPE = 400
 
 SECRET_NAMES = "(password|passwd|secret|token|api_?key)"
@@ -57,11 +57,20 @@ def linked(parts: DataFrame, scope: int = SCOPE) -> DataFrame:
     role = F.lit(None).cast("string")
     for kind, name in ROLES.items():
         role = F.when(F.col("span.kind") == kind, F.lit(name)).otherwise(role)
-    near = Window.partitionBy("doc").orderBy("start").rangeBetween(-scope, scope)
-    return (parts.withColumn("role", role).withColumn("start", F.col("span.start"))
-            .withColumn("lowest", F.min("role").over(near)).withColumn("highest", F.max("role").over(near))
-            .where(F.col("span.kind").isin(*WEAK_KINDS) & (F.col("lowest") != F.col("highest")))
-            .select("doc", "span"))
+    rows = parts.select("doc", "span", role.alias("role"), F.col("span.start").alias("start"), F.col("span.end").alias("end"))
+    # Of each role, the furthest end among earlier parts and the next start among later ones decide. Both frames grow
+    # from one side, so the work does not depend on how many parts lie close together.
+    earlier, later = (Window.partitionBy("doc").orderBy(order).rangeBetween(Window.unboundedPreceding, Window.currentRow)
+                      for order in (F.col("start").asc(), F.col("start").desc()))
+    roles = sorted(set(ROLES.values()))
+    of = lambda name, value: F.when(F.col("role") == name, F.col(value))
+    rows = rows.select("*", *(F.max(of(name, "end")).over(earlier).alias(f"{name}_before") for name in roles)).select(
+        "*", *(F.min(of(name, "start")).over(later).alias(f"{name}_after") for name in roles))
+    near = F.lit(False)
+    for name in roles:
+        close = (F.col("start") - F.col(f"{name}_before") <= scope) | (F.col(f"{name}_after") - F.col("end") <= scope)
+        near |= (F.col("role") != name) & F.coalesce(close, F.lit(False))
+    return rows.where(F.col("span.kind").isin(*WEAK_KINDS) & near).select("doc", "span")
 
 
 def secrets_report(docs: DataFrame) -> DataFrame:
