@@ -33,3 +33,17 @@ def stored(df: DataFrame, label: str) -> DataFrame:
 def lookup(df: DataFrame, rows: int = BROADCAST_ROWS) -> DataFrame:
     """``df`` marked for broadcast if it has at most ``rows`` rows, else as it is."""
     return F.broadcast(df) if df.limit(rows + 1).count() <= rows else df
+
+
+def attached(rows: DataFrame, small: DataFrame, on: list[str], parts: int = 32) -> DataFrame:
+    """``rows`` left-joined to ``small``, which has one row per key and is read twice, so store it first.
+
+    ``small`` is broadcast if it is short. Otherwise each of its rows meets one
+    in ``parts`` of the matching ``rows``, so a key with a large share of all
+    rows is spread over many tasks. Keys must not be NULL.
+    """
+    if small.limit(BROADCAST_ROWS + 1).count() <= BROADCAST_ROWS:
+        return rows.join(F.broadcast(small), on, "left")
+    part = F.pmod(F.monotonically_increasing_id(), F.lit(parts)).cast("int")
+    copies = small.withColumn("_part", F.explode(F.sequence(F.lit(0), F.lit(parts - 1))))
+    return rows.withColumn("_part", part).join(copies, [*on, "_part"], "left").drop("_part")
