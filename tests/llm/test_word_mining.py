@@ -103,15 +103,19 @@ def test_collocations_match_plain_counts(spark, monkeypatch):
     assert collocations.collocations(no_documents(spark)).count() == 0
 
 
+@pytest.mark.parametrize("least", [1, 10])
 @pytest.mark.parametrize("codes", [[], [0, 0], [1, 2, 1, 2, 1, 0, 1, 2], list(range(1, 20_000)), [1] * 20_000,
                                    [random.Random(3).randrange(6) for _ in range(5000)]])
-def test_equal_partitions_are_all_phrases(codes):
-    padded = [*codes, 0, 0]
-    for size, (pointers, counts) in enumerate(collocations.equal_partitions(np.array(codes, np.int32)), 1):
-        runs = Counter(tuple(padded[i:i + size]) for i in range(len(codes)) if 0 not in padded[i:i + size]
-                       and i + size <= len(codes))
-        assert {tuple(codes[p:p + size]): n for p, n in zip(pointers, counts)} == runs
-        assert len(pointers) == len(runs)
+def test_equal_partitions_are_all_phrases(codes, least):
+    suffixes, sizes = collocations.suffixes_of(np.array(codes, np.int32))
+    longer = suffixes[1] > 0
+    single = {(a,): n for (a, _, _), n in zip(suffixes[:, ~longer].T.tolist(), sizes[~longer]) if a}
+    found = {tuple(suffixes[:size, longer][:, p]): n for size, (pointers, counts) in enumerate(
+        collocations.equal_partitions(suffixes[:, longer], sizes[longer], least), 1)
+        for p, n in zip(pointers, counts) if size > 1}
+    runs = Counter(tuple(codes[i:i + size]) for size in (1, 2, 3) for i in range(len(codes) - size + 1)
+                   if 0 not in codes[i:i + size])
+    assert single | found == {run: n for run, n in runs.items() if n >= least or len(run) == 1}
 
 
 def test_counts_beyond_64_bits_stay_exact(spark):
