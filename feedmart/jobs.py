@@ -354,3 +354,40 @@ op_order_lifecycle = _snapshot_table("order_lifecycle")
 op_promo_applications = _snapshot_table("promo_applications")
 op_products = _snapshot_table("products")
 op_fx_rates = _snapshot_table("fx_rates")
+
+
+# -- movement over time ------------------------------------------------------
+def month_close_restatement(spark: SparkSession, folder: str) -> DataFrame:
+    from feedmart.plans.movement import month_close_restatement as build
+    return build(_resolver(spark, folder))
+
+
+def revenue_by_segment_then_and_now(spark: SparkSession, folder: str) -> DataFrame:
+    from feedmart.plans.movement import revenue_by_segment_then_and_now as build
+    return build(_resolver(spark, folder))
+
+
+def mart_rollup_by_week(spark: SparkSession, folder: str, days: str | None = None) -> DataFrame:
+    from feedmart.plans.rollups import mart_rollup_by_week as build
+    s, guest = _staging(spark, folder)
+    return build(s, _out(spark, folder, "mart_days", days), guest)
+
+
+def feed_load_with_quarantine(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
+    from feedmart.plans.quarantine import feed_load_with_quarantine as build
+    return build(spark, folder, _out(spark, folder, "feed_load", out))
+
+
+def build_marts_from_legacy_extract(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
+    from feedmart.plans import builds
+    return builds.build_marts_from_legacy_database(spark, folder, _out(spark, folder, "legacy_marts", out))
+
+
+def parity_across_cutoffs(spark: SparkSession, folder: str, dates: tuple[str, ...] | None = None) -> DataFrame:
+    from feedmart.plans import builds
+    return builds.parity_across_cutoffs(load_feed(spark, folder), dates or builds.PARITY_DATES)
+
+
+def rule_change_matrix(spark: SparkSession, folder: str) -> DataFrame:
+    from feedmart.plans.rule_changes import rule_change_matrix as build
+    return build(load_feed(spark, folder))

@@ -7,6 +7,7 @@ key and Spark adds no further exchange for them.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from decimal import Decimal
 
 from pyspark.sql import Column, DataFrame, Window
@@ -98,17 +99,15 @@ def cascades(deleted_after: Column, first_capture_at: Column, first_fulfilled_at
     return deleted_after.isNotNull() & (bound.isNull() | (deleted_after < bound))
 
 
-def order_status(captured: Column, refunded: Column, cancelled: Column, latest_state: Column) -> Column:
-    """The six-way status; the first rule that holds wins.
+def order_status(captured: Column, refunded: Column, cancelled: Column, latest_state: Column,
+                 ranking: Sequence[str] = STATUSES) -> Column:
+    """The six-way status; the first of ``ranking`` whose rule holds wins.
 
     Refunds outrank cancellation; cancellation is terminal otherwise.
     """
-    return (F.when((refunded >= captured) & (captured > 0), "refunded")
-            .when(refunded > 0, "partially_refunded")
-            .when(cancelled, "cancelled")
-            .when(latest_state == "fulfilled", "shipped")
-            .when(captured > 0, "paid")
-            .otherwise("pending"))
+    holds = {"refunded": (refunded >= captured) & (captured > 0), "partially_refunded": refunded > 0,
+             "cancelled": cancelled, "shipped": latest_state == "fulfilled", "paid": captured > 0, "pending": F.lit(True)}
+    return F.coalesce(*(F.when(holds[status], status) for status in ranking))
 
 
 def with_status(orders: DataFrame) -> DataFrame:

@@ -15,6 +15,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from feedmart.sources.schemas import MONEY
+
 _INTEGRAL = (T.ByteType, T.ShortType, T.IntegerType, T.LongType)
 
 
@@ -79,8 +81,10 @@ def diff_tables(a: DataFrame, b: DataFrame) -> DataFrame:
     return counted.where(F.col("count_a") != F.col("count_b"))
 
 
-def diff_summary(name: str, a: DataFrame, b: DataFrame) -> DataFrame:
-    """One row: name, rows_a, rows_b, only_a, only_b, sample_a, sample_b (one surplus row each, as text).
+def diff_summary(name: str, a: DataFrame, b: DataFrame, amount: str | None = None) -> DataFrame:
+    """One row: name, rows_a, rows_b, only_a, only_b, sample_a, sample_b (one surplus row each, as text), total_a.
+
+    ``total_a`` is the sum of the column ``amount`` over the rows of ``a``.
 
     All figures come from a single aggregate over the grouped multiset counts.
     """
@@ -95,6 +99,7 @@ def diff_summary(name: str, a: DataFrame, b: DataFrame) -> DataFrame:
         F.coalesce(F.sum(F.greatest(cb - ca, F.lit(0))), F.lit(0)).cast("bigint").alias("only_b"),
         F.min(F.when(ca > cb, text)).alias("sample_a"),
         F.min(F.when(cb > ca, text)).alias("sample_b"),
+        (F.sum(F.when(ca > 0, F.col(amount) * ca)) if amount else F.lit(None)).cast(MONEY).alias("total_a"),
     ).select(F.lit(name).alias("name"), "*")
 
 
@@ -118,7 +123,7 @@ def parity_report(side_a: Mapping[str, DataFrame], side_b: Mapping[str, DataFram
                 F.lit("different").alias("verdict"))
             parts.append(row)
             continue
-        s = diff_summary(name, a, b)
+        s = diff_summary(name, a, b).drop("total_a")
         parts.append(s.withColumn("verdict", F.when((F.col("only_a") == 0) & (F.col("only_b") == 0), "equal")
                                   .otherwise("different")))
     out = parts[0]

@@ -121,6 +121,29 @@ def legacy_staging(extract: Mapping[str, DataFrame]) -> Staging:
     )
 
 
+def legacy_database_staging(tables: Mapping[str, DataFrame]) -> Staging:
+    """Staging of a shop's own legacy extract (``LEGACY_SCHEMAS``), every value as stored.
+
+    Shipments and promo applications are kept inside the orders there. The
+    extract has no lifecycle events and no fixings; no mart reads them.
+    """
+    o = tables["legacy_orders"]
+    spark = o.sparkSession
+    applications = o.select(F.col("id").alias("order_id"), F.explode("promo_applications").alias("p")).select("order_id", "p.*")
+    return Staging(
+        customers=tables["legacy_customers"].withColumnRenamed("id", "customer_id"),
+        orders=o.select(F.col("id").alias("order_id"), "customer_id", "channel", "placed_at",
+                        F.col("placed_at").alias("placed_at_utc"), "total_eur", "status", "promo_id"),
+        order_lines=tables["legacy_order_lines"].withColumnRenamed("id", "order_line_id"),
+        payments=tables["legacy_payments"].withColumnsRenamed({"id": "payment_id", "recorded_at": "committed_at"}),
+        order_lifecycle=spark.createDataFrame([], "event_id bigint, order_id bigint, state string, changed_at timestamp_ntz"),
+        promo_applications=applications.where(F.col("promo_code").isNotNull()),
+        shipments=o.where(F.col("shipped_at").isNotNull()).select(F.col("id").alias("order_id"), "shipped_at"),
+        products=tables["products"],
+        fx_rates=spark.createDataFrame([], "date date, currency string, rate_to_eur decimal(12,6)"),
+    )
+
+
 def snapshot_views(r: FeedResolver) -> FeedResolver:
     """A resolver whose snapshot orders and customers are written once and read back."""
     import copy

@@ -120,3 +120,20 @@ SNAPSHOT_SCHEMAS: dict[str, T.StructType] = {
 }
 
 SNAPSHOT_TABLES: tuple[str, ...] = tuple(SNAPSHOT_SCHEMAS)
+
+# The extract of a shop that still runs on the legacy database. Times are local wall-clock; EUR amounts are stored.
+LEGACY_SCHEMAS: dict[str, T.StructType] = {
+    "legacy_customers": _schema(
+        ("id", T.LongType()), ("email", T.StringType()), ("segment", T.StringType()),
+        ("region", T.StringType()), ("last_login_ip", T.StringType())),
+    "legacy_orders": _schema(
+        ("id", T.LongType()), ("customer_id", T.LongType()), ("channel", T.StringType()),
+        ("placed_at", TS_LOCAL), ("total_eur", MONEY), ("status", T.StringType()),
+        ("promo_id", T.StringType()), ("shipped_at", TS_LOCAL),
+        ("promo_applications", T.ArrayType(_schema(
+            ("seq", T.IntegerType()), ("promo_code", T.StringType()),
+            ("applied_at", TS_LOCAL), ("removed_at", TS_LOCAL))))),
+    "legacy_order_lines": SNAPSHOT_SCHEMAS["order_lines"],
+    "legacy_payments": SNAPSHOT_SCHEMAS["payments"],
+    "products": FEED_SCHEMAS["products"],
+}

@@ -9,12 +9,15 @@ stop write to new folders and list them in a log (``append_at_once``).
 from __future__ import annotations
 
 from collections.abc import Mapping
+from functools import reduce
 from uuid import uuid4
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from feedmart.sources.schemas import MONEY
+
 
 def table_path(folder: str, name: str) -> str:
     return f"{folder.rstrip('/')}/{name}.parquet"
@@ -61,6 +64,23 @@ def row_counts(spark: SparkSession, folder: str, names, label: str = "table_name
     return out
 
 
+def amount_column(mart: DataFrame) -> str | None:
+    """The first column whose name ends in ``_eur``."""
+    return next((c for c in mart.columns if c.endswith("_eur")), None)
+
+
+def written_totals(spark: SparkSession, folder: str, names) -> DataFrame:
+    """One row per written mart: its name, its rows, and the sum of its first amount in EUR (NULL if it has none)."""
+    parts = []
+    for n in names:
+        df = spark.read.parquet(table_path(folder, n))
+        amount = amount_column(df)
+        total = F.sum(amount) if amount else F.lit(None)
+        parts.append(df.agg(F.count(F.lit(1)).alias("row_count"), total.cast(MONEY).alias("total_eur"))
+                     .select(F.lit(n).alias("mart"), "row_count", "total_eur"))
+    return reduce(DataFrame.unionByName, parts)
+
+
 def work_folder(spark: SparkSession, *parts: str) -> str:
     """A folder under the session's shared checkpoint directory.
 
