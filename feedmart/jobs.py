@@ -391,3 +391,10 @@ def parity_across_cutoffs(spark: SparkSession, folder: str, dates: tuple[str, ..
 def rule_change_matrix(spark: SparkSession, folder: str) -> DataFrame:
     from feedmart.plans.rule_changes import rule_change_matrix as build
     return build(load_feed(spark, folder))
+
+
+def feed_stream_marts(spark: SparkSession, folder: str, work: str | None = None, out: str | None = None,
+                      lateness_days: int | None = None, files_per_batch: int = 100) -> DataFrame:
+    from feedmart.streaming.marts import feed_stream_marts as build
+    work = _out(spark, folder, "feed_stream_marts", work)
+    return build(spark, folder, work, out or f"{work}/marts", lateness_days, files_per_batch)

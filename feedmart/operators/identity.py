@@ -98,6 +98,12 @@ def identity_lookup(mmap: DataFrame) -> DataFrame:
             .where(F.col("key").isNotNull()))
 
 
+def order_account() -> Column:
+    """The lookup key of an order's account: its id, or else the guest's address; NULL without either."""
+    return (F.when(F.col("customer_id").isNotNull(), F.concat(F.lit("i:"), F.col("customer_id").cast("string")))
+            .when(F.col("guest_email").isNotNull(), F.concat(F.lit("e:"), email_key(F.col("guest_email")))))
+
+
 def attribute_orders(orders: DataFrame, mmap: DataFrame, guest_id: int, keep: tuple[str, ...] = ()) -> DataFrame:
     """Resolve the customer of each order with a single lookup join.
 
@@ -110,9 +116,8 @@ def attribute_orders(orders: DataFrame, mmap: DataFrame, guest_id: int, keep: tu
     ``orders`` needs order_id, customer_id, guest_email and the columns to ``keep``.
     Columns: order_id, those kept, raw_customer_id, customer_id.
     """
-    key = (F.when(F.col("customer_id").isNotNull(), F.concat(F.lit("i:"), F.col("customer_id").cast("string")))
-           .when(F.col("guest_email").isNotNull(), F.concat(F.lit("e:"), email_key(F.col("guest_email")))))
-    keyed = orders.select("order_id", *keep, F.col("customer_id").alias("raw_customer_id"), key.alias("key"))
+    keyed = orders.select("order_id", *keep, F.col("customer_id").alias("raw_customer_id"),
+                          order_account().alias("key"))
     guest = F.lit(guest_id).cast("bigint")
     joined = (keyed.where(F.col("key").isNotNull())
               .join(identity_lookup(mmap), "key", "left")

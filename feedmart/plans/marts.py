@@ -57,13 +57,10 @@ def mart_revenue_by_region(s: Staging, guest_id: int = 0) -> DataFrame:
 
 
 def mart_customer_segment_revenue(s: Staging, guest_id: int = 0) -> DataFrame:
-    lines = m.per_order_lines(s)
-    orders = s.orders_with("customer_id")
-    per_cust = (lines.join(orders, "order_id", "inner").groupBy("customer_id")
-                .agg(F.sum("net_eur").alias("r"), F.count(F.lit(1)).alias("n")))
     cust = s.customers.select("customer_id", "segment")
-    grouped = (per_cust.join(cust, "customer_id", "left").groupBy("segment")
-               .agg(F.sum("r").cast(MONEY).alias("revenue_eur"), F.sum("n").cast("bigint").alias("order_count")))
+    grouped = (m.per_customer_lines(s).join(cust, "customer_id", "left").groupBy("segment")
+               .agg(F.sum("line_eur").cast(MONEY).alias("revenue_eur"),
+                    F.sum("line_orders").cast("bigint").alias("order_count")))
     return grouped.select(F.coalesce("segment", F.lit(m.UNKNOWN)).alias("segment"), "revenue_eur", "order_count")
 
 

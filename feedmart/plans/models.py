@@ -70,8 +70,33 @@ def customer_order_summary(s: Staging, guest_id: int = 0) -> DataFrame:
                  F.min("placed_at").alias("first_order_at"), F.max("placed_at").alias("last_order_at")))
 
 
+def customer_totals(s: Staging) -> DataFrame:
+    """Per customer id (guest included), everything that reports by customer are made of.
+
+    Counts, sums and the first order can be merged, so totals of different
+    orders give the totals of all.
+    """
+    orders = (shipping_lead_time_by_order(s).join(s.orders_with("total_eur"), "order_id")
+              .join(per_order_lines(s).withColumn("has_lines", F.lit(1)), "order_id", "left"))
+    return orders.groupBy("customer_id").agg(
+        F.count(F.lit(1)).alias("order_count"), F.sum("total_eur").cast(MONEY).alias("spend_eur"),
+        F.min(F.struct("placed_at", "order_id", "total_eur")).alias("first_order"),
+        F.count("shipped_at").alias("shipped_count"), F.sum("lead_time_hours").cast(MONEY).alias("lead_sum"),
+        F.count("has_lines").alias("line_orders"), F.sum("net_eur").cast(MONEY).alias("line_eur"))
+
+
+def per_customer_lines(s: Staging) -> DataFrame:
+    """Per customer id (guest included): orders with visible lines and their summed line value."""
+    if s.customer_totals is not None:
+        return s.customer_totals.where("line_orders > 0").select("customer_id", "line_orders", "line_eur")
+    return (per_order_lines(s).join(s.orders_with("customer_id"), "order_id", "inner").groupBy("customer_id")
+            .agg(F.count(F.lit(1)).alias("line_orders"), F.sum("net_eur").cast(MONEY).alias("line_eur")))
+
+
 def per_customer_orders(s: Staging) -> DataFrame:
     """Per customer id (guest included): order count and summed order value."""
+    if s.customer_totals is not None:
+        return s.customer_totals.select("customer_id", "order_count", "spend_eur")
     return s.orders_with("customer_id", "total_eur").groupBy("customer_id").agg(
         F.count(F.lit(1)).alias("order_count"), F.sum("total_eur").cast(MONEY).alias("spend_eur"))
 
@@ -87,11 +112,12 @@ def customer_spend_by_segment_region(s: Staging, guest_id: int = 0) -> DataFrame
 
 def first_orders(s: Staging, guest_id: int = 0) -> DataFrame:
     """Per customer (guest excluded): first order by local time then order_id, and lifetime totals."""
-    return (s.orders_with("customer_id", "placed_at", "total_eur")
-            .where(F.col("customer_id") != guest_id).groupBy("customer_id")
-            .agg(F.min(F.struct("placed_at", "order_id", "total_eur")).alias("__f"),
-                 F.count(F.lit(1)).alias("order_count"),
-                 F.sum("total_eur").cast(MONEY).alias("spend_eur"))
+    totals = (s.customer_totals.withColumnRenamed("first_order", "__f") if s.customer_totals is not None else
+              s.orders_with("customer_id", "placed_at", "total_eur").groupBy("customer_id")
+              .agg(F.min(F.struct("placed_at", "order_id", "total_eur")).alias("__f"),
+                   F.count(F.lit(1)).alias("order_count"),
+                   F.sum("total_eur").cast(MONEY).alias("spend_eur")))
+    return (totals.where(F.col("customer_id") != guest_id)
             .select("customer_id", F.col("__f.order_id").alias("order_id"),
                     F.col("__f.placed_at").alias("placed_at"), F.col("__f.total_eur").alias("total_eur"),
                     F.trunc(F.col("__f.placed_at").cast("date"), "month").alias("cohort_month"),
@@ -212,6 +238,8 @@ def shipping_lead_time_by_order(s: Staging) -> DataFrame:
 
 def shipping_by_customer(s: Staging) -> DataFrame:
     """Per customer: orders, shipped orders, summed lead hours, and the list-free pieces of percentiles."""
+    if s.customer_totals is not None:
+        return s.customer_totals.select("customer_id", "order_count", "shipped_count", "lead_sum")
     lead = shipping_lead_time_by_order(s)
     return lead.groupBy("customer_id").agg(
         F.count(F.lit(1)).alias("order_count"),

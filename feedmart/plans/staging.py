@@ -47,6 +47,7 @@ class Staging:
     # Cheaper ways to parts of the tables above, where the source has them.
     order_view: Callable[..., DataFrame] | None = None
     dated_lines: DataFrame | None = None
+    customer_totals: DataFrame | None = None  # see plans.models.customer_totals
 
     def orders_with(self, *columns: str) -> DataFrame:
         """``order_id`` and the named columns of every order.
