@@ -21,7 +21,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from feedmart.llm.work import lookup, stored, table
+from feedmart.llm.work import lookup, stored, table, unused
 
 WINDOW_WORDS = 10
 #: Most characters of benchmark text held at once on the driver and in each Python worker.
@@ -178,12 +178,16 @@ def benchmark_overlap(docs: DataFrame, benchmark: DataFrame, width: int = WINDOW
 
 
 def without_benchmark(docs: DataFrame, benchmark: DataFrame, width: int = WINDOW_WORDS) -> DataFrame:
-    """The rows of ``docs`` that hold no window of ``benchmark``, with all their columns."""
+    """The rows of ``docs`` that hold no window of ``benchmark``, with all their columns, whatever their names.
+
+    NULL and empty texts hold none; repeated rows stay or go together.
+    """
+    label = unused(docs, "text_key")
     # Rows with the same text share its verdict, so a hash of the text stands for the row.
     key = F.xxhash64(F.col("text").cast("string"))
     found = benchmark_overlap(docs.select(key.alias("doc_id"), "text"), benchmark, width)
-    hit = found.where("contaminated").select(F.col("doc_id").alias("_text_key")).distinct()
-    return docs.join(lookup(stored(hit, "contaminated")), key == F.col("_text_key"), "left_anti")
+    hit = found.where("contaminated").select(F.col("doc_id").alias(label)).distinct()
+    return docs.join(lookup(stored(hit, "contaminated")), key == F.col(label), "left_anti")
 
 
 def benchmark_contamination(spark: SparkSession, folder: str) -> DataFrame:

@@ -1,7 +1,8 @@
-"""Licences named in texts, by ordered signature rules.
+"""Licences stated in texts, by ordered signature rules.
 
-Each rule is a regular expression for one way in which one licence is stated.
-Rules read lower-case words with single blanks between them, so a statement may
+A rule is a regular expression for one way in which one licence is stated: by a
+sentence of its own text, by its standard header, by a link, or by its name in
+one of the usual statements. Rules read lower-case words with single blanks between them, so a statement may
 run over several lines. Only the surroundings of licence keywords are looked
 at, and only by the rules of the licences whose keyword they hold. Where
 matches overlap, a match inside the interval of a match with a higher priority
@@ -26,11 +27,12 @@ LICENSES = {
     "0bsd": ("0bsd", r"0bsd"),
     "afl-3.0": ("academic", r"academic free license(?: v(?:ersion )?)? ?3(?:\.0)?"),
     "agpl-3.0": ("affero", r"gnu affero general public license(?: v(?:ersion )?)? ?(?:3(?:\.0)?)?"),
-    "agpl-3.0-short": ("agpl", r"(?:gnu )?agpl ?v?3?(?:\.0)?"),
+    "agpl-3.0-short": ("agpl", r"(?:gnu )?agpl ?(?:v(?:ersion )?)?3?(?:\.0)?"),
     "apache-1.1": ("apache", r"apache (?:software )?license v?(?:ersion )?1\.1"),
     "apache-2.0": ("apache", r"apache(?: software)?(?: license)? ?v?(?:ersion )?2(?:\.0)?"),
     "artistic-1.0": ("artistic", r"artistic license ?(?:v(?:ersion )?)?1(?:\.0)?"),
     "artistic-2.0": ("artistic", r"artistic license ?(?:v(?:ersion )?)?2(?:\.0)?"),
+    "bsd": ("bsd", r"bsd"),
     "bsd-2-clause": ("bsd freebsd", r"(?:simplified bsd|2 clause bsd|bsd 2 clause|freebsd)"),
     "bsd-3-clause": ("bsd", r"(?:new bsd|modified bsd|3 clause bsd|bsd 3 clause|revised bsd)"),
     "bsd-4-clause": ("bsd", r"(?:original bsd|4 clause bsd|bsd 4 clause)"),
@@ -60,12 +62,12 @@ LICENSES = {
     "gpl-1.0": ("general", r"gnu general public license ?v?(?:ersion )?1(?:\.0)?"),
     "gpl-2.0": ("general", r"gnu general public license ?v?(?:ersion )?2(?:\.0)?"),
     "gpl-3.0": ("general", r"gnu general public license ?v?(?:ersion )?3(?:\.0)?"),
-    "gpl-2.0-short": ("gpl", r"(?:gnu )?gpl ?v?2(?:\.0)?"),
-    "gpl-3.0-short": ("gpl", r"(?:gnu )?gpl ?v?3(?:\.0)?"),
+    "gpl-2.0-short": ("gpl", r"(?:gnu )?gpl ?(?:v(?:ersion )?)?2(?:\.0)?"),
+    "gpl-3.0-short": ("gpl", r"(?:gnu )?gpl ?(?:v(?:ersion )?)?3(?:\.0)?"),
     "isc": ("isc", r"isc(?: license)?"),
     "lgpl-2.1": ("lesser", r"gnu lesser general public license ?v?(?:ersion )?2(?:\.1)?"),
     "lgpl-3.0": ("lesser", r"gnu lesser general public license ?v?(?:ersion )?3(?:\.0)?"),
-    "lgpl-short": ("lgpl", r"(?:gnu )?lgpl ?v?[23]?(?:\.[01])?"),
+    "lgpl-short": ("lgpl", r"(?:gnu )?lgpl ?(?:v(?:ersion )?)?[23]?(?:\.[01])?"),
     "lppl-1.3": ("latex", r"latex project public license ?(?:v(?:ersion )?)?(?:1\.3c?)?"),
     "mit": ("mit expat", r"(?:mit|expat)(?: license)?"),
     "mit-0": ("mit", r"mit no attribution"),
@@ -96,18 +98,99 @@ STATEMENTS = {
     "identifier": (5, 1.0, r"spdx license identifier {name}"),
     "grant": (4, 0.95, r"(?:licen[sc]ed|released|distributed|available|published|made available|provided) "
                        r"under (?:the )?(?:terms of (?:the )?)?{name}"),
-    "terms": (3, 0.9, r"(?:under|subject to) (?:the )?(?:terms (?:and conditions )?of (?:the )?)?{name}"),
+    "terms": (3, 0.9, r"(?:under|subject to) (?:the )?(?:terms (?:and conditions )?of (?:the )?)?{name}"
+                        r"(?:(?<=licen[sc]e)|(?<=[0-9])| licen[sc]e)"),
     "title": (2, 0.8, r"(?:the )?{name} licen[sc]e"),
     "heading": (1, 0.7, r"licen[sc]e (?:is )?(?:the )?{name}"),
 }
 PHRASE_CONFIDENCE = 0.5
 
+#: Sentences, headers and links that only one licence has: label, keyword, and the wording. They outrank all statements.
+SIGNATURES = [
+    ("mit", "obtaining", r"permission is hereby granted free of charge to any person obtaining a copy of this software and associated"),
+    ("mit", "noninfringement", r"warranties of merchantability fitness for a particular purpose and noninfringement. in no event shall the authors or"),
+    ("mit-0", "opensource.org", r"opensource.org licenses? mit 0"),
+    ("mit", "opensource.org", r"opensource.org licenses? mit"),
+    ("bsl-1.0", "obtaining", r"free of charge to any person or organization obtaining a copy of the software and accompanying documentation"),
+    ("bsl-1.0", "boost.org", r"boost.org license 1 0.txt"),
+    ("bsd", "redistribution", r"redistribution and use in source and binary forms with or without modification are permitted"),
+    ("bsd-3-clause", "endorse", r"may be used to endorse or promote products derived from this software without specific prior written permission"),
+    ("bsd-4-clause", "advertising", r"all advertising materials mentioning features or use of this software must display the following"),
+    ("bsd-2-clause", "opensource.org", r"opensource.org licenses? bsd 2 clause"),
+    ("bsd-3-clause", "opensource.org", r"opensource.org licenses? bsd 3 clause"),
+    ("isc", "fee", r"permission to use copy modify and (?:or )?distribute this software for any purpose with or without fee is hereby granted"),
+    ("0bsd", "fee", r"modify and or distribute this software for any purpose with or without fee is hereby granted. the software is provided"),
+    ("zlib", "misrepresented", r"the origin of this software must not be misrepresented"),
+    ("zlib", "altered", r"altered source versions must be plainly marked as such"),
+    ("unlicense", "unencumbered", r"this is free and unencumbered software released into the public domain"),
+    ("unlicense", "unlicense.org", r"unlicense.org"),
+    ("wtfpl", "fuck", r"do what the fuck you want to"),
+    ("apache-2.0", "apache.org", r"apache.org licenses license 2.0"),
+    ("apache-1.1", "apache.org", r"apache.org licenses license 1.1"),
+    ("apache-2.0", "apache", r"licensed under the apache license version 2.0 the license"),
+    ("gpl-1.0", "general", r"gnu general public license as published by the free software foundation. either version 1"),
+    ("gpl-2.0", "general", r"gnu general public license as published by the free software foundation.? either version 2"),
+    ("gpl-2.0", "general", r"gnu general public license (?:version 2 )?as published by the free software foundation.? version 2"),
+    ("gpl-2.0", "general", r"gnu general public license version 2 as published by the free software foundation"),
+    ("gpl-3.0", "general", r"gnu general public license as published by the free software foundation.? (?:either )?version 3"),
+    ("gpl-3.0", "general", r"gnu general public license version 3 29 june 2007"),
+    ("gpl-2.0", "general", r"gnu general public license version 2 june 1991"),
+    ("lgpl-2.0", "library", r"gnu library general public license as published by the free software foundation.? (?:either )?version 2"),
+    ("lgpl-2.1", "lesser", r"gnu lesser general public license as published by the free software foundation.? (?:either )?version 2.1"),
+    ("lgpl-3.0", "lesser", r"gnu lesser general public license as published by the free software foundation.? (?:either )?version 3"),
+    ("agpl-3.0", "affero", r"gnu affero general public license as published by the free software foundation.? (?:either )?version 3"),
+    ("gpl-2.0", "gnu.org", r"gnu.org licenses (?:old licenses )?gpl 2.0"),
+    ("gpl-3.0", "gnu.org", r"gnu.org licenses gpl 3.0"),
+    ("lgpl-2.1", "gnu.org", r"gnu.org licenses (?:old licenses )?lgpl 2.1"),
+    ("lgpl-3.0", "gnu.org", r"gnu.org licenses lgpl 3.0"),
+    ("agpl-3.0", "gnu.org", r"gnu.org licenses agpl 3.0"),
+    ("gfdl-1.3", "documentation", r"permission is granted to copy distribute and or modify this document under the terms of the gnu free documentation license"),
+    ("mpl-2.0", "mozilla", r"this source code form is subject to the terms of the mozilla public license v. 2.0"),
+    ("mpl-1.1", "mozilla", r"the contents of this file are subject to the mozilla public license version 1.1"),
+    ("mpl-2.0", "mozilla.org", r"mozilla.org (?:en us )?mpl 2.0"),
+    ("epl-2.0", "eclipse", r"made available under the terms of the eclipse public license v?(?:ersion )?2.0"),
+    ("epl-1.0", "eclipse", r"made available under the terms of the eclipse public license v?(?:ersion )?1.0"),
+    ("epl-2.0", "eclipse.org", r"eclipse.org legal epl 2.0"),
+    ("cddl-1.0", "common", r"subject to the terms of the common development and distribution license"),
+    ("artistic-2.0", "artistic", r"everyone is permitted to copy and distribute verbatim copies of this license document.{1,40}artistic license 2.0"),
+    ("ofl-1.1", "font", r"this font software is licensed under the sil open font license"),
+    ("ofl-1.1", "scripts.sil.org", r"scripts.sil.org ofl"),
+    ("psf-2.0", "python", r"psf is making python available to licensee"),
+    ("postgresql", "postgresql", r"postgresql database management system.{1,40}permission to use copy modify"),
+    ("cc0-1.0", "creativecommons.org", r"creativecommons.org publicdomain zero 1.0"),
+    ("cc-pdm-1.0", "creativecommons.org", r"creativecommons.org publicdomain mark 1.0"),
+    ("cc-by-nc-nd-4.0", "creativecommons.org", r"creativecommons.org licenses by nc nd 4.0"),
+    ("cc-by-nc-sa-4.0", "creativecommons.org", r"creativecommons.org licenses by nc sa 4.0"),
+    ("cc-by-nc-4.0", "creativecommons.org", r"creativecommons.org licenses by nc 4.0"),
+    ("cc-by-nd-4.0", "creativecommons.org", r"creativecommons.org licenses by nd 4.0"),
+    ("cc-by-sa-4.0", "creativecommons.org", r"creativecommons.org licenses by sa 4.0"),
+    ("cc-by-4.0", "creativecommons.org", r"creativecommons.org licenses by 4.0"),
+    ("cc-by-nc-nd-3.0", "creativecommons.org", r"creativecommons.org licenses by nc nd 3.0"),
+    ("cc-by-nc-sa-3.0", "creativecommons.org", r"creativecommons.org licenses by nc sa 3.0"),
+    ("cc-by-nc-3.0", "creativecommons.org", r"creativecommons.org licenses by nc 3.0"),
+    ("cc-by-nd-3.0", "creativecommons.org", r"creativecommons.org licenses by nd 3.0"),
+    ("cc-by-sa-3.0", "creativecommons.org", r"creativecommons.org licenses by sa 3.0"),
+    ("cc-by-3.0", "creativecommons.org", r"creativecommons.org licenses by 3.0"),
+    ("cc-by-sa-2.0", "creativecommons.org", r"creativecommons.org licenses by sa 2.0"),
+    ("cc-by-2.0", "creativecommons.org", r"creativecommons.org licenses by 2.0"),
+]
+#: Names with a version that say enough without any statement.
+MENTIONS = [
+    ("gpl-2.0", "gpl", r"gpl (?:v|version )2(?:\.0)?"),
+    ("gpl-3.0", "gpl", r"gpl (?:v|version )3(?:\.0)?"),
+    ("gpl-2.0", "gpl", r"gplv2"),
+    ("gpl-3.0", "gpl", r"gplv3"),
+]
+SIGNATURE, MENTION = (6, 1.0), (0, 0.6)  # priority and confidence
+
 SEPARATORS = r"[\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+"
 #: Longer keywords first, so that none is taken for its beginning. A version may follow at once, as in "gplv3".
-KEYWORDS = sorted({k for keywords, _ in LICENSES.values() for k in keywords.split()}, key=lambda k: (-len(k), k))
-KEYWORD = rf"(?<![a-z0-9])(?:{'|'.join(KEYWORDS)})(?!(?!v(?![a-z]))[a-z])"
-#: Every statement holds one of these.
-CUE = "under|subject to|licen[sc]e"
+KEYWORDS = sorted({k for keywords, _ in LICENSES.values() for k in keywords.split()} | {k for _, k, _ in SIGNATURES},
+                  key=lambda k: (-len(k), k))
+KEYWORD = rf"(?<![a-z0-9])(?:{'|'.join(k.replace('.', '[.]') for k in KEYWORDS)})(?!(?!v(?![a-z]))[a-z])"
+#: Every statement and signature holds one of these.
+CUE = ("under|subject to|licen[sc]e|permission|permitted|hereby|software|source|unencumbered|what the|gpl|creativecommons|sil[.]org|"
+       "advertising|mpl|epl|noninfringement|licensee")
 PHRASE_GATE = r"(?i)license|cc[\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+by"
 
 
@@ -120,6 +203,11 @@ def rules() -> dict[str, list[dict]]:
                 {"label": label.removesuffix("-short"), "priority": priority, "confidence": confidence,
                  "pattern": rf"(?<![a-z0-9]){statement.format(name=f'(?:{name})')}(?![a-z0-9])"}
                 for priority, confidence, statement in STATEMENTS.values())
+    for wordings, (priority, confidence) in ((SIGNATURES, SIGNATURE), (MENTIONS, MENTION)):
+        for label, keyword, wording in wordings:
+            found.setdefault(keyword, []).append({
+                "label": label, "priority": priority, "confidence": confidence,
+                "pattern": rf"(?<![a-z0-9]){wording}(?![a-z0-9])"})
     return found
 
 

@@ -25,7 +25,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from feedmart.llm.work import stored, table
+from feedmart.llm.work import stored, table, unused
 
 SHINGLE_WORDS = 3
 SEED = 42
@@ -210,16 +210,18 @@ def without_near_duplicates(docs: DataFrame) -> DataFrame:
     """One row of ``docs`` from each component, with all its columns.
 
     The row with the smallest ``doc_id`` stays; among repeated ids, the one
-    whose text sorts first. NULL ids come last.
+    whose text sorts first. NULL ids come last. Texts without words count as
+    copies of each other. Other columns are kept, whatever their names.
     """
-    rows = stored(docs.select(F.col("doc_id").cast("bigint").alias("doc_id"),
-                              fingerprints(F.col("text").cast("string")).alias("fingerprint")), "simhash")
-    keep = fingerprint_classes(rows).where("representative").select(F.col("fingerprint").alias("_simhash"))
+    label = unused(docs, "simhash")
+    mark, place = f"{label}_kept", f"{label}_place"
+    rows = stored(docs.withColumn(label, fingerprints.asNondeterministic()(F.col("text").cast("string"))), "simhash")
+    classes = fingerprint_classes(rows.select(F.col("doc_id").cast("bigint").alias("doc_id"), F.col(label).alias("fingerprint")))
+    keep = classes.where("representative").select(F.col("fingerprint").alias(mark))
     # One row per fingerprint first: each task passes on at most one row of a text with many copies.
-    first = Window.partitionBy("_simhash").orderBy(F.col("doc_id").cast("bigint").asc_nulls_last(), "text")
-    own = (docs.withColumn("_simhash", fingerprints.asNondeterministic()(F.col("text").cast("string")))
-           .withColumn("_place", F.row_number().over(first)).where("_place = 1"))
-    return own.join(keep, "_simhash", "left_semi").select(*(F.col(f"`{c}`") for c in docs.columns))
+    first = Window.partitionBy(label).orderBy(F.col("doc_id").cast("bigint").asc_nulls_last(), "text")
+    own = rows.withColumn(place, F.row_number().over(first)).where(F.col(place) == 1)
+    return (own.join(keep, F.col(label) == F.col(mark), "left_semi").select(*(F.col(f"`{c}`") for c in docs.columns)))
 
 
 def near_duplicates(spark: SparkSession, folder: str) -> DataFrame:

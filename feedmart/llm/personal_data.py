@@ -15,13 +15,14 @@ All steps over documents are built-in functions.
 
 from __future__ import annotations
 
-from math import prod
+from collections.abc import Callable
+from math import exp, log
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from feedmart.llm.spans import SPANS, how_many, listed, located, no_spans
-from feedmart.llm.work import stored, table
+from feedmart.llm.spans import BLOCK, SPANS, bound, how_many, listed, located, no_spans
+from feedmart.llm.work import stored, table, unused
 
 BASE_KINDS = ("email", "ip", "card", "phone")
 WEAK_KINDS = ("national_phone", "identity_number", "bank_account", "spelled_mail", "person")
@@ -68,13 +69,18 @@ def account_of(length: int, countries: str) -> str:
 BANK_ACCOUNT = (r"(?<![A-Za-z0-9])(?=[A-Z]{2}[0-9]{2})"
                 rf"(?:{'|'.join(account_of(*item) for item in ACCOUNT_LENGTHS.items())}"
                 r"|[A-Z]{2}[0-9]{2}(?:\x20?[A-Z0-9]{4}){3,7}(?:\x20?[A-Z0-9]{1,3})?(?![A-Za-z0-9]))")
-SPELLED_MAIL = (r"(?<![A-Za-z0-9._-])[A-Za-z0-9._-]{2,40}\x20?[(\[]\x20?at\x20?[)\]]\x20?[A-Za-z0-9-]{2,40}"
-                r"(?:\x20?[(\[]\x20?dot\x20?[)\]]\x20?|\.)[a-z]{2,8}")
+SPELLED_MAIL = (r"(?<![A-Za-z0-9._-])[A-Za-z0-9._-]{2,}+\x20?[(\[]\x20?at\x20?[)\]]\x20?[A-Za-z0-9-]{2,}+"
+                r"(?:(?:\x20?[(\[]\x20?dot\x20?[)\]]\x20?|\.)[A-Za-z0-9-]{2,}+)++")
 
 LABELERS = ("format", "words", "context")
+#: How often each kind is personal data where no labeler speaks.
+EXPECTED = {**dict.fromkeys(BASE_KINDS, 0.95), "national_phone": 0.5, "identity_number": 0.5, "bank_account": 0.8,
+            "spelled_mail": 0.5, "person": 0.45}
+#: A labeler is right this often at least and at most; before the corpus is seen, it counts as right in 95 of 100 votes.
+LEAST_RIGHT, MOST_RIGHT = 0.9, 0.99
 ROUNDS = 50
 #: Candidates are reported from this probability on.
-CERTAIN = 0.9
+CERTAIN = 0.8
 
 
 def base_spans(text: Column) -> Column:
@@ -92,86 +98,93 @@ def base_spans(text: Column) -> Column:
     return F.concat(email, ip, card, phone)
 
 
+def valid_account(value: Column) -> Column:
+    """Whether the check digits of an international bank account number are right."""
+    plain = F.replace(value, F.lit(" "), F.lit(""))
+    turned = F.split(F.concat(F.substring(plain, 5, 2 ** 30), F.left(plain, F.lit(4))), "")
+    # Letters count as two digits, from A = 10 on.
+    number = lambda c: F.when(c.between("0", "9"), c.cast("int")).otherwise(F.ascii(c) - 55)
+    return F.aggregate(F.filter(turned, lambda c: c != ""), F.lit(0), lambda rest, c: (
+        rest * F.when(c.between("0", "9"), 10).otherwise(100) + number(c)) % 97) == 1
+
+
 def weak_spans(text: Column) -> Column:
     """Candidates that need more evidence than their format."""
     gated = lambda gate, spans: F.when(text.rlike(gate), spans).otherwise(no_spans())
     return F.concat(
         gated(r"[0-9]{3}[\x20.-][0-9]{4}", located(text, NATIONAL_PHONE, "national_phone")),
         gated("[0-9]-[0-9]{2}-[0-9]", located(text, IDENTITY_NUMBER, "identity_number")),
-        gated("[A-Z]{2}[0-9]{2}", located(text, BANK_ACCOUNT, "bank_account")),
+        gated("[A-Z]{2}[0-9]{2}", F.filter(located(text, BANK_ACCOUNT, "bank_account"), lambda s: valid_account(s["value"]))),
         gated(r"[(\[]\x20?at\x20?[)\]]", located(text, SPELLED_MAIL, "spelled_mail")),
         gated("|".join(GIVEN_NAMES), located(text, PERSON, "person")))
 
 
 def votes(span: Column) -> Column:
-    """Each labeler's vote: 1 for personal data, 0 against it, -1 if it abstains."""
+    """Each labeler's vote: 1 for personal data, -1 against it, 0 if it abstains."""
     value, before = span["value"], span["before"]
     word = lambda words: rf"(?i)(?<!\p{{L}})(?:{'|'.join(words)})(?!\p{{L}})"
     exact = span["kind"].isin(*BASE_KINDS, "identity_number", "bank_account")
+    # Every candidate for a person begins with a given name, so that name is no further evidence.
+    known = (span["kind"] != "person") & value.rlike(word(GIVEN_NAMES + PROVIDERS))
+    last = F.regexp_extract(before, r"(?:[^\s]+\s+){0,3}[^\s]*$", 0)
     return F.struct(
-        F.when(exact, 1).otherwise(F.lit(-1)).alias("format"),
-        F.when(value.rlike(word(GIVEN_NAMES + PROVIDERS)) | before.rlike(word(GIVEN_NAMES)), 1).otherwise(F.lit(-1))
-        .alias("words"),
-        F.when(before.rlike(word(ANNOUNCING)), 1).when(before.rlike(word(OTHER_NUMBERS)), 0).otherwise(F.lit(-1))
-        .alias("context"))
+        F.when(exact, 1).otherwise(0).alias("format"), F.when(known, 1).otherwise(0).alias("words"),
+        F.when(last.rlike(word(ANNOUNCING)), 1).when(last.rlike(word(OTHER_NUMBERS)), -1).otherwise(0).alias("context"))
 
 
 def feature(span: Column) -> Column:
-    """The combination of kind, votes and shape that the classifier sees."""
+    """The kind and the votes, which is all that the classifier sees."""
     v = votes(span)
-    return F.concat_ws("|", span["kind"], *(v[name] for name in LABELERS),
-                       F.when(span["value"].rlike(r"[\x20()\[\]-]"), "1").otherwise("0"))
+    return F.concat_ws("|", span["kind"], *(v[name] for name in LABELERS))
+
+
+def odds(p: float) -> float:
+    return log(p / (1 - p))
+
+
+def logistic(x: float) -> float:
+    return 1 / (1 + exp(-max(-30.0, min(30.0, x))))
 
 
-def reliabilities(counts: dict[str, int]) -> dict[str, float]:
-    """Probability of personal data for each combination of votes, by expectation-maximisation.
+def reliabilities(counts: dict[str, int]) -> tuple[dict[str, float], list[float]]:
+    """Probability of personal data for each combination of kind and votes, by expectation-maximisation.
 
-    Given the truth, labelers vote independently. Each starts out as right
-    more often than wrong, and pseudo-counts keep it so where votes are few.
+    Also returns how often each labeler is right. Labelers vote independently
+    given the truth, an abstention says nothing, and each is right far more
+    often than wrong, so a vote for personal data never speaks against it.
     """
-    observed: dict[tuple[int, ...], int] = {}
-    for key, n in counts.items():
-        vote = tuple(map(int, key.split("|")[1:1 + len(LABELERS)]))
-        observed[vote] = observed.get(vote, 0) + n
-    prior = {1: (2.0, 8.0), 0: (8.0, 2.0), -1: (10.0, 10.0)}  # votes against and for the truth being 1
-    share, rate = 0.5, [{v: tuple(p / 20 for p in prior[v]) for v in prior} for _ in LABELERS]
-    posterior: dict[tuple[int, ...], float] = {}
+    rows = [(key, kind, tuple(map(int, vote)), n) for key, n in counts.items() for kind, *vote in [key.split("|")]]
+    right = [0.95] * len(LABELERS)
+    found: dict[str, float] = {}
     for _ in range(ROUNDS):
-        for vote in observed:
-            no, yes = ((1 - share, share)[y] * prod(r[v][y] for r, v in zip(rate, vote)) for y in (0, 1))
-            posterior[vote] = yes / (yes + no)
-        total = sum(observed.values())
-        share = (1 + sum(n * posterior[v] for v, n in observed.items())) / (2 + total)
+        found = {key: logistic(odds(EXPECTED[kind]) + sum(v * odds(r) for v, r in zip(vote, right)))
+                 for key, kind, vote, _ in rows}
         for i in range(len(LABELERS)):
-            mass = {v: list(prior[v]) for v in prior}
-            for vote, n in observed.items():
-                mass[vote[i]][1] += n * posterior[vote]
-                mass[vote[i]][0] += n * (1 - posterior[vote])
-            sums = [sum(m[y] for m in mass.values()) for y in (0, 1)]
-            rate[i] = {v: (m[0] / sums[0], m[1] / sums[1]) for v, m in mass.items()}
-    return {"|".join(map(str, vote)): p for vote, p in posterior.items()}
+            spoken = [(n, found[key] if vote[i] > 0 else 1 - found[key]) for key, _, vote, n in rows if vote[i]]
+            share_right = (95 + sum(n * p for n, p in spoken)) / (100 + sum(n for n, _ in spoken))
+            right[i] = min(MOST_RIGHT, max(LEAST_RIGHT, share_right))
+    return found, right
 
 
 def classifier(counts: dict[str, int]) -> dict[str, float]:
-    """Probability of personal data for each feature combination.
+    """Probability of personal data for each combination of kind and votes.
 
-    A naive Bayes model of kind, votes and shape, trained on the estimated
-    probabilities instead of labels.
+    A logistic model with a term per kind and a weight per labeler, trained on
+    the estimated probabilities instead of labels. Weights are never negative.
     """
-    soft = reliabilities(counts)
-    rows = [(key.split("|"), n, soft["|".join(key.split("|")[1:1 + len(LABELERS)])]) for key, n in counts.items()]
-    total = [1 + sum(n * (1 - p) for _, n, p in rows), 1 + sum(n * p for _, n, p in rows)]
-    mass: dict[tuple[int, str], list[float]] = {}
-    for parts, n, p in rows:
-        for i, part in enumerate(parts):
-            m = mass.setdefault((i, part), [0.5, 0.5])
-            m[0] += n * (1 - p)
-            m[1] += n * p
-    scores = {}
-    for parts, _, _ in rows:
-        no, yes = (total[y] * prod(mass[i, part][y] / total[y] for i, part in enumerate(parts)) for y in (0, 1))
-        scores["|".join(parts)] = yes / (yes + no)
-    return scores
+    soft, right = reliabilities(counts)
+    rows = [(key, kind, tuple(map(int, vote)), n) for key, n in counts.items() for kind, *vote in [key.split("|")]]
+    base, weight = {kind: odds(p) for kind, p in EXPECTED.items()}, [odds(r) for r in right]
+    score = lambda kind, vote: logistic(base[kind] + sum(v * w for v, w in zip(vote, weight)))
+    # Every combination counts alike to a degree, so that frequent formats don't drown the rest.
+    mass = {key: log(1 + n) for key, _, _, n in rows}
+    total = sum(mass.values()) or 1.0
+    for _ in range(500):
+        errors = [(kind, vote, mass[key] / total * (soft[key] - score(kind, vote))) for key, kind, vote, _ in rows]
+        for kind in {kind for kind, _, _ in errors}:
+            base[kind] += sum(e for k, _, e in errors if k == kind)
+        weight = [max(0.0, w + sum(e * vote[i] for _, vote, e in errors)) for i, w in enumerate(weight)]
+    return {key: score(kind, vote) for key, kind, vote, _ in rows}
 
 
 def train(candidates: DataFrame) -> dict[str, float]:
@@ -208,27 +221,46 @@ def personal_data_report(docs: DataFrame) -> DataFrame:
 
 
 def masked(text: Column, spans: Column) -> Column:
-    """``text`` with each span replaced by its kind in brackets; overlapping spans become one."""
+    """``text`` with each span replaced by its kind in brackets; overlapping spans become one.
+
+    Spans are replaced in blocks, each within its own part of the text, so a
+    text with many of them is not read again for each.
+    """
     ordered = F.array_sort(F.transform(spans, lambda s: F.struct(
         s["start"].alias("start"), (-s["end"]).alias("end"), s["kind"].alias("kind"))))
+    state = lambda at, parts: F.struct(at.cast("bigint").alias("at"), parts.cast("array<string>").alias("parts"))
+    piece = lambda source, start, size: F.substring(source, (start + 1).cast("int"), size.cast("int"))
+
+    def replaced(done: Column, block: Column) -> Column:
+        begin = done["at"]
+        reach = F.greatest(begin, F.array_max(F.transform(block, lambda s: -s["end"])))
 
-    def step(done: Column, s: Column) -> Column:
-        reached = F.greatest(done["at"], -s["end"])
-        piece = F.concat(F.substring(text, (done["at"] + 1).cast("int"), (s["start"] - done["at"]).cast("int")),
-                         F.lit("["), F.upper(s["kind"]), F.lit("]"))
-        return F.when(s["start"] < done["at"], F.struct(reached.alias("at"), done["parts"].alias("parts"))).otherwise(
-            F.struct(reached.alias("at"), F.concat(done["parts"], F.array(piece)).alias("parts")))
+        def step(source: Column) -> Callable[[Column, Column], Column]:
+            return lambda inner, s: F.when(s["start"] < inner["at"], state(F.greatest(inner["at"], -s["end"]), inner["parts"])).otherwise(
+                state(-s["end"], F.concat(inner["parts"], F.array(F.concat(
+                    piece(source, inner["at"] - begin, s["start"] - inner["at"]), F.lit("["), F.upper(s["kind"]), F.lit("]"))))))
 
-    start = F.struct(F.lit(0).cast("bigint").alias("at"), F.array().cast("array<string>").alias("parts"))
-    return F.when(F.size(spans) == 0, text).otherwise(F.aggregate(ordered, start, step, lambda done: F.concat(
-        F.array_join(done["parts"], ""), F.substring(text, (done["at"] + 1).cast("int"), F.lit(2 ** 31 - 1)))))
+        return bound(piece(text, begin, reach - begin), lambda source: F.aggregate(
+            block, state(begin, F.array()), step(source), lambda inner: state(
+                inner["at"], F.concat(done["parts"], F.array(F.array_join(inner["parts"], ""))))))
+
+    blocks = bound(ordered, lambda found: F.transform(
+        F.sequence(F.lit(0), ((F.size(found) - 1) / F.lit(BLOCK)).cast("int")),
+        lambda i: F.slice(found, i * BLOCK + 1, F.lit(BLOCK))))
+    return F.when(F.size(spans) == 0, text).otherwise(F.aggregate(
+        blocks, state(F.lit(0), F.array()), replaced, lambda done: F.concat(
+            F.array_join(done["parts"], ""), piece(text, done["at"], F.lit(2 ** 31 - 1)))))
 
 
 def without_personal_data(docs: DataFrame) -> DataFrame:
-    """``docs`` with personal data masked in ``text``; ``n_chars`` follows if there is one."""
-    scores = train(stored(with_candidates(docs.select("text")).select("spans"), "personal-data"))
-    label = "_personal_spans"
-    out = with_candidates(docs, label).withColumn("text", masked(F.col("text"), accepted(F.col(label), scores)))
+    """``docs`` with personal data masked in ``text``; ``n_chars`` follows if there is one.
+
+    NULL and empty texts stay as they are, repeated rows are masked alike, and
+    an empty table stays empty. Other columns are kept, whatever their names.
+    """
+    label = unused(docs, "spans")
+    rows = stored(with_candidates(docs, label), "personal-data")
+    out = rows.withColumn("text", masked(F.col("text"), accepted(F.col(label), train(rows.select(F.col(label).alias("spans"))))))
     if "n_chars" in docs.columns:
         out = out.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))
     return out.select(*(F.col(f"`{c}`") for c in docs.columns))

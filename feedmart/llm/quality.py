@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from feedmart.llm.work import lookup, stored, table
+from feedmart.llm.work import lookup, stored, table, unused
 
 WHITE_SPACE = " \t\n\v\f\r"
 SYMBOLS = "#*$%&|<>"
@@ -25,11 +25,10 @@ MAX_REPEATED_PERCENT = 20
 
 #: Fewest documents from which a group's own distribution is used.
 GROUP_ROWS = 200
-#: Measures per document, each with the least excess over the median that counts as unusual.
+#: Measures per document, each with the least gap between usual and unusual values.
 SHARES = {"symbol_share": 0.05, "capital_share": 0.25, "duplicate_share": 0.4}
-#: The fence lies this many spreads above the median. The spread is the distance to the upper quartile, but at most
-#: ``SKEW`` times that to the lower one: junk raises the upper quartile once it makes up a quarter of a group.
-LOWER, MIDDLE, UPPER, SPREADS, SKEW = 0.25, 0.5, 0.75, 6.0, 2.0
+#: Shares of a group's documents between which a gap is looked for. At least half of a group is usual.
+STEPS = (0.5, 0.55, 0.6, 0.65, 0.7, 0.75, 0.8, 0.85, 0.9, 0.95, 0.98, 0.99)
 
 COUNTS = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "n_lines", "n_capitals")
 
@@ -108,9 +107,15 @@ def fences(rows: DataFrame) -> DataFrame:
     def fence(share: str, least: float):
         sketch = (F.when(F.col("n") >= GROUP_ROWS, F.col(share))
                   .when(F.col("n_lang") >= GROUP_ROWS, F.col(f"{share}_lang")).otherwise(F.col(f"{share}_all")))
-        at = lambda q: F.kll_sketch_get_quantile_double(sketch, F.lit(q))
-        spread = F.least(at(UPPER) - at(MIDDLE), SKEW * (at(MIDDLE) - at(LOWER)))
-        return (at(MIDDLE) + F.greatest(F.lit(least), SPREADS * spread)).alias(f"{share}_fence")
+        # Junk lies far above the rest, so the values jump where it begins. Without a jump, only what lies as far above
+        # all of these values is unusual.
+        values = F.kll_sketch_get_quantile_double(sketch, F.array(*map(F.lit, STEPS)))
+        jumps = F.transform(F.sequence(F.lit(1), F.lit(len(STEPS) - 1)), lambda i: F.struct(
+            (F.get(values, i) - F.get(values, i - 1)).alias("size"),
+            ((F.get(values, i) + F.get(values, i - 1)) / 2).alias("middle")))
+        first = F.get(F.filter(jumps, lambda jump: jump["size"] >= least), F.lit(0))
+        fence = F.coalesce(first["middle"], F.element_at(values, -1) + least)
+        return fence.alias(f"{share}_fence")
 
     return levels.select("lang", "source", *(fence(c, least) for c, least in SHARES.items()))
 
@@ -128,9 +133,9 @@ def with_verdict(docs: DataFrame, limits: DataFrame, label: str = "_m") -> DataF
             .drop(f"{label}_group", f"{label}_fences"))
 
 
-def _shares(docs: DataFrame) -> DataFrame:
+def _shares(docs: DataFrame, label: str = "_m") -> DataFrame:
     return docs.select(F.col("lang").cast("string").alias("lang"), F.col("source").cast("string").alias("source"),
-                       *(F.col("_m")[c].alias(c) for c in SHARES))
+                       *(F.col(label)[c].alias(c) for c in SHARES))
 
 
 def quality_report(docs: DataFrame) -> DataFrame:
@@ -147,10 +152,14 @@ def quality_report(docs: DataFrame) -> DataFrame:
 
 
 def passing(docs: DataFrame) -> DataFrame:
-    """The rows of ``docs`` that the rules keep, with all their columns."""
-    label = "_quality"
-    shares = measured(docs.select("text", "lang", "source")).drop("text")
-    kept = with_verdict(measured(docs, label), fences(_shares(shares)), label).where(f"{label}_kept")
+    """The rows of ``docs`` that the rules keep, with all their columns, whatever their names.
+
+    A NULL or empty text fails; repeated rows stay or go together; of an empty
+    table nothing is left.
+    """
+    label = unused(docs, "quality")
+    rows = stored(measured(docs, label), "quality")
+    kept = with_verdict(rows, fences(_shares(rows, label)), label).where(F.col(f"{label}_kept"))
     return kept.select(*(F.col(f"`{c}`") for c in docs.columns))
 
 

@@ -2,14 +2,14 @@
 
 Assignments to secret-like names, cloud access keys and long hexadecimal
 strings are always reported. Other parts prove little alone: an account name,
-a service address, a random-looking token. They are reported when a part of
-another role stands close by in the same document, because an identifier, a
-secret and an endpoint together give access.
+a service address, a random-looking token. An interval join within each
+document links a secret with an identifier or endpoint that stands close by
+without overlapping it; only linked parts are reported.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from feedmart.llm.spans import SPANS, how_many, listed, located, no_spans
@@ -31,9 +31,9 @@ MIN_SECRET = 6
 ACCESS = r"AKIA[A-Z0-9]{16,}+"
 HEX = r"(?<![0-9a-f])[0-9a-f]{24,}+"
 
-ACCOUNT = r"(?i)(?<![a-z])(?:user(?:_?name)?|login|client_?id|account(?:_?name)?)[\"']?\x20?[:=]\x20?[\"']?[a-z0-9._@-]{3,64}"
-ENDPOINT = (r"(?i)(?<![a-z])(?:(?:https?|ftp|ssh|amqp|redis|mongodb|postgres(?:ql)?|mysql)://[^\s\"'<>]{4,200}"
-            r"|(?:host|endpoint|server)[\"']?\x20?[:=]\x20?[\"']?[a-z0-9.-]{4,100}(?::[0-9]{2,5})?)")
+ACCOUNT = r"(?i)(?<![a-z])(?:user(?:_?name)?|login|client_?id|account(?:_?name)?)[\"']?\x20?[:=]\x20?[\"']?[a-z0-9._@-]{3,}+"
+ENDPOINT = (r"(?i)(?<![a-z])(?:(?:https?|ftp|ssh|amqp|redis|mongodb|postgres(?:ql)?|mysql)://[^\s\"'<>]{4,}+"
+            r"|(?:host|endpoint|server)[\"']?\x20?[:=]\x20?[\"']?[a-z0-9.-]{4,}+(?::[0-9]{2,5})?)")
 #: Letters of both cases and digits without a break, as random tokens have them.
 OPAQUE = (r"(?<![A-Za-z0-9+/_=-])(?=[A-Za-z+/_-]{0,40}[0-9])(?=[a-z0-9+/_-]{0,40}[A-Z])(?=[A-Z0-9+/_-]{0,40}[a-z])"
           r"[A-Za-z0-9+/_-]{32,}+={0,2}(?![A-Za-z0-9])")
@@ -53,24 +53,33 @@ def secret_spans(text: Column) -> Column:
 
 
 def linked(parts: DataFrame, scope: int = SCOPE) -> DataFrame:
-    """The weak rows of ``parts`` (``doc``, ``span``) with a part of another role within ``scope`` characters."""
-    role = F.lit(None).cast("string")
-    for kind, name in ROLES.items():
-        role = F.when(F.col("span.kind") == kind, F.lit(name)).otherwise(role)
-    rows = parts.select("doc", "span", role.alias("role"), F.col("span.start").alias("start"), F.col("span.end").alias("end"))
-    # Of each role, the furthest end among earlier parts and the next start among later ones decide. Both frames grow
-    # from one side, so the work does not depend on how many parts lie close together.
-    earlier, later = (Window.partitionBy("doc").orderBy(order).rangeBetween(Window.unboundedPreceding, Window.currentRow)
-                      for order in (F.col("start").asc(), F.col("start").desc()))
-    roles = sorted(set(ROLES.values()))
-    of = lambda name, value: F.when(F.col("role") == name, F.col(value))
-    rows = rows.select("*", *(F.max(of(name, "end")).over(earlier).alias(f"{name}_before") for name in roles)).select(
-        "*", *(F.min(of(name, "start")).over(later).alias(f"{name}_after") for name in roles))
-    near = F.lit(False)
-    for name in roles:
-        close = (F.col("start") - F.col(f"{name}_before") <= scope) | (F.col(f"{name}_after") - F.col("end") <= scope)
-        near |= (F.col("role") != name) & F.coalesce(close, F.lit(False))
-    return rows.where(F.col("span.kind").isin(*WEAK_KINDS) & near).select("doc", "span")
+    """The weak rows of ``parts`` (``doc``, ``span``) that complete a credential.
+
+    A secret and a part of another role complete one if neither overlaps the
+    other and at most ``scope`` characters lie between them. Each part looks
+    for the end of an earlier one in the interval before its start, and for the
+    start of a later one in the interval after its end. Documents are divided
+    into sections of ``scope`` characters, so that only parts of neighbouring
+    sections meet, of which each holds a few.
+    """
+    role = F.create_map(*(F.lit(x) for pair in ROLES.items() for x in pair))[F.col("span.kind")]
+    rows = parts.select("doc", "span", role.alias("role"))
+    section = lambda place: F.floor(place / F.lit(scope))
+    edges = F.array(*(F.struct(F.lit(side).alias("side"), F.col(f"span.{edge}").alias("edge"))
+                      for side, edge in (("before", "end"), ("after", "start"))))
+    found = (rows.select(F.col("doc").alias("other_doc"), F.col("role").alias("other_role"), F.explode(edges).alias("e"))
+             .select("other_doc", "other_role", F.col("e.side").alias("other_side"), "e.edge")
+             .withColumn("other_section", section(F.col("edge"))))
+    # Many equal parts may stand in one section; one of each role and place is enough.
+    intervals = F.array(F.struct(F.lit("before").alias("side"), (F.col("span.start") - scope).alias("low"), F.col("span.start").alias("high")),
+                        F.struct(F.lit("after").alias("side"), F.col("span.end").alias("low"), (F.col("span.end") + scope).alias("high")))
+    looking = (rows.where(F.col("span.kind").isin(*WEAK_KINDS)).select("doc", "span", "role", F.explode(intervals).alias("i"))
+               .select("doc", "span", "role", "i.*")
+               .withColumn("section", F.explode(F.sequence(section(F.col("low")), section(F.col("high"))))))
+    meets = ((F.col("doc") == F.col("other_doc")) & (F.col("side") == F.col("other_side"))
+             & (F.col("section") == F.col("other_section")) & F.col("edge").between(F.col("low"), F.col("high"))
+             & (F.col("role") != F.col("other_role")) & ((F.col("role") == "secret") | (F.col("other_role") == "secret")))
+    return looking.join(found.distinct(), meets, "left_semi").select("doc", "span").distinct()
 
 
 def secrets_report(docs: DataFrame) -> DataFrame:

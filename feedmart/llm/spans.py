@@ -14,6 +14,8 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 CONTEXT = 40
+#: Matches that are numbered, or replaced, in one go.
+BLOCK = 128
 SPANS = "array<struct<kind:string,start:bigint,end:bigint,value:string,before:string>>"
 
 
@@ -21,26 +23,50 @@ def no_spans() -> Column:
     return F.array().cast(SPANS)
 
 
+def bound(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use(value)``, with ``value`` computed once however often it is used."""
+    return F.transform(F.array(value), use)[0]
+
+
+def running_sums(steps: Column) -> Column:
+    """The sum of all ``steps`` (an array of bigint, not empty) up to each one.
+
+    Sums grow one array by one element at a time, so they are made within
+    blocks, and then for the blocks; a text with many matches takes time in
+    proportion to them.
+    """
+    def sums(values: Column) -> Column:
+        start = F.array(F.lit(0).cast("bigint"))
+        return F.aggregate(values, start, lambda done, x: F.concat(done, F.array(F.element_at(done, -1) + x)))
+
+    last = lambda values: ((F.size(values) - 1) / F.lit(BLOCK)).cast("int")
+    blocks = bound(steps, lambda values: F.transform(
+        F.sequence(F.lit(0), last(values)), lambda i: sums(F.slice(values, i * BLOCK + 1, F.lit(BLOCK)))))
+    return bound(blocks, lambda found: F.flatten(F.zip_with(
+        found, F.slice(sums(F.transform(found, lambda block: F.element_at(block, -1))), F.lit(1), F.size(found)),
+        lambda block, before: F.transform(F.slice(block, F.lit(2), F.lit(BLOCK)), lambda x: before + x))))
+
+
 def located(text: Column, pattern: str, kind: str, size: Callable[[Column], Column] = F.length) -> Column:
     """All leftmost, non-overlapping matches of ``pattern`` in ``text``.
 
     ``size`` measures the text before and inside a match; by default in
     characters.
     """
-    pairs = F.zip_with(F.split(text, pattern, -1), F.regexp_extract_all(text, F.lit(pattern), F.lit(0)),
-                       lambda gap, value: F.struct(gap.alias("gap"), value.alias("value")))
-
-    def add(found: Column, pair: Column) -> Column:
-        start = found["end"] + size(pair["gap"])
-        end = start + size(pair["value"])
-        span = F.struct(F.lit(kind).alias("kind"), start.alias("start"), end.alias("end"),
-                        pair["value"].alias("value"), F.right(pair["gap"], F.lit(CONTEXT)).alias("before"))
-        # The text after the last match comes without a value.
-        return F.when(pair["value"].isNull(), found).otherwise(F.struct(
-            end.cast("bigint").alias("end"), F.concat(found["spans"], F.array(span)).cast(SPANS).alias("spans")))
-
-    start = F.struct(F.lit(0).cast("bigint").alias("end"), no_spans().alias("spans"))
-    return F.aggregate(pairs, start, add, lambda found: found["spans"])
+    long = lambda part: size(part).cast("bigint")
+
+    def spans(values: Column) -> Column:
+        # The text after the last match is left out.
+        gaps = F.slice(F.split(text, pattern, -1), F.lit(1), F.size(values))
+        parts = F.zip_with(gaps, values, lambda gap, value: F.struct(
+            long(gap).alias("gap"), long(value).alias("size"), value.alias("value"), F.right(gap, F.lit(CONTEXT)).alias("before")))
+        return bound(parts, lambda found: F.zip_with(
+            found, running_sums(F.transform(found, lambda m: m["gap"] + m["size"])), lambda m, end: F.struct(
+                F.lit(kind).alias("kind"), (end - m["size"]).alias("start"), end.alias("end"), m["value"].alias("value"),
+                m["before"].alias("before"))))
+
+    return bound(F.regexp_extract_all(text, F.lit(pattern), F.lit(0)),
+                 lambda values: F.when(F.size(values) > 0, spans(values)).otherwise(no_spans()))
 
 
 def listed(spans: Column, kinds: tuple[str, ...]) -> Column:

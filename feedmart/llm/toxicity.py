@@ -5,9 +5,11 @@ A window that compresses better with the toxic one speaks for toxicity; the
 difference is calibrated to a probability.
 
 Everyday words say nothing about toxicity and would drown the difference, so
-they are left out first: windows hold only words whose stem is rare in
-ordinary text. An insult that some ordinary texts quote stays in. Stems are written as fixed random codes, so that a dictionary
-saves a whole code or nothing, and similar spellings don't blur the lengths.
+they are left out first. A stem that toxic texts use several times as often as
+ordinary ones stays in, however common it is, and counts as toxic language
+where an ordinary text quotes it. Stems are written as fixed random codes, so
+that a dictionary saves a whole code or nothing, and similar spellings don't
+blur the lengths.
 
 Training uses a bounded sample of labelled documents; every document is scored
 as a whole.
@@ -35,6 +37,8 @@ TRAINING_CHARS = 20_000
 
 #: A stem is an everyday one if it occurs in this share of the ordinary texts, and in this many of them.
 EVERYDAY_SHARE, EVERYDAY_TEXTS = 0.002, 5
+#: A stem leans to toxic language if it occurs in so many times the share of toxic texts.
+LEANING = 4.0
 
 #: Lengths at which a word is cut to a stem.
 STEM_BYTES = (4, 6, 8)
@@ -52,11 +56,18 @@ def words(text: str) -> list[bytes]:
     return [word[:STEM_BYTES[-1]] for word in text.encode("utf-8", "surrogatepass").translate(LETTERS).split()]
 
 
-def everyday_stems(texts: list[str]) -> frozenset[bytes]:
-    """The stems that are common among ``texts``."""
-    holding = Counter(stem for text in texts for stem in {word[:size] for word in words(text) for size in STEM_BYTES})
-    least = max(EVERYDAY_TEXTS, EVERYDAY_SHARE * len(texts))
-    return frozenset(stem for stem, n in holding.items() if n >= least)
+def stem_counts(texts: list[str]) -> Counter:
+    """In how many of ``texts`` each stem occurs."""
+    return Counter(stem for text in texts for stem in {word[:size] for word in words(text) for size in STEM_BYTES})
+
+
+def everyday_stems(ordinary: list[str], toxic: list[str]) -> tuple[frozenset[bytes], frozenset[bytes]]:
+    """The stems that are common among ``ordinary`` texts, and those that lean to ``toxic`` ones."""
+    plain, hurt = stem_counts(ordinary), stem_counts(toxic)
+    least = max(EVERYDAY_TEXTS, EVERYDAY_SHARE * len(ordinary))
+    leaning = frozenset(stem for stem, n in hurt.items()
+                        if n > 1 and n * len(ordinary) >= LEANING * len(toxic) * plain[stem])
+    return frozenset(stem for stem, n in plain.items() if n >= least) - leaning, leaning
 
 
 def rare_stems(text: str, everyday: frozenset[bytes]) -> list[bytes]:
@@ -122,9 +133,9 @@ def fit(toxic: list[str], ordinary: list[str]) -> ToxicityModel:
     if not toxic or not ordinary:
         return ToxicityModel(frozenset(), b"", b"")
     hurt, plain = math.ceil(len(toxic) * 0.75), math.ceil(len(ordinary) * 0.75)
-    everyday = everyday_stems(ordinary[:plain * 2 // 3])
-    rare = lambda texts: [rare_stems(text, everyday) for text in texts]
-    model = ToxicityModel(everyday, trained(rare(ordinary[plain * 2 // 3:plain])), trained(rare(toxic[:hurt])))
+    everyday, leaning = everyday_stems(ordinary[:plain * 2 // 3], toxic[:hurt])
+    usual = [[stem for stem in rare_stems(text, everyday) if stem not in leaning] for text in ordinary[plain * 2 // 3:plain]]
+    model = ToxicityModel(everyday, trained(usual), trained([rare_stems(text, everyday) for text in toxic[:hurt]]))
     held = toxic[hurt:] + ordinary[plain:]
     labels = np.array([1.0] * len(toxic[hurt:]) + [0.0] * len(ordinary[plain:]))
     return ToxicityModel(everyday, model.ordinary, model.toxic, *calibrated(model.distances(held), labels))

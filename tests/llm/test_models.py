@@ -41,7 +41,7 @@ def test_insults_that_ordinary_texts_quote_still_count():
     insults = ["grumblefoot", "snotwhistle", "muckbrain", "dunderpate"]  # invented
     text = lambda *extra: " ".join(rng.sample([*rng.choices(common, k=60), *extra], 60 + len(extra)))
     toxic = [text(*rng.choices(insults, k=3)) for _ in range(300)]
-    ordinary = [text(*([insults[i // 100 % 4]] if i % 100 == 0 else [])) for i in range(1200)]
+    ordinary = [text(*([insults[i // 25 % 4]] if i % 25 == 0 else [])) for i in range(1200)]
     scores = toxicity.fit(toxic, ordinary).scores([text(*rng.choices(insults, k=3)) for _ in range(100)] + [text() for _ in range(100)])
     assert (scores[:100] >= 0.5).mean() >= 0.95 and (scores[100:] < 0.5).mean() >= 0.95
 
