@@ -8,8 +8,9 @@ where the window can begin, and comparing the surrounding words there decides
 an exact match. Words that all lie near the anchor, in any order, are reported
 as a proximity match.
 
-The benchmark is held in blocks of bounded size; a larger benchmark takes more
-passes over the documents.
+Only the distinct words of the benchmark are held by each worker; its windows
+are a table. A benchmark whose words are too many is divided into blocks, which
+take one more pass over the documents each.
 """
 
 from __future__ import annotations
@@ -24,8 +25,8 @@ from pyspark.sql import functions as F
 from feedmart.llm.work import lookup, stored, table, unused
 
 WINDOW_WORDS = 10
-#: Most characters of benchmark text held at once on the driver and in each Python worker.
-BLOCK_CHARS = 1_000_000
+#: Most distinct benchmark words held at once on the driver and in each Python worker.
+BLOCK_TERMS = 1_000_000
 
 #: Lower-cases A-Z and blanks every other ASCII character that is neither a letter nor a digit.
 TO_WORDS = bytes(b + 32 if 65 <= b <= 90 else b if b >= 128 or 48 <= b <= 57 or 97 <= b <= 122 else 32
@@ -37,13 +38,53 @@ def words(text: bytes | None) -> list[bytes]:
     return (text or b"").translate(TO_WORDS).split()
 
 
-def windows(items: list[tuple[str, list[bytes]]], width: int = WINDOW_WORDS) -> dict[tuple[bytes, ...], set[str]]:
-    """The items in which each window occurs; an item shorter than ``width`` is one window."""
-    found: dict[tuple[bytes, ...], set[str]] = {}
-    for item_id, item in items:
-        for i in range(max(1, len(item) - width + 1) if item else 0):
-            found.setdefault(tuple(item[i:i + width]), set()).add(item_id)
-    return found
+def item_words(items: DataFrame) -> DataFrame:
+    """``item`` (a hash of ``item_id`` and ``text``) and each distinct ``word`` of it."""
+
+    def split(batches):
+        for batch in batches:
+            found = [(key, word) for key, text in zip(batch.column(0).to_pylist(), batch.column(1))
+                     for word in set(words(text.as_py()))]
+            yield pa.RecordBatch.from_arrays([pa.array([key for key, _ in found], pa.int64()),
+                                              pa.array([word for _, word in found], pa.binary())], ["item", "word"])
+
+    return items.select(F.xxhash64("item_id", "text"), F.col("text").cast("binary")).mapInArrow(split, "item bigint, word binary")
+
+
+def blocks_of(vocabulary: DataFrame, most: int) -> int:
+    """Into how many blocks items are divided, so that each has at most ``most`` distinct words if it has several items."""
+    items = vocabulary.agg(F.count_distinct("item")).first()[0]
+    blocks = 1
+    while blocks < items:
+        block = F.pmod("item", F.lit(blocks)).alias("block")
+        largest = vocabulary.select(block, "word").distinct().groupBy("block").count().agg(F.max("count")).first()[0]
+        if largest <= most:
+            break
+        blocks *= 2
+    return blocks
+
+
+def windows(items: DataFrame, terms: dict[bytes, int], frequency: np.ndarray, width: int = WINDOW_WORDS) -> DataFrame:
+    """Each distinct window with the ``items`` it occurs in; an item shorter than ``width`` is one window.
+
+    ``terms`` are its words, ``anchor`` is the rarest of them and ``place`` where that stands.
+    """
+    names = ["anchor", "place", "terms", "item"]
+
+    def cut(batches):
+        for batch in batches:
+            for item_id, text in zip(batch.column(0).to_pylist(), batch.column(1)):
+                ids = np.fromiter(map(terms.__getitem__, words(text.as_py())), np.int32)
+                if len(ids):
+                    found = np.lib.stride_tricks.sliding_window_view(ids, min(width, len(ids)))
+                    place = frequency[found].argmin(axis=1)
+                    yield pa.RecordBatch.from_arrays(
+                        [pa.array(found[np.arange(len(found)), place]), pa.array(place.astype(np.int32)),
+                         pa.array(list(found), pa.list_(pa.int32())), pa.array([item_id] * len(found), pa.string())], names)
+
+    return (items.select("item_id", F.col("text").cast("binary"))
+            .mapInArrow(cut, "anchor int, place int, terms array<int>, item string")
+            .groupBy("anchor", "place", "terms").agg(F.array_sort(F.collect_set("item")).alias("items")))
 
 
 def term_counts(docs: DataFrame, terms: dict[bytes, int]) -> np.ndarray:
@@ -116,30 +157,24 @@ def matches(index: DataFrame, phrases: DataFrame, width: int = WINDOW_WORDS) ->
     """``doc``, ``start``, ``end``, ``items`` and ``exact`` for each window near one of its anchors."""
     first = F.lit(width) - F.col("place")
     within = F.size(F.array_except("terms", "around")) == 0
-    return (index.where("term is not null").join(F.broadcast(phrases), F.col("term") == F.col("anchor")).where(within)
+    return (index.where("term is not null").join(lookup(phrases), F.col("term") == F.col("anchor")).where(within)
             .select("doc", (F.col("position") - F.col("place")).alias("start"),
                     (F.col("position") - F.col("place") + F.size("terms")).alias("end"), "items",
                     (F.slice("around", first, F.size("terms")) == F.col("terms")).alias("exact")))
 
 
-def _block_findings(docs: DataFrame, items: list[tuple[str, list[bytes]]], width: int) -> tuple[DataFrame, DataFrame]:
+def _block_findings(docs: DataFrame, items: DataFrame, vocabulary: DataFrame, width: int) -> tuple[DataFrame, DataFrame]:
     """The index of ``docs`` for one block of items, and its matches."""
-    spark = docs.sparkSession
-    found = windows(items, width)
-    terms = {word: i for i, word in enumerate(sorted({w for window in found for w in window}))}
+    terms = {bytes(r.word): i for i, r in enumerate(vocabulary.select("word").distinct().orderBy("word").collect())}
     frequency = term_counts(docs, terms) if terms else np.zeros(0, np.int64)
-    rows = []
-    for window, item_ids in found.items():
-        ids = [terms[w] for w in window]
-        place = min(range(len(ids)), key=lambda i: (frequency[ids[i]], i))
-        rows.append((ids[place], place, ids, sorted(item_ids)))
-    phrases = spark.createDataFrame(rows, "anchor int, place int, terms array<int>, items array<string>")
-    index = stored(postings(docs, terms, np.array([r[0] for r in rows], np.int64), width), "postings")
+    phrases = stored(windows(items, terms, frequency, width), "windows")
+    anchors = np.array([r.anchor for r in phrases.select("anchor").distinct().collect()], np.int64)
+    index = stored(postings(docs, terms, anchors, width), "postings")
     return index, matches(index, phrases, width)
 
 
 def benchmark_overlap(docs: DataFrame, benchmark: DataFrame, width: int = WINDOW_WORDS,
-                      block_chars: int = BLOCK_CHARS) -> DataFrame:
+                      block_terms: int = BLOCK_TERMS) -> DataFrame:
     """Per row of ``docs`` (``doc_id``, ``text``), what it shares with ``benchmark`` (``item_id``, ``text``).
 
     ``n_hit`` counts the words inside exact matches, ``n_items`` the items
@@ -150,13 +185,14 @@ def benchmark_overlap(docs: DataFrame, benchmark: DataFrame, width: int = WINDOW
     """
     items = benchmark.select(F.coalesce(F.col("item_id").cast("string"), F.lit("")).alias("item_id"),
                              F.coalesce(F.col("text").cast("string"), F.lit("")).alias("text"))
-    blocks = 1 + int(items.agg(F.coalesce(F.sum(F.length("text")), F.lit(0))).first()[0]) // block_chars
+    vocabulary = stored(item_words(items), "benchmark-words")
+    blocks = blocks_of(vocabulary, block_terms)
     if blocks > 1:
         docs = stored(docs.select("doc_id", "text"), "documents")  # the same row numbers in every pass
     sizes, found = None, None
     for block in range(blocks):
-        part = items.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(blocks)) == block).collect()
-        index, hits = _block_findings(docs, [(r["item_id"], words(r["text"].encode())) for r in part], width)
+        part = items.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(blocks)) == block)
+        index, hits = _block_findings(docs, part, vocabulary.where(F.pmod("item", F.lit(blocks)) == block), width)
         sizes = sizes if sizes is not None else index.where("term is null").select("doc", "doc_id", "n_words")
         found = hits if found is None else found.unionByName(hits)
     found = stored(found, "matches")

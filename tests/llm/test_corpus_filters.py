@@ -128,8 +128,8 @@ def test_benchmark_overlap(spark):
                         found.add(str(item_id))
         expected.append((r.doc_id, len(w), len(hit), len(found),
                          hashlib.sha256(",".join(sorted(found)).encode()).hexdigest(), bool(hit)))
-    for block in (decontamination.BLOCK_CHARS, 60):
-        rows = decontamination.benchmark_overlap(docs, benchmark, block_chars=block).collect()
+    for block in (decontamination.BLOCK_TERMS, 20):
+        rows = decontamination.benchmark_overlap(docs, benchmark, block_terms=block).collect()
         assert sorted((tuple(r)[:6] for r in rows), key=repr) == sorted(expected, key=repr)
     near = {r.doc_id: r.n_near_items for r in rows}
     assert near[105] == 1  # all words of an item, in another order
@@ -138,3 +138,12 @@ def test_benchmark_overlap(spark):
     assert sorted((r.doc_id for r in clean.collect()), key=repr) == sorted((e[0] for e in expected if not e[5]), key=repr)
     assert decontamination.benchmark_overlap(no_documents(spark), benchmark).count() == 0
     assert decontamination.benchmark_overlap(docs, benchmark.where("false")).where("contaminated").count() == 0
+
+
+def test_longer_benchmarks_with_the_same_words_take_no_more_passes(spark):
+    text = sentence(random.Random(8), 40)
+    for copies in (1, 10):
+        items = [(str(i), " ".join(random.Random(i).choices(text.split(), k=40 * copies))) for i in range(8)]
+        vocabulary = decontamination.item_words(spark.createDataFrame(items, "item_id string, text string"))
+        assert decontamination.blocks_of(vocabulary, 40) == 1
+        assert decontamination.blocks_of(vocabulary, 5) == 8  # one item each
