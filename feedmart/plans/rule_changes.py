@@ -215,22 +215,28 @@ def parts_read(mart: Callable, staging: Staging, guest_id: int = 0) -> set[str]:
     return recorder.read
 
 
-def rule_change_matrix(feed: Feed, parallel: int = 8) -> DataFrame:
+def changed_marts(feed: Feed, changes: dict[str, Change], parallel: int = 8) -> DataFrame:
     """Per change and mart: rows only under the default rules, rows only under the changed one, changed."""
     guest = feed.policy.guest_id
     known = Ingredients(feed)
     default = known.staging(DEFAULT)
-    before = {name: written_once(MARTS[name](default, guest), name) for name in MART_NAMES}
     reads = {name: parts_read(MARTS[name], default, guest) for name in MART_NAMES}
+    reached = [name for name in MART_NAMES if any(change.reaches & reads[name] for change in changes.values())]
 
     def compare(pair: tuple[str, str]) -> tuple:
         change, name = pair
-        if not CHANGES[change].reaches & reads[name]:
+        if not changes[change].reaches & reads[name]:
             return change, name, 0, 0, False
-        row = parity.diff_summary(name, before[name], MARTS[name](known.staging(CHANGES[change]), guest)).first()
+        row = parity.diff_summary(name, before[name], MARTS[name](known.staging(changes[change]), guest)).first()
         return change, name, row["only_a"], row["only_b"], bool(row["only_a"] or row["only_b"])
 
     with ThreadPoolExecutor(max(1, parallel)) as pool:
-        rows = list(pool.map(compare, [(change, name) for change in CHANGES for name in MART_NAMES]))
+        before = dict(zip(reached, pool.map(lambda name: written_once(MARTS[name](default, guest), name), reached)))
+        rows = list(pool.map(compare, [(change, name) for change in changes for name in MART_NAMES]))
     return feed.spark.createDataFrame(
         rows, "change string, mart string, only_default bigint, only_alternative bigint, changed boolean")
+
+
+def rule_change_matrix(feed: Feed) -> DataFrame:
+    """``changed_marts`` for each of ``CHANGES``."""
+    return changed_marts(feed, CHANGES)
