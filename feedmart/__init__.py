@@ -14,7 +14,7 @@ Layout:
   calendar and as-of rates, identity resolution, order status, parity.
 * ``plans``     - staging, operational snapshot, legacy extract, models,
   marts, audits, the end-to-end builds and reports.
-* ``streaming`` - Structured Streaming variants of two order-grain jobs.
+* ``streaming`` - Structured Streaming variants of two order-grain jobs and of the marts.
 """
 
 from feedmart.policy import Policy
