@@ -398,3 +398,40 @@ def feed_stream_marts(spark: SparkSession, folder: str, work: str | None = None,
     from feedmart.streaming.marts import feed_stream_marts as build
     work = _out(spark, folder, "feed_stream_marts", work)
     return build(spark, folder, work, out or f"{work}/marts", lateness_days, files_per_batch)
+
+
+def export_test_windows(spark: SparkSession, folder: str, out: str | None = None,
+                        dates: tuple[str, ...] | None = None) -> DataFrame:
+    from feedmart.plans import windows
+    return windows.export_test_windows(load_feed(spark, folder), _out(spark, folder, "test_windows", out),
+                                       dates or windows.PARITY_DATES)
+
+
+# -- accounts, campaigns and the legacy database -------------------------------
+def linked_accounts(spark: SparkSession, folder: str) -> DataFrame:
+    from feedmart.plans.accounts import linked_accounts as build
+    return build(_resolver(spark, folder))
+
+
+def customer_history(spark: SparkSession, folder: str) -> DataFrame:
+    from feedmart.plans.accounts import customer_history as build
+    return build(_resolver(spark, folder))
+
+
+def discount_volume(spark: SparkSession, folder: str) -> DataFrame:
+    from feedmart.plans.campaigns import discount_volume as build
+    return build(_resolver(spark, folder))
+
+
+def repeat_purchase_velocity(spark: SparkSession, folder: str) -> DataFrame:
+    from feedmart.plans.campaigns import repeat_purchase_velocity as build
+    return build(*_staging(spark, folder))
+
+
+def legacy_rule_audit(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
+    from feedmart.plans import legacy_rules
+    from feedmart.sources.feed import load_tables
+    from feedmart.sources.schemas import FEED_SCHEMAS, LEGACY_SCHEMAS
+    rates = {name: FEED_SCHEMAS[name] for name in ("currencies", "fx_daily")}
+    return legacy_rules.legacy_rule_audit(load_tables(spark, folder, {**LEGACY_SCHEMAS, **rates}),
+                                          _out(spark, folder, "legacy_rule_audit", out))

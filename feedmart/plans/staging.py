@@ -102,15 +102,20 @@ class FeedResolver:
 
     # -- facts ------------------------------------------------------------
     @cached_property
-    def lines_valued(self) -> DataFrame:
-        """Visible lines of known orders and currencies, valued at the order's fixing; commit instant kept."""
+    def lines_rated(self) -> DataFrame:
+        """Visible lines of known orders and currencies, valued at the order's fixing, with its commit, rate and exponent."""
         lines = self.feed["order_lines"].where(F.col("committed_at") < self.T)
         placed = self.feed["shop_orders"].select("order_id", F.col("committed_at").alias("__placed"))
         joined = lines.join(placed, "order_id", "inner")
         valued = self.rates.attach(joined, "currency", self.fx_day(F.col("__placed")))
-        return valued.select(
-            "order_line_id", "order_id", "sku", "quantity", "unit_price_minor", "discount_minor", "currency",
-            minor_to_eur(ops.line_value_minor(), F.col("exponent"), F.col("rate"), self.policy.money_rounding).alias("net_eur"),
+        return valued.withColumn("net_eur", minor_to_eur(
+            ops.line_value_minor(), F.col("exponent"), F.col("rate"), self.policy.money_rounding))
+
+    @cached_property
+    def lines_valued(self) -> DataFrame:
+        """Visible lines of known orders and currencies with their value; commit instants kept."""
+        return self.lines_rated.select(
+            "order_line_id", "order_id", "sku", "quantity", "unit_price_minor", "discount_minor", "currency", "net_eur",
             "committed_at", "__placed")
 
     @cached_property
