@@ -9,7 +9,7 @@ on the map side instead of landing whole in one task.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 
@@ -104,25 +104,52 @@ def order_account() -> Column:
             .when(F.col("guest_email").isNotNull(), F.concat(F.lit("e:"), email_key(F.col("guest_email")))))
 
 
-def attribute_orders(orders: DataFrame, mmap: DataFrame, guest_id: int, keep: tuple[str, ...] = ()) -> DataFrame:
+def lookup_over_time(lookup: DataFrame, deletions: DataFrame) -> DataFrame:
+    """The identity lookup cut at every deletion of an account: key, canonical_id, since, deleted_after.
+
+    The spans of a key follow each other without a gap, so an instant meets
+    one of them, whose end is the account's next deletion (NULL without one).
+    Deleted accounts that are in no active group have a NULL canonical_id.
+    """
+    account = F.concat(F.lit("i:"), F.col("customer_id").cast("string"))
+    never = F.lit(None).cast("timestamp")
+    cuts = (deletions.where(F.col("customer_id").isNotNull())
+            .select(account.alias("key"), F.lit(None).cast("bigint").alias("canonical_id"),
+                    F.explode(F.array(never, "deleted_at")).alias("since")))
+    # One shuffle on the key serves both the removal of repeated cuts and the windows.
+    starts = (lookup.select("key", "canonical_id", never.alias("since")).unionByName(cuts).repartition("key")
+              .groupBy("key", "since").agg(F.max("canonical_id").alias("canonical_id")))
+    whole = Window.partitionBy("key")
+    return starts.select("key", F.max("canonical_id").over(whole).alias("canonical_id"), "since",
+                         F.lead("since").over(whole.orderBy(F.asc_nulls_first("since"))).alias("deleted_after"))
+
+
+def attribute_orders(orders: DataFrame, mmap: DataFrame, guest_id: int, keep: tuple[str, ...] = (),
+                     deletions: DataFrame | None = None) -> DataFrame:
     """Resolve the customer of each order with a single lookup join.
 
     A registered order looks up its account (``i:`` key) and takes the
     canonical id, or keeps its own id when the account is in no active group.
     A guest order looks up its lower-cased email (``e:`` key) and takes that
-    group's canonical id, else ``guest_id``. Guest orders without an email
-    never enter the join, so no NULL key is shuffled.
+    group's canonical id, else ``guest_id``. Guest orders without an email get
+    a key of their own that matches nothing, so no task receives them all.
+
+    With ``deletions`` (customer_id, deleted_at) the same join also finds
+    ``deleted_after``, the account's first deletion after the order's
+    ``committed_at``, which ``keep`` must then name.
 
     ``orders`` needs order_id, customer_id, guest_email and the columns to ``keep``.
-    Columns: order_id, those kept, raw_customer_id, customer_id.
+    Columns: order_id, those kept, raw_customer_id, customer_id, and ``deleted_after`` if asked for.
     """
+    own_key = F.concat(F.lit("o:"), F.col("order_id").cast("string"))
     keyed = orders.select("order_id", *keep, F.col("customer_id").alias("raw_customer_id"),
-                          order_account().alias("key"))
-    guest = F.lit(guest_id).cast("bigint")
-    joined = (keyed.where(F.col("key").isNotNull())
-              .join(identity_lookup(mmap), "key", "left")
-              .select("order_id", *keep, "raw_customer_id",
-                      F.coalesce("canonical_id", "raw_customer_id", guest).alias("customer_id")))
-    no_key = keyed.where(F.col("key").isNull()).select(
-        "order_id", *keep, "raw_customer_id", guest.alias("customer_id"))
-    return joined.unionByName(no_key)
+                          F.coalesce(order_account(), own_key).alias("key"))
+    customer = F.coalesce("canonical_id", "raw_customer_id", F.lit(guest_id).cast("bigint")).alias("customer_id")
+    lookup = identity_lookup(mmap)
+    if deletions is None:
+        return keyed.join(lookup, "key", "left").select("order_id", *keep, "raw_customer_id", customer)
+    spans = lookup_over_time(lookup, deletions).withColumnRenamed("key", "account")
+    placed = F.col("committed_at")
+    then = ((F.col("key") == F.col("account")) & (F.col("since").isNull() | (placed >= F.col("since")))
+            & (F.col("deleted_after").isNull() | (placed < F.col("deleted_after"))))
+    return keyed.join(spans, then, "left").select("order_id", *keep, "raw_customer_id", customer, "deleted_after")

@@ -8,7 +8,9 @@ latest state) over a single union of the order's events.
 ``status_distribution_by_cutoff`` answers "what did the status distribution
 look like at each local midnight of the last N days" from the same replay in
 one pass: each order's last status of a local day is valid until its next
-event day, so it is exploded to at most N cutoff days; order totals are
+event day. The order joins its status on the span's first day and leaves it
+after the last, so each span gives two changes however many cutoffs it covers,
+and the distribution is the running sum of all changes. Order totals are
 running sums of line values by their local commit day. No per-cutoff rebuild
 and no cross join are needed, and the work grows linearly with the feed.
 """
@@ -129,10 +131,16 @@ def status_distribution_by_cutoff(r: FeedResolver, days: int = 28) -> DataFrame:
     spans = running.join(placed, "order_id", "inner").where(F.col("status").isNotNull())
     start = F.greatest(F.date_add("d", 1), F.date_add("placed_d", 1), lo)
     end = F.least(F.coalesce("next_d", hi), hi)
-    exploded = (spans.where(start <= end)
-                .select("order_id", "status", "total", F.explode(F.sequence(start, end)).alias("as_of_date")))
-    return exploded.groupBy("as_of_date", "status").agg(
-        F.count(F.lit(1)).alias("order_count"), F.sum("total").cast(MONEY).alias("total_eur"))
+    change = lambda day, sign: F.struct(day.alias("d"), F.lit(sign).alias("orders"), (F.col("total") * sign).alias("total"))
+    changes = (spans.where(start <= end)
+               .select("status", F.inline(F.array(change(start, 1), change(F.date_add(end, 1), -1))))
+               .groupBy("status", "d").agg(F.sum("orders").alias("orders"), F.sum("total").alias("total")))
+    # From here on there are at most ``days`` + 1 rows per status.
+    w = Window.partitionBy("status").orderBy("d")
+    levels = changes.select("status", "d", F.sum("orders").over(w).alias("order_count"),
+                            F.sum("total").over(w).cast(MONEY).alias("total_eur"), F.lead("d").over(w).alias("next_d"))
+    return levels.where(F.col("order_count") > 0).select(
+        F.explode(F.sequence("d", F.date_sub("next_d", 1))).alias("as_of_date"), "status", "order_count", "total_eur")
 
 
 def _cutoff_local_date(r: FeedResolver) -> dt.date:

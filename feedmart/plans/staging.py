@@ -216,6 +216,12 @@ class FeedResolver:
         return identity.attribute_orders(self.visible_orders, self.merge_map, self.policy.guest_id,
                                          keep=("committed_at",))
 
+    @cached_property
+    def attribution_with_deletions(self) -> DataFrame:
+        """``attribution`` with each order's ``deleted_after``, from the same join."""
+        return identity.attribute_orders(self.visible_orders, self.merge_map, self.policy.guest_id,
+                                         keep=("committed_at",), deletions=self.deletions)
+
     @cached_property
     def deletions(self) -> DataFrame:
         return ops.deletion_events(self.feed["customer_status_events"], self.T)
@@ -225,13 +231,15 @@ class FeedResolver:
 
         Payments, lifecycle events and the account's first deletion after
         placement are aggregated per ``order_id`` and then left joined; the
-        joins share one partitioning and add no further exchange.
+        joins share one partitioning and add no further exchange. Orders that
+        already know their ``deleted_after`` keep it.
         """
         pay = ops.payment_rollup(self.payments_all)
         life = ops.lifecycle_rollup(self.lifecycle_visible)
-        dels = ops.first_deletion_after_placement(self.visible_orders, self.deletions).drop("customer_id")
-        return ops.with_status(orders.join(pay, "order_id", "left").join(life, "order_id", "left")
-                               .join(dels, "order_id", "left"))
+        if "deleted_after" not in orders.columns:
+            dels = ops.first_deletion_after_placement(self.visible_orders, self.deletions).drop("customer_id")
+            orders = orders.join(dels, "order_id", "left")
+        return ops.with_status(orders.join(pay, "order_id", "left").join(life, "order_id", "left"))
 
     @cached_property
     def order_rollup(self) -> DataFrame:
@@ -281,7 +289,8 @@ class FeedResolver:
 
     def orders_with(self, *columns: str) -> DataFrame:
         """The named columns of the visible orders (see ``ORDER_COLUMNS``), deriving only these."""
-        placed = self.attribution if "customer_id" in columns else self.visible_orders
+        placed = (self.visible_orders if "customer_id" not in columns
+                  else self.attribution_with_deletions if "status" in columns else self.attribution)
         derived = {"channel": F.lit(None).cast("string"), "placed_at": self.local("committed_at"),
                    "placed_at_utc": utc_wall("committed_at")}
         return self.with_state(placed, columns).select(*(derived.get(c, F.col(c)).alias(c) for c in columns))

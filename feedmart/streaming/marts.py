@@ -62,6 +62,7 @@ SUMS: dict[str, tuple[Callable[[Staging], DataFrame], tuple[str, ...]]] = {
 def partial_results(r: FeedResolver) -> dict[str, DataFrame]:
     """The results of ``SUMS``, and ``accounts``: customer totals by the account that placed the orders."""
     r.attribution = r.visible_orders.select("order_id", "committed_at", identity.order_account().alias("customer_id"))
+    r.attribution_with_deletions = r.attribution
     s = r.staging().shared()
     return {**{name: build(s) for name, (build, _) in SUMS.items()}, "accounts": m.customer_totals(s)}
 

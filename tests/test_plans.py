@@ -39,3 +39,7 @@ def test_reports_by_order_day_read_orders_once_and_no_customers(spark, name):
     plan = _plan(getattr(jobs, name)(spark, data("sf0.001")))
     assert plan.count("/shop_orders.parquet") == 1
     assert "/customer_" not in plan
+
+
+def test_staged_orders_read_orders_twice(spark):
+    assert _plan(jobs.stg_orders(spark, data("sf0.001"))).count("/shop_orders.parquet") == 2
