@@ -23,6 +23,7 @@ from feedmart.functions.clock import utc_wall
 from feedmart.functions.money import minor_to_eur
 from feedmart.operators import identity, orders as ops, parity
 from feedmart.plans.marts import MART_NAMES, MARTS
+from feedmart.plans.models import from_sums, totals_of
 from feedmart.plans.staging import ORDER_COLUMNS, FeedResolver, Staging
 from feedmart.sources.feed import Feed
 from feedmart.sources.schemas import MONEY
@@ -88,7 +89,8 @@ class Ingredients:
         guest = r.customers.where(F.col("customer_id") == self.policy.guest_id)
         all_shipments = (r.shipments_visible.groupBy("order_id").agg(F.min("shipped_at").alias("first"))
                          .select("order_id", r.local("first").alias("shipped_at")))
-        tables = dict(orders=self._orders(), customers=r.customers, shipments=r.shipments, all_shipments=all_shipments,
+        shipments = dict(shipments=r.shipments, all_shipments=all_shipments)
+        tables = dict(orders=self._orders(shipments), customers=r.customers, **shipments,
                       with_deleted=guest.unionByName(with_deleted.drop("email_key"), allowMissingColumns=True))
         self.tables = dict(zip(tables, self._stored(**tables)))
 
@@ -124,8 +126,20 @@ class Ingredients:
             "default": r.fx_day(F.col("committed_at")), "no_fixing_hour": r.local("committed_at").cast("date")},
             keep_unknown=True).withColumn("known_currency", F.col("exponent_default").isNotNull())
 
-    def _orders(self) -> DataFrame:
-        """Orders up to and at the cutoff with everything that their columns follow from."""
+    def _sums(self) -> list[DataFrame]:
+        """Per order, under each way of valuing: ``lines``, the sums per currency, and ``paid``, what marts read of payments."""
+        ways = lambda rows: [f.name for f in rows.schema["value"].dataType]
+        sums = F.struct(*(F.sum(F.col("value")[way]).alias(way) for way in ways(self.lines)))
+        lines = (self.lines.groupBy("order_id", "currency").agg(sums.alias("value")).groupBy("order_id")
+                 .agg(F.collect_list(F.struct("currency", "value")).alias("lines")))
+        of_kind = lambda kind, way: F.sum(F.when(F.col("kind") == kind, F.col("value")[way]).otherwise(ops.zero_money()))
+        paid = self.payments.where("known_currency").groupBy("order_id").agg(F.struct(*(
+            F.struct(of_kind("capture", way).alias("c"), of_kind("refund", way).alias("r")).alias(way)
+            for way in ways(self.payments))).alias("paid"))
+        return [lines, paid]
+
+    def _orders(self, shipments: dict[str, DataFrame]) -> DataFrame:
+        """Orders up to and at the cutoff with everything that their columns and sums follow from."""
         r, guest = self.r, F.lit(self.policy.guest_id).cast("bigint")
         placed = r.feed["shop_orders"].where(F.col("committed_at") <= r.T)
         of_kind = lambda kind, way: F.sum(F.when(F.col("kind") == kind, F.col("value")[way]))
@@ -144,7 +158,8 @@ class Ingredients:
                   "removed_promos": applied.withColumn("removed_at", F.lit(None).cast("timestamp_ntz"))}
         out = identity.attribute_orders(placed, r.merge_map, self.policy.guest_id, keep=("committed_at",))
         deleted = ops.first_deletion_after_placement(placed, r.deletions).drop("customer_id")
-        for rows in (paid, totals, ops.lifecycle_rollup(r.lifecycle_visible), deleted):
+        shipped = [rows.withColumnRenamed("shipped_at", name) for name, rows in shipments.items()]
+        for rows in (paid, totals, ops.lifecycle_rollup(r.lifecycle_visible), deleted, *self._sums(), *shipped):
             out = out.join(rows, "order_id", "left")
         for name, rows in promos.items():
             best = ops.promo_candidates(rows, self.policy.threshold_prefix).select(
@@ -155,6 +170,10 @@ class Ingredients:
                                 "unmatched_id": F.when(registered, F.col("customer_id")).otherwise(guest)})
 
     def orders(self, change: Change) -> DataFrame:
+        return self.order_sums(change).select(*ORDER_COLUMNS)
+
+    def order_sums(self, change: Change) -> DataFrame:
+        """The orders under ``change`` with their sums, as ``models.order_sums`` has them."""
         r, rows = self.r, self.tables["orders"]
         rows = rows if change.at_cutoff else rows.where(F.col("committed_at") < r.T)
         none = ops.zero_money()
@@ -169,10 +188,15 @@ class Ingredients:
         minimum = self.policy.threshold_minimum if change.minimum is None else change.minimum
         promo = ops.winning_promo_of(total, F.col(f"best_any_{change.promos}"), F.col(f"best_plain_{change.promos}"), minimum)
         clock = utc_wall if change.utc_clock else r.local
+        way, paid_way = change.value, change.value if change.value != "line_time" else "default"
+        lines = F.transform("lines", lambda x: F.struct(x["currency"].alias("currency"), x["value"][way].alias("net_eur")))
+        line_sum = F.aggregate(lines, F.lit(None).cast(MONEY), lambda total, x: F.coalesce(
+            (total + x["net_eur"]).cast(MONEY), total, x["net_eur"].cast(MONEY)))
         return rows.select(
             "order_id", F.col(change.customer).alias("customer_id"), F.lit(None).cast("string").alias("channel"),
             clock("committed_at").alias("placed_at"), utc_wall("committed_at").alias("placed_at_utc"),
-            total.alias("total_eur"), status.alias("status"), promo.alias("promo_id"))
+            total.alias("total_eur"), status.alias("status"), promo.alias("promo_id"), lines.alias("lines"),
+            line_sum.alias("net_eur"), F.col("paid")[paid_way].alias("paid"), F.col(change.shipments).alias("shipped_at"))
 
     def staging(self, change: Change) -> Staging:
         r, way = self.r, change.value
@@ -184,6 +208,11 @@ class Ingredients:
             order_lifecycle=r.order_lifecycle, promo_applications=r.promo_applications,
             shipments=self.tables[change.shipments], products=r.products, fx_rates=r.fx_rates)
 
+    def summed(self, change: Change, by_customer: bool = True) -> Staging:
+        """``staging`` whose marts read sums; those per customer are written once, if they are asked for."""
+        sums = self.order_sums(change)
+        return from_sums(self.staging(change), sums, written_once(totals_of(sums), "customer_totals") if by_customer else None)
+
 
 @dataclass
 class Recorder:
@@ -219,19 +248,25 @@ def changed_marts(feed: Feed, changes: dict[str, Change], parallel: int = 8) ->
     """Per change and mart: rows only under the default rules, rows only under the changed one, changed."""
     guest = feed.policy.guest_id
     known = Ingredients(feed)
-    default = known.staging(DEFAULT)
-    reads = {name: parts_read(MARTS[name], default, guest) for name in MART_NAMES}
+    reads = {name: parts_read(MARTS[name], known.staging(DEFAULT), guest) for name in MART_NAMES}
     reached = [name for name in MART_NAMES if any(change.reaches & reads[name] for change in changes.values())]
 
+    needs_customers = {name for name in MART_NAMES if "orders.customer_id" in reads[name]}
+
+    def staging_of(change: Change) -> Staging:
+        return known.summed(change, any(change.reaches & reads[name] for name in needs_customers))
+
     def compare(pair: tuple[str, str]) -> tuple:
         change, name = pair
         if not changes[change].reaches & reads[name]:
             return change, name, 0, 0, False
-        row = parity.diff_summary(name, before[name], MARTS[name](known.staging(changes[change]), guest)).first()
+        row = parity.diff_summary(name, before[name], MARTS[name](changed[change], guest)).first()
         return change, name, row["only_a"], row["only_b"], bool(row["only_a"] or row["only_b"])
 
     with ThreadPoolExecutor(max(1, parallel)) as pool:
+        default = known.summed(DEFAULT)
         before = dict(zip(reached, pool.map(lambda name: written_once(MARTS[name](default, guest), name), reached)))
+        changed = dict(zip(changes, pool.map(staging_of, changes.values())))
         rows = list(pool.map(compare, [(change, name) for change in changes for name in MART_NAMES]))
     return feed.spark.createDataFrame(
         rows, "change string, mart string, only_default bigint, only_alternative bigint, changed boolean")

@@ -189,10 +189,10 @@ def test_changes_agree_with_builds_under_other_policies(spark):
     for name, policy in policies.items():
         change = rule_changes.CHANGES.get(name, rule_changes.DEFAULT)
         want = build_marts(FeedResolver(feed.with_policy(feed.policy.with_changes(**policy))).staging().shared())
-        found = build_marts(known.staging(change))
-        for mart in want:
-            row = diff_summary(mart, want[mart], found[mart]).first()
-            assert (row.only_a, row.only_b) == (0, 0), (name, mart)
+        for found in (build_marts(known.staging(change)), build_marts(known.summed(change))):
+            for mart in want:
+                row = diff_summary(mart, want[mart], found[mart]).first()
+                assert (row.only_a, row.only_b) == (0, 0), (name, mart)
 
 
 def test_marts_are_skipped_only_where_a_change_cannot_reach_them(spark):
