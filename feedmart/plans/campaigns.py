@@ -10,6 +10,9 @@ from feedmart.operators.skew import heavy_keys, part_of_row, parts_of_key
 from feedmart.plans.staging import FeedResolver, Staging
 from feedmart.sources.schemas import MONEY
 
+#: Products whose categories are sent to every task, so that no line is shuffled or sorted by its SKU.
+SMALL_CATALOGUE = 200_000
+
 
 def discount_volume(r: FeedResolver, heavy: list | None = None) -> DataFrame:
     """Discounts and revenue per winning promo code and product category.
@@ -17,14 +20,17 @@ def discount_volume(r: FeedResolver, heavy: list | None = None) -> DataFrame:
     Orders without a winning code and SKUs outside the catalogue are groups of
     their own (NULL). An order counts once in each of its categories. ``heavy``
     names SKUs whose lines are spread over several tasks; by default those with
-    a large share of all lines.
+    a large share of all lines, if the catalogue is too large to go to every task.
     """
-    heavy = heavy_keys(r.feed["order_lines"], "sku") if heavy is None else heavy
+    small = heavy is None and r.products.count() <= SMALL_CATALOGUE
+    if heavy is None:
+        heavy = [] if small else heavy_keys(r.feed["order_lines"], "sku")
     discount = minor_to_eur(F.col("discount_minor"), F.col("exponent"), F.col("rate"), r.policy.money_rounding)
     lines = (r.lines_rated.where(F.col("__placed") < r.T)
              .select("order_id", "sku", "quantity", "net_eur", discount.alias("discount_eur"),
                      part_of_row("sku", "order_line_id", heavy).alias("part")))
     catalogue = r.products.select("sku", "category", F.explode(parts_of_key("sku", heavy)).alias("part"))
+    catalogue = F.broadcast(catalogue) if small else catalogue
     sums = lambda rows, *keys: rows.groupBy(*keys).agg(
         F.count(F.lit(1)).alias("order_count"), F.sum("quantity").cast("bigint").alias("quantity"),
         *(F.sum(c).cast(MONEY).alias(c) for c in ("discount_eur", "net_eur")))
