@@ -41,35 +41,40 @@ def window_tables(feed: Feed, cutoffs: dict[str, int]) -> dict[str, DataFrame]:
     instant = lambda micros: F.timestamp_micros(F.lit(micros))
     first, last = min(cutoffs.values()) - HOURS_BEFORE * HOUR, max(cutoffs.values()) + HOURS_AFTER * HOUR
 
-    def dated(rows: DataFrame, at: str | None = None, since: bool = False) -> DataFrame:
-        """``rows`` once per window that ends after their time ``at``, and with ``since`` begins by then."""
+    def windows(at: str | None = None, since: bool = False) -> Column:
+        """The windows that end after the time ``at``, and with ``since`` begin by then."""
         def holds(cutoff: int) -> Column:
             before_end = F.col(at) < instant(cutoff + HOURS_AFTER * HOUR) if at else F.lit(True)
             return before_end & (F.col(at) >= instant(cutoff - HOURS_BEFORE * HOUR)) if since else before_end
-        dates = F.array_compact(F.array(*(F.when(holds(cutoff), F.lit(date)) for date, cutoff in cutoffs.items())))
-        rows = rows.where(F.col(at) < instant(last)) if at else rows
-        return rows.select("*", F.explode(dates).alias("as_of_date"))
-
-    orders = dated(feed["shop_orders"].where(F.col("committed_at") >= instant(first)), "committed_at", since=True)
+        return F.array_compact(F.array(*(F.when(holds(cutoff), F.lit(date)) for date, cutoff in cutoffs.items())))
+
+    def held(rows: DataFrame, at: str, key: str, keys: DataFrame) -> DataFrame:
+        """``rows`` once per window that ends after ``at`` and has their ``key`` in ``keys``; they are copied after the join."""
+        of_key = keys.groupBy(key).agg(F.collect_set("as_of_date").alias("__windows"))
+        both = F.array_intersect(windows(at), F.col("__windows"))
+        return (rows.where(F.col(at) < instant(last)).join(of_key, key)
+                .select(*(rows[c] for c in rows.columns), F.explode(both).alias("as_of_date")))
+
+    placed = F.col("committed_at")
+    orders = (feed["shop_orders"].where((placed >= instant(first)) & (placed < instant(last)))
+              .select("*", F.explode(windows("committed_at", since=True)).alias("as_of_date")))
     orders = written_once(orders, "window_orders")
     buyers = orders.where(F.col("customer_id").isNotNull()).select("as_of_date", "customer_id").distinct()
-    versions = dated(feed["customer_versions"], "valid_from").withColumn("address", email_key(F.col("email")))
-    addresses = (versions.join(buyers, ["as_of_date", "customer_id"], "left_semi").select("as_of_date", "address")
+    known = feed["customer_versions"].select("customer_id", "valid_from", email_key(F.col("email")).alias("address"))
+    addresses = (held(known, "valid_from", "customer_id", buyers).select("as_of_date", "address")
                  .union(orders.where(F.col("customer_id").isNull()).select("as_of_date", email_key(F.col("guest_email"))))
                  .distinct())
-    accounts = (versions.join(addresses, ["as_of_date", "address"], "left_semi").select("as_of_date", "customer_id")
-                .union(buyers).distinct())
+    accounts = held(known, "valid_from", "address", addresses).select("as_of_date", "customer_id").union(buyers).distinct()
     accounts = written_once(accounts, "window_accounts")
-    of_accounts = lambda rows: rows.join(accounts, ["as_of_date", "customer_id"], "left_semi")
     ids = orders.select("as_of_date", "order_id")
     meta = feed.spark.createDataFrame([(date, cutoff) for date, cutoff in cutoffs.items()], "as_of_date string, cutoff bigint")
     return {
         "extract_meta": meta.select(F.timestamp_micros("cutoff").alias("as_of_utc"), "as_of_date"),
         "shop_orders": orders,
-        **{name: dated(feed[name], at).join(ids, ["as_of_date", "order_id"], "left_semi") for name, at in ARRIVAL.items()},
-        "customer_versions": of_accounts(versions.drop("address")),
-        "customer_status_events": of_accounts(dated(feed["customer_status_events"], "committed_at")),
-        **{name: dated(feed[name]) for name in ("products", "currencies", "fx_daily")}}
+        **{name: held(feed[name], at, "order_id", ids) for name, at in ARRIVAL.items()},
+        "customer_versions": held(feed["customer_versions"], "valid_from", "customer_id", accounts),
+        "customer_status_events": held(feed["customer_status_events"], "committed_at", "customer_id", accounts),
+        **{name: feed[name].select("*", F.explode(windows()).alias("as_of_date")) for name in ("products", "currencies", "fx_daily")}}
 
 
 def load_window(spark: SparkSession, out: str, date: str, policy: Policy = DEFAULT_POLICY) -> Feed:
@@ -94,7 +99,7 @@ def export_test_windows(feed: Feed, out: str, dates: Sequence[str] = PARITY_DATE
 
     def counted(date: str) -> DataFrame:
         window = load_window(spark, out, date, feed.policy)
-        write_marts(FeedResolver(window).staging(), f"{out}/marts/{date}", feed.policy.guest_id)
+        write_marts(FeedResolver(window).with_stored_lines().staging(), f"{out}/marts/{date}", feed.policy.guest_id)
         tables = [window[name].agg(F.count(F.lit(1)).alias("row_count")).select(
             F.lit(name).alias("table_name"), "row_count", F.lit(None).cast(MONEY).alias("total_eur")) for name in FEED_TABLES]
         marts = written_totals(spark, f"{out}/marts/{date}", MART_NAMES).withColumnRenamed("mart", "table_name")
